@@ -202,3 +202,152 @@ SELECT *, start_seconds IS NOT NULL AND end_seconds IS NOT NULL AS valid,
   coalesce(end_seconds = start_seconds, false) AS empty
 FROM p
 """
+
+STORE_STATUS_TOTALS = r"""
+WITH d AS (SELECT DISTINCT store_id, status, timestamp_utc FROM store_status WHERE store_id IS NOT NULL)
+SELECT store_id, count(*) AS n_polls,
+  count(*) FILTER (WHERE status = 'active') AS n_active,
+  count(*) FILTER (WHERE status = 'inactive') AS n_inactive,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('active', 'inactive')) AS n_other
+FROM d GROUP BY store_id
+"""
+
+STATUS_VALUE_PROFILE = r"""
+SELECT status, count(*) AS n_rows, count(DISTINCT store_id) AS n_stores,
+  CASE WHEN status = 'active' THEN 'up' WHEN status = 'inactive' THEN 'down' ELSE 'neither' END AS counted_as
+FROM store_status GROUP BY status
+"""
+
+CONFLICTING_POLLS = r"""
+SELECT store_id, timestamp_utc, count(*) AS n_rows,
+  list_sort(list_distinct(list(status))) AS statuses, bool_or(status IS NULL) AS has_null
+FROM store_status WHERE store_id IS NOT NULL
+GROUP BY store_id, timestamp_utc
+HAVING count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+POLL_FRESHNESS_DEFAULT = r"""
+WITH u AS (SELECT * FROM store_status WHERE store_id IS NOT NULL AND timestamp_utc <= TIMESTAMP '2023-01-26 00:00:00'),
+l AS (SELECT store_id, max(timestamp_utc) AS last_poll_utc FROM u GROUP BY store_id)
+SELECT l.store_id, l.last_poll_utc, min(u.status) AS last_status,
+  epoch_us(TIMESTAMP '2023-01-26 00:00:00' - l.last_poll_utc) / 3600e6 AS hours_since,
+  epoch_us(TIMESTAMP '2023-01-26 00:00:00' - l.last_poll_utc) / 3600e6 > 2 AS stale
+FROM l JOIN u ON u.store_id = l.store_id AND u.timestamp_utc = l.last_poll_utc
+GROUP BY l.store_id, l.last_poll_utc
+"""
+
+POLL_GAP_STATS = r"""
+WITH i AS (SELECT DISTINCT store_id, timestamp_utc FROM store_status WHERE store_id IS NOT NULL),
+g AS (SELECT store_id, (epoch_us(timestamp_utc) - epoch_us(lag(timestamp_utc) OVER (PARTITION BY store_id ORDER BY timestamp_utc))) / 1e6 AS gap FROM i)
+SELECT store_id, count(*) AS n_instants, count(*) - 1 AS n_gaps, min(gap) AS min_gap_s, max(gap) AS max_gap_s,
+  avg(gap) AS mean_gap_s
+FROM g GROUP BY store_id
+"""
+
+STORE_OUTAGES = r"""
+WITH e AS (
+  SELECT DISTINCT store_id, timestamp_utc, status FROM store_status
+  WHERE store_id IS NOT NULL AND status IN ('active', 'inactive')
+), s AS (
+  SELECT *, lag(status) OVER w AS prev_status, lead(timestamp_utc) OVER w AS next_ts,
+    row_number() OVER w AS rn
+  FROM e WINDOW w AS (PARTITION BY store_id ORDER BY timestamp_utc, status)
+), r AS (
+  SELECT *, sum(CASE WHEN status = 'inactive' AND coalesce(prev_status, '') <> 'inactive' THEN 1 ELSE 0 END)
+    OVER (PARTITION BY store_id ORDER BY timestamp_utc, status ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM s
+)
+SELECT store_id, min(timestamp_utc) AS start_utc, max(timestamp_utc) AS end_utc, count(*) AS n_polls,
+  first(next_ts ORDER BY rn DESC) AS recovered_utc
+FROM r WHERE status = 'inactive' GROUP BY store_id, run_no
+"""
+
+HOURLY_STATUS_GRID_DEFAULT = r"""
+WITH dp AS (
+  SELECT DISTINCT store_id, status, timestamp_utc FROM store_status
+  WHERE store_id IS NOT NULL AND status IN ('active', 'inactive') AND timestamp_utc < TIMESTAMP '2023-01-26 00:00:00'
+), p AS (
+  SELECT store_id, timestamp_utc,
+    CASE WHEN bool_or(status = 'active') THEN 'active' ELSE 'inactive' END AS status
+  FROM (SELECT DISTINCT store_id, status, timestamp_utc FROM store_status
+        WHERE store_id IS NOT NULL AND status IN ('active', 'inactive')
+          AND timestamp_utc < TIMESTAMP '2023-01-26 00:00:00')
+  GROUP BY store_id, timestamp_utc
+), s AS (SELECT DISTINCT store_id FROM p),
+g AS (
+  SELECT s.store_id, h.generate_series AS hour_start
+  FROM s, generate_series(TIMESTAMP '2023-01-08 00:00:00', TIMESTAMP '2023-01-25 23:00:00', INTERVAL 1 HOUR) h
+), c AS (
+  SELECT g.store_id, g.hour_start, count(p.timestamp_utc) AS n_polls
+  FROM g LEFT JOIN dp p ON p.store_id = g.store_id AND p.timestamp_utc >= g.hour_start
+    AND p.timestamp_utc < g.hour_start + INTERVAL 1 HOUR
+  GROUP BY g.store_id, g.hour_start
+), lastp AS (
+  SELECT g.store_id, g.hour_start, max(p.timestamp_utc) AS last_poll_utc
+  FROM g LEFT JOIN p ON p.store_id = g.store_id AND p.timestamp_utc < g.hour_start + INTERVAL 1 HOUR
+  GROUP BY g.store_id, g.hour_start
+)
+SELECT c.store_id, c.hour_start, c.n_polls, p.status AS last_status, l.last_poll_utc
+FROM c JOIN lastp l USING (store_id, hour_start)
+LEFT JOIN p ON p.store_id = l.store_id AND p.timestamp_utc = l.last_poll_utc
+"""
+
+DOWNTIME_OUTLIER_STORES = r"""
+WITH d AS (SELECT DISTINCT store_id, status, timestamp_utc FROM store_status WHERE store_id IS NOT NULL),
+s AS (
+  SELECT store_id, count(*) FILTER (WHERE status IN ('active', 'inactive')) AS n_polls,
+    count(*) FILTER (WHERE status = 'inactive') AS down
+  FROM d GROUP BY store_id
+), p AS (SELECT store_id, n_polls, down / n_polls AS down_ratio FROM s WHERE n_polls >= 20),
+st AS (SELECT avg(down_ratio) AS m, stddev_pop(down_ratio) AS sd FROM p)
+SELECT store_id, n_polls, down_ratio, (down_ratio - m) / sd AS z FROM p, st
+WHERE sd > 0 AND (down_ratio - m) / sd > 3
+"""
+
+STORES_MISSING_DIMENSIONS = r"""
+WITH pol AS (
+  SELECT store_id, count(*) AS n_polls FROM (SELECT DISTINCT * FROM store_status WHERE store_id IS NOT NULL) GROUP BY store_id
+), z AS (
+  SELECT store_id, count(*) AS n_rows, count(timezone_str) AS named,
+    bool_or(timezone_str IS NOT NULL AND timezone_str NOT IN (SELECT name FROM pg_timezone_names())) AS invalid
+  FROM (SELECT DISTINCT store_id, timezone_str FROM store_timezone) GROUP BY store_id
+), h AS (SELECT DISTINCT store_id FROM menu_hours), f AS (
+  SELECT p.store_id, p.n_polls, z.store_id IS NULL AS no_zone_row,
+    z.store_id IS NOT NULL AND z.named = 0 AS null_zone_only,
+    coalesce(z.invalid, false) AS invalid_zone, h.store_id IS NULL AS no_hours
+  FROM pol p LEFT JOIN z USING (store_id) LEFT JOIN h USING (store_id)
+)
+SELECT * FROM f WHERE no_zone_row OR null_zone_only OR invalid_zone OR no_hours
+"""
+
+EFFECTIVE_STORE_ZONES = r"""
+WITH ids AS (
+  SELECT store_id FROM store_status WHERE store_id IS NOT NULL
+  UNION SELECT store_id FROM store_timezone WHERE store_id IS NOT NULL
+), r AS (
+  SELECT DISTINCT store_id, timezone_str, timezone_str IN (SELECT name FROM pg_timezone_names()) AS ok FROM store_timezone
+), z AS (
+  SELECT store_id, count(*) AS n_zone_rows,
+    list_sort(list_distinct(list(timezone_str))) AS zones,
+    list_sort(list_distinct(list(timezone_str) FILTER (WHERE timezone_str IS NOT NULL AND NOT ok))) AS invalid_zones,
+    list_sort(list_distinct(list(timezone_str) FILTER (WHERE ok))) AS valid_zones
+  FROM r GROUP BY store_id
+)
+SELECT i.store_id, coalesce(z.n_zone_rows, 0) AS n_zone_rows,
+  coalesce(z.zones, []::VARCHAR[]) AS zones, coalesce(z.invalid_zones, []::VARCHAR[]) AS invalid_zones,
+  CASE WHEN len(coalesce(z.invalid_zones, [])) > 0 THEN NULL
+       WHEN len(coalesce(z.zones, [])) = 0 THEN 'America/Chicago'
+       WHEN len(z.valid_zones) = 1 THEN z.valid_zones[1] END AS effective_zone,
+  CASE WHEN len(coalesce(z.invalid_zones, [])) > 0 THEN 'invalid'
+       WHEN len(coalesce(z.zones, [])) = 0 THEN 'defaulted'
+       WHEN len(z.valid_zones) >= 2 THEN 'ambiguous' ELSE 'ok' END AS state
+FROM ids i LEFT JOIN z USING (store_id)
+"""
+
+OVERLAPPING_HOURS = r"""
+WITH m AS (""" + MENU_HOURS_SECONDS + r"""),
+iv AS (SELECT DISTINCT store_id, day, start_seconds AS s, end_seconds AS e FROM m WHERE valid AND e >= s AND store_id IS NOT NULL)
+SELECT a.store_id, a.day, a.s AS start_a, a.e AS end_a, b.s AS start_b, b.e AS end_b
+FROM iv a JOIN iv b ON a.store_id = b.store_id AND a.day = b.day
+WHERE (a.s < b.s OR (a.s = b.s AND a.e < b.e)) AND a.s <= b.e AND b.s <= a.e
+"""

@@ -17,7 +17,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -53,7 +53,17 @@ def rows_of_spark(df, columns: list[str]) -> list[tuple]:
 
 
 def _key(t):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
+    return tuple((x is None, str(type(x)), round(x, 3) if isinstance(x, float) else (x if x is not None else 0)) for x in t)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None, ordered: bool = False):
@@ -65,4 +75,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
         exp = sorted(exp, key=_key)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for i, (a, b) in enumerate(zip(got, exp)):
-        assert a == b, f"row {i}: {a} != {b}"
+        assert _same(a, b), f"row {i}: {a} != {b}"
