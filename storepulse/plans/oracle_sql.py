@@ -351,3 +351,33 @@ SELECT a.store_id, a.day, a.s AS start_a, a.e AS end_a, b.s AS start_b, b.e AS e
 FROM iv a JOIN iv b ON a.store_id = b.store_id AND a.day = b.day
 WHERE (a.s < b.s OR (a.s = b.s AND a.e < b.e)) AND a.s <= b.e AND b.s <= a.e
 """
+
+# Feed rows with their parsed store id (sid) and timestamp (ts); null when bad.
+_PARSED_FEED = r"""
+WITH f AS (
+  SELECT store_id AS raw_store_id, status, timestamp_utc AS raw_ts,
+    CASE WHEN regexp_full_match(trim(store_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(store_id) AS BIGINT) END AS sid,
+    CASE WHEN regexp_full_match(timestamp_utc, '([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?( UTC|Z|\+00:00)?')
+      THEN TRY_CAST(
+        regexp_extract(timestamp_utc, '^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?', 1) || ' ' ||
+        regexp_extract(timestamp_utc, '^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?', 2) ||
+        regexp_extract(timestamp_utc, '^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?', 3)
+        AS TIMESTAMP) END AS ts
+  FROM status_feed
+)
+"""
+
+INSERT_NEW_POLLS = _PARSED_FEED + r"""
+, g AS (
+  SELECT sid AS store_id, CASE WHEN bool_or(status IS NULL) THEN NULL ELSE min(status) END AS status, ts AS timestamp_utc
+  FROM f WHERE sid IS NOT NULL AND ts IS NOT NULL GROUP BY sid, ts
+)
+SELECT * FROM g WHERE NOT EXISTS (
+  SELECT 1 FROM store_status s WHERE s.store_id IS NOT DISTINCT FROM g.store_id AND s.timestamp_utc = g.timestamp_utc)
+"""
+
+CHECKED_STATUS_LOAD = _PARSED_FEED + r"""
+SELECT raw_store_id AS store_id, status, raw_ts AS timestamp_utc,
+  CASE WHEN sid IS NULL THEN 'bad_store_id' ELSE 'bad_timestamp' END AS reason
+FROM f WHERE sid IS NULL OR ts IS NULL
+"""
