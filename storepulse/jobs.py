@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import ingest, polls, reports, uptime
+from storepulse.plans import ingest, polls, reports, students, uptime
 from storepulse.session import fresh_dir
 from storepulse.sources.tables import read_table, read_tables
 
@@ -210,3 +210,98 @@ def append_by_position(spark: SparkSession, root: str) -> DataFrame:
 def status_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     ss = read_table(spark, root, "store_status")
     return ingest.status_csv_roundtrip(ss, fresh_dir(spark, "status_csv_roundtrip"))
+
+
+# -- student collection -----------------------------------------------------
+
+def _student_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, "student_requests"), read_table(spark, root, "students")
+
+
+def _write_collection(spark: SparkSession, collection: DataFrame, name: str) -> DataFrame:
+    """Write a collection snapshot to a new folder and read it back."""
+    out = fresh_dir(spark, name)
+    collection.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_student_ids(spark: SparkSession, root: str) -> DataFrame:
+    return students.validate_student_ids(read_table(spark, root, "student_requests"))
+
+
+def validate_student_creates(spark: SparkSession, root: str) -> DataFrame:
+    return students.validate_student_creates(read_table(spark, root, "student_requests"))
+
+
+def assign_student_ids(spark: SparkSession, root: str) -> DataFrame:
+    return students.assign_student_ids(*_student_tables(spark, root))
+
+
+def insert_students(spark: SparkSession, root: str) -> DataFrame:
+    """Insert valid creates; the new collection is written as a snapshot."""
+    req, st = _student_tables(spark, root)
+    out = fresh_dir(spark, "insert_students")
+    outcomes = students.insert_students(req, st)
+    outcomes.write.mode("overwrite").parquet(out + "/outcomes")
+    back = spark.read.parquet(out + "/outcomes")
+    students.collection_with_inserts(st, back).write.mode("overwrite").parquet(out + "/collection")
+    return back
+
+
+def lookup_students(spark: SparkSession, root: str) -> DataFrame:
+    return students.lookup_students(*_student_tables(spark, root))
+
+
+def patch_students(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all valid patches; the patched collection is written as a snapshot."""
+    req, st = _student_tables(spark, root)
+    out = fresh_dir(spark, "patch_students")
+    patched = students.patch_students(req, st)
+    patched.write.mode("overwrite").parquet(out + "/patches")
+    back = spark.read.parquet(out + "/patches")
+    students.collection_with_patches(st, back).write.mode("overwrite").parquet(out + "/collection")
+    return back
+
+
+def delete_students(spark: SparkSession, root: str) -> DataFrame:
+    """Apply deletes; the collection without deleted documents is written as a snapshot."""
+    req, st = _student_tables(spark, root)
+    out = fresh_dir(spark, "delete_students")
+    outcomes = students.delete_students(req, st)
+    outcomes.write.mode("overwrite").parquet(out + "/outcomes")
+    back = spark.read.parquet(out + "/outcomes")
+    students.collection_without_deleted(st, back).write.mode("overwrite").parquet(out + "/collection")
+    return back
+
+
+def list_students(spark: SparkSession, root: str) -> DataFrame:
+    return students.list_students(read_table(spark, root, "students"), 1000)
+
+
+def students_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the collection as JSON lines and return (_id, json)."""
+    docs = students.students_json(read_table(spark, root, "students"))
+    out = fresh_dir(spark, "students_json_export")
+    docs.select("json").write.mode("overwrite").text(out)
+    return docs
+
+
+def invalid_stored_students(spark: SparkSession, root: str) -> DataFrame:
+    return students.invalid_stored_students(read_table(spark, root, "students"))
+
+
+def student_email_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return students.student_email_duplicates(read_table(spark, root, "students"))
+
+
+def course_enrollment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return students.course_enrollment_summary(read_table(spark, root, "students"))
+
+
+def apply_student_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the log; the resulting collection is written as a new snapshot."""
+    return _write_collection(spark, students.apply_student_requests(*_student_tables(spark, root)), "apply_student_requests")
+
+
+def student_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return students.student_request_outcomes(*_student_tables(spark, root))

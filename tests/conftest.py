@@ -24,6 +24,8 @@ def spark():
         .appName("storepulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.adaptive.enabled", "true")
         # A zone far from UTC, so that any dependence on it shows up.
         .config("spark.sql.session.timeZone", "America/New_York")
