@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import ingest, polls, reports, students, uptime
+from storepulse.plans import ingest, polls, reports, students, uptime, weather
 from storepulse.session import fresh_dir
 from storepulse.sources.tables import read_table, read_tables
 
@@ -305,3 +305,72 @@ def apply_student_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def student_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return students.student_request_outcomes(*_student_tables(spark, root))
+
+
+# -- city weather -----------------------------------------------------------
+
+def _city_tables(spark: SparkSession, root: str) -> list[DataFrame]:
+    return read_tables(spark, root, "city_requests", "cities", "weather_observations")
+
+
+def geocode_city_requests(spark: SparkSession, root: str) -> DataFrame:
+    req, cities, _ = _city_tables(spark, root)
+    return weather.geocode_city_requests(req, cities).drop("requested_at")
+
+
+def latest_weather_by_coordinate(spark: SparkSession, root: str) -> DataFrame:
+    return weather.latest_weather_by_coordinate(read_table(spark, root, "weather_observations"))
+
+
+def city_weather(spark: SparkSession, root: str) -> DataFrame:
+    return weather.city_weather(*_city_tables(spark, root))
+
+
+def request_time_weather(spark: SparkSession, root: str) -> DataFrame:
+    return weather.request_time_weather(*_city_tables(spark, root))
+
+
+def city_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return weather.city_name_collisions(read_table(spark, root, "cities"))
+
+
+def unknown_city_requests(spark: SparkSession, root: str) -> DataFrame:
+    req, cities, _ = _city_tables(spark, root)
+    return weather.unknown_city_requests(req, cities)
+
+
+def city_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    req, cities, _ = _city_tables(spark, root)
+    return weather.city_name_suggestions(req, cities)
+
+
+def city_request_counts(spark: SparkSession, root: str) -> DataFrame:
+    req, cities, _ = _city_tables(spark, root)
+    return weather.city_request_counts(req, cities)
+
+
+def daily_city_weather(spark: SparkSession, root: str) -> DataFrame:
+    return weather.daily_city_weather(read_table(spark, root, "weather_observations"))
+
+
+def observation_quality(spark: SparkSession, root: str) -> DataFrame:
+    _, cities, obs = _city_tables(spark, root)
+    return weather.observation_quality(obs, cities)
+
+
+def nearest_observed_site(spark: SparkSession, root: str) -> DataFrame:
+    _, cities, obs = _city_tables(spark, root)
+    return weather.nearest_observed_site(cities, obs)
+
+
+def approx_top_cities(spark: SparkSession, root: str) -> DataFrame:
+    req, cities, _ = _city_tables(spark, root)
+    return weather.top_cities(req, cities, 20)
+
+
+def approx_median_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return weather.approx_median_temperature(read_table(spark, root, "weather_observations"))
+
+
+def approx_daily_distinct_names(spark: SparkSession, root: str) -> DataFrame:
+    return weather.city_requests_geocoded_daily_names(read_table(spark, root, "city_requests"))

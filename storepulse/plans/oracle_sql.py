@@ -381,3 +381,94 @@ SELECT raw_store_id AS store_id, status, raw_ts AS timestamp_utc,
   CASE WHEN sid IS NULL THEN 'bad_store_id' ELSE 'bad_timestamp' END AS reason
 FROM f WHERE sid IS NULL OR ts IS NULL
 """
+
+_GEOCODED = r"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM city_requests),
+win AS (
+  SELECT lower(city) AS name_lower, arg_min(city_id, (latitude, longitude, city_id)) AS city_id,
+    arg_min(latitude, (latitude, longitude, city_id)) AS latitude, arg_min(longitude, (latitude, longitude, city_id)) AS longitude
+  FROM cities GROUP BY lower(city)
+), geo AS (
+  SELECT r.request_id, r.city, w.city_id, w.latitude, w.longitude, r.requested_at
+  FROM req r LEFT JOIN win w ON lower(r.city) = w.name_lower
+)
+"""
+
+GEOCODE_CITY_REQUESTS = _GEOCODED + r"""
+SELECT request_id, city, city_id, latitude, longitude FROM geo
+"""
+
+LATEST_WEATHER_DEFAULT_INSTANT = r"""
+SELECT latitude, longitude, observation_id, observed_at, temperature, windspeed, weathercode FROM (
+  SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY observed_at DESC, observation_id DESC) AS rn
+  FROM weather_observations WHERE observed_at <= TIMESTAMP '2023-01-25 07:00:00'
+) WHERE rn = 1
+"""
+
+CITY_WEATHER_DEFAULT_INSTANT = _GEOCODED + r"""
+, lw AS (""" + LATEST_WEATHER_DEFAULT_INSTANT + r""")
+SELECT g.request_id, g.city, g.city_id, g.latitude, g.longitude, lw.observed_at, lw.temperature, lw.windspeed, lw.weathercode
+FROM geo g LEFT JOIN lw ON g.latitude = lw.latitude AND g.longitude = lw.longitude
+"""
+
+REQUEST_TIME_WEATHER = _GEOCODED + r"""
+, obs AS (SELECT DISTINCT ON (observation_id) * FROM weather_observations),
+m AS (
+  SELECT g.request_id, arg_max(o.observation_id, (o.observed_at, o.observation_id)) AS observation_id
+  FROM geo g JOIN obs o ON o.latitude = g.latitude AND o.longitude = g.longitude AND o.observed_at <= g.requested_at
+  GROUP BY g.request_id
+)
+SELECT g.request_id, g.requested_at, g.city_id, o.observation_id, o.observed_at, o.temperature
+FROM geo g LEFT JOIN m USING (request_id) LEFT JOIN obs o ON o.observation_id = m.observation_id
+"""
+
+CITY_NAME_COLLISIONS = r"""
+SELECT lower(city) AS name_lower, count(*) AS n_cities, count(DISTINCT (latitude, longitude)) AS n_places,
+  count(DISTINCT country_code) AS n_countries,
+  arg_min(latitude, (latitude, longitude, city_id)) AS latitude, arg_min(longitude, (latitude, longitude, city_id)) AS longitude
+FROM cities GROUP BY lower(city) HAVING count(*) >= 2
+"""
+
+UNKNOWN_CITY_REQUESTS = r"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM city_requests)
+SELECT lower(city) AS name_lower, count(*) AS n_requests, min(requested_at) AS first_requested, max(requested_at) AS last_requested
+FROM req WHERE city IS NOT NULL AND lower(city) NOT IN (SELECT lower(city) FROM cities)
+GROUP BY lower(city)
+"""
+
+CITY_REQUEST_COUNTS = _GEOCODED + r"""
+SELECT city_id, CAST(requested_at AS DATE) AS date_utc, count(DISTINCT request_id) AS n_requests FROM geo GROUP BY ALL
+"""
+
+DAILY_CITY_WEATHER = r"""
+WITH d AS (SELECT DISTINCT * FROM weather_observations),
+w AS (SELECT latitude, longitude, observed_at, arg_max(temperature, observation_id) AS t, max(observation_id) AS id
+      FROM d GROUP BY ALL),
+w2 AS (SELECT w.latitude, w.longitude, w.observed_at, d.temperature FROM w JOIN d ON d.observation_id = w.id
+       AND d.latitude = w.latitude AND d.longitude = w.longitude AND d.observed_at = w.observed_at)
+SELECT latitude, longitude, CAST(observed_at AS DATE) AS date_utc, count(*) AS n_readings, min(temperature) AS min_temp,
+  max(temperature) AS max_temp, avg(temperature) AS mean_temp
+FROM w2 WHERE temperature IS NOT NULL AND temperature <> -999.0 GROUP BY ALL
+"""
+
+OBSERVATION_QUALITY = r"""
+WITH per_id AS (
+  SELECT observation_id, count(*) AS n_rows, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+    any_value(observed_at) AS observed_at, any_value(temperature) AS temperature
+  FROM weather_observations GROUP BY observation_id
+), newest AS (SELECT latitude, longitude, observed_at, max(observation_id) AS newest FROM weather_observations GROUP BY ALL),
+places AS (SELECT DISTINCT latitude, longitude FROM cities),
+j AS (
+  SELECT p.*, n.newest, c.latitude IS NOT NULL AS has_city FROM per_id p
+  LEFT JOIN newest n USING (latitude, longitude, observed_at)
+  LEFT JOIN places c ON c.latitude = p.latitude AND c.longitude = p.longitude
+), i AS (
+  SELECT observation_id, list_filter([
+    CASE WHEN NOT has_city THEN 'no_city' END,
+    CASE WHEN temperature IS NULL THEN 'null_temperature' END,
+    CASE WHEN temperature = -999.0 THEN 'sentinel_temperature' END,
+    CASE WHEN newest > observation_id THEN 'superseded' END,
+    CASE WHEN n_rows > 1 THEN 'repeated' END], lambda x: x IS NOT NULL) AS issues FROM j
+)
+SELECT * FROM i WHERE len(issues) > 0
+"""
