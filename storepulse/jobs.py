@@ -374,3 +374,61 @@ def approx_median_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_distinct_names(spark: SparkSession, root: str) -> DataFrame:
     return weather.city_requests_geocoded_daily_names(read_table(spark, root, "city_requests"))
+
+
+# -- streams ----------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, name: str):
+    from storepulse.sources.tables import SCHEMAS
+    from storepulse.streaming.tables import read_stream_table
+
+    return read_stream_table(spark, root, name, SCHEMAS[name])
+
+
+def poll_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.streaming import polls as sp
+
+    base = fresh_dir(spark, "poll_ingest_stream")
+    ingest.start_poll_table(spark, read_table(spark, root, "store_status"), f"{base}/store_status")
+    return sp.poll_ingest_stream(
+        spark, _stream(spark, root, "status_feed"), f"{base}/store_status", f"{base}/quarantine", f"{base}/_checkpoint"
+    )
+
+
+def hourly_uptime_stream(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.streaming import polls as sp
+
+    base = fresh_dir(spark, "hourly_uptime_stream")
+    mh, tz = read_tables(spark, root, "menu_hours", "store_timezone")
+    return sp.hourly_uptime_stream(spark, _stream(spark, root, "store_status"), mh, tz, base, f"{base}/_checkpoint")
+
+
+def outage_stream(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.streaming import polls as sp
+
+    base = fresh_dir(spark, "outage_stream")
+    return sp.outage_stream(spark, _stream(spark, root, "store_status"), base, f"{base}/_checkpoint")
+
+
+def latest_weather_stream(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.streaming import weather as sw
+
+    base = fresh_dir(spark, "latest_weather_stream")
+    return sw.latest_weather_stream(spark, _stream(spark, root, "weather_observations"), f"{base}/latest",
+                                    f"{base}/_checkpoint")
+
+
+def city_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.streaming import weather as sw
+
+    base = fresh_dir(spark, "city_request_stream")
+    return sw.city_request_stream(spark, _stream(spark, root, "city_requests"), read_table(spark, root, "cities"), base,
+                                  f"{base}/_checkpoint")
+
+
+def student_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.streaming import students as ss
+
+    base = fresh_dir(spark, "student_request_stream")
+    return ss.student_request_stream(spark, _stream(spark, root, "student_requests"), read_table(spark, root, "students"),
+                                     base, f"{base}/_checkpoint")
