@@ -432,3 +432,30 @@ def student_request_stream(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "student_request_stream")
     return ss.student_request_stream(spark, _stream(spark, root, "student_requests"), read_table(spark, root, "students"),
                                      base, f"{base}/_checkpoint")
+
+
+# -- estimates and forecasts ------------------------------------------------
+
+def interpolated_uptime(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.plans import models
+
+    return models.interpolated_uptime(*_stores(spark, root))
+
+
+def store_inactivity_model(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.plans import models
+
+    ss, mh, tz = _stores(spark, root)
+    return models.store_inactivity_model(ss, tz, mh)
+
+
+def downtime_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.plans import models
+
+    return models.downtime_forecast(*_stores(spark, root))
+
+
+def temperature_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.plans import models
+
+    return models.temperature_nowcast(read_table(spark, root, "weather_observations"))
