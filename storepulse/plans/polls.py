@@ -107,17 +107,13 @@ def poll_gaps(store_status: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SP
 
 def poll_gap_stats(store_status: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Per store: instants, gaps, and the smallest, largest and mean gap in seconds."""
-    inst = _instants(store_status).groupBy("store_id").agg(
-        F.count("*").alias("n_instants"), F.min("timestamp_utc").alias("_first"), F.max("timestamp_utc").alias("_last")
-    )
+    inst = _instants(store_status).groupBy("store_id").agg(F.count("*").alias("n_instants"))
     gaps = poll_gaps(store_status, rows_per_split).groupBy("store_id").agg(
-        F.min("gap_s").alias("min_gap_s"), F.max("gap_s").alias("max_gap_s")
+        F.min("gap_s").alias("min_gap_s"), F.max("gap_s").alias("max_gap_s"), F.avg("gap_s").alias("mean_gap_s")
     )
     n_gaps = F.col("n_instants") - 1
-    # The mean of consecutive gaps telescopes to (last - first) / gaps.
-    mean = F.when(n_gaps > 0, seconds_between("_first", "_last") / n_gaps)
     return inst.join(gaps, "store_id", "left").select(
-        "store_id", "n_instants", n_gaps.alias("n_gaps"), "min_gap_s", "max_gap_s", mean.alias("mean_gap_s")
+        "store_id", "n_instants", n_gaps.alias("n_gaps"), "min_gap_s", "max_gap_s", "mean_gap_s"
     )
 
 
