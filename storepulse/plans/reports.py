@@ -34,9 +34,14 @@ def store_report(report: DataFrame, as_of: datetime | str, path: str) -> None:
 
 
 def store_tagged(reports: DataFrame, path: str) -> None:
-    """Store rows that already carry report_id, one partition per id, replacing only those ids."""
+    """Store rows that already carry report_id, one partition per id, replacing only those ids.
+
+    Rows are first clustered by report_id so that each id is written as one
+    file rather than one file per task.
+    """
     (
-        reports.write.mode("overwrite")
+        reports.repartition("report_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_id")
         .parquet(path)

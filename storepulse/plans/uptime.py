@@ -430,29 +430,37 @@ def hourly_report_backfill(
 
     # Every window is a range of whole hours plus the polls exactly on its
     # closing hour.  With one grid row per hour, "the value k hours ago" is
-    # lag(k).  The week's offsets depend on the weekday of as_of, so all
-    # seven candidates are computed and one is chosen.
+    # lag(k): the hour window is cum[h-1] - cum[h-2] + on[h], the day
+    # cum[h-1] - cum[h-25] + on[h].  A week window always ends on the Sunday
+    # before the week of as_of, at as_of's hour, and spans six days before
+    # it; its sums are computed once on the Sunday rows and looked up by an
+    # equi-join, instead of one lag per possible weekday.
     def back(col: str, k: int) -> Column:
-        return F.coalesce(F.lag(col, k).over(per_store), F.lit(0)) if k else F.col(col)
+        return F.coalesce(F.lag(col, k).over(per_store), F.lit(0))
 
-    def by_weekday(col: str, offset) -> Column:
-        wd = F.weekday("hour")
-        return F.coalesce(*[F.when(wd == d, back(col, offset(d))) for d in range(7)])
-
-    cols = []
+    cols, week_cols = [], []
     for c in metrics:
         cols += [
             (back(f"c_{c}", 1) - back(f"c_{c}", 2) + F.col(f"{c}_on")).alias(f"{c}_hour"),
             (back(f"c_{c}", 1) - back(f"c_{c}", 25) + F.col(f"{c}_on")).alias(f"{c}_day"),
-            (
-                by_weekday(f"c_{c}", lambda d: (d + 1) * 24 + 1)
-                - by_weekday(f"c_{c}", lambda d: (d + 7) * 24 + 1)
-                + by_weekday(f"{c}_on", lambda d: (d + 1) * 24)
-            ).alias(f"{c}_week"),
         ]
-    counts = cum.select("store_id", F.col("hour").alias("as_of"), *cols).where(
-        (F.col("as_of") >= ts_literal(t0)) & (F.col("as_of") < ts_literal(t1))
+        week_cols.append((back(f"c_{c}", 1) - back(f"c_{c}", 6 * 24 + 1) + F.col(f"{c}_on")).alias(f"{c}_week"))
+    looked_up = cum.select(
+        "store_id",
+        "hour",
+        *cols,
+        F.when(F.weekday("hour") == 6, F.struct(*week_cols)).alias("_week"),
+    )
+    sundays = looked_up.where(F.col("_week").isNotNull()).select(
+        "store_id", F.col("hour").alias("week_end"), *[F.col(f"_week.{c}_week").alias(f"{c}_week") for c in metrics]
+    )
+    as_ofs = looked_up.where((F.col("hour") >= ts_literal(t0)) & (F.col("hour") < ts_literal(t1))).select(
+        "store_id",
+        F.col("hour").alias("as_of"),
+        *[F.col(f"{c}_{p}") for c in metrics for p in ("hour", "day")],
+        (F.col("hour") - F.make_dt_interval(days=F.weekday("hour") + 1)).alias("week_end"),
     )
+    counts = as_ofs.join(sundays, ["store_id", "week_end"], "left").na.fill(0, [f"{c}_week" for c in metrics])
     present = (F.col("n_week") > 0) & (F.col("n_day") > 0) & (F.col("n_hour") > 0)
     return counts.where(present).select(
         F.date_format("as_of", "yyyyMMdd-HH'0000'").alias("report_id"),
