@@ -38,6 +38,10 @@ def split_hot_keys(
     ``split_on`` value; other keys get range 0.  The per-key statistics come
     from one partial aggregate, and only hot keys are joined back.
     """
+    if SPLIT in df.columns and HOT in df.columns:
+        # Already split by an earlier scan over the same keys: reuse it, so
+        # the statistics are not recomputed and the partitioning carries over.
+        return df
     o = F.col(split_on) if isinstance(split_on, str) else split_on
     base = df.withColumn("_o", o.cast("double"))
     stats = (
@@ -64,11 +68,14 @@ def neighbors(
     split_on: Column | str,
     carry: list[str] | None = None,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    keep_split: bool = False,
 ) -> DataFrame:
     """Add ``_prev`` and ``_next``: the neighbouring rows of each row within its key.
 
     Both are structs of ``order + carry`` columns, null at the ends of the
     key's sequence.  ``order`` must identify rows uniquely within a key.
+    With ``keep_split`` the range columns stay, for a following scan over
+    the same keys.
     """
     fields = order + (carry or [])
     d = split_hot_keys(df, keys, split_on, rows_per_split).withColumn("_elem", F.struct(*fields))
@@ -88,7 +95,7 @@ def neighbors(
         d.join(edges, keys + [SPLIT], "left")
         .withColumn("_prev", F.coalesce("_prev", "_prev_edge"))
         .withColumn("_next", F.coalesce("_next", "_next_edge"))
-        .drop("_prev_edge", "_next_edge", "_elem", SPLIT, HOT)
+        .drop("_prev_edge", "_next_edge", "_elem", *([] if keep_split else [SPLIT, HOT]))
     )
 
 

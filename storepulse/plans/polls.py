@@ -149,7 +149,7 @@ def store_outages(store_status: DataFrame, rows_per_split: int = DEFAULT_ROWS_PE
         .withColumn("_us", epoch_micros("timestamp_utc"))
     )
     order = ["timestamp_utc", "status"]
-    nb = neighbors(elems, ["store_id"], order, "_us", rows_per_split=rows_per_split)
+    nb = neighbors(elems, ["store_id"], order, "_us", rows_per_split=rows_per_split, keep_split=True)
     inactive = _is(INACTIVE)
     starts = inactive & (F.col("_prev").isNull() | (F.col("_prev.status") != F.lit(INACTIVE)))
     ends = inactive & (F.col("_next").isNull() | (F.col("_next.status") != F.lit(INACTIVE)))
