@@ -267,6 +267,20 @@ def collection_without_deleted(students: DataFrame, outcomes: DataFrame) -> Data
     return students.select(*DOC_COLUMNS).join(gone, "_id", "left_anti")
 
 
+def missing_keys(requests: DataFrame, students: DataFrame) -> DataFrame:
+    """Reads, patches and deletes whose path id matches no stored document.
+
+    Each is checked against the snapshot alone, as a batch of independent
+    requests; the replay of the whole log decides outcomes in order instead.
+    """
+    r = distinct_requests(requests).where(F.col("op").isin("read", "update", "delete"))
+    s = students.select(F.col("_id").alias("_sid"))
+    miss = r.join(s, r.student_id == s._sid, "left_anti")
+    return miss.select(
+        "request_id", "op", "student_id", F.lit("not_found").alias("outcome"), not_found_message("student_id").alias("message")
+    )
+
+
 # --------------------------------------------------------------------------
 # Collection reports
 # --------------------------------------------------------------------------

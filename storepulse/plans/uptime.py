@@ -331,6 +331,24 @@ def period_uptime(
     )
 
 
+def join_periods(period_rows: DataFrame) -> DataFrame:
+    """The report from per-window rows, by inner joins of the three windows on store_id.
+
+    This is the three-query form of the report; :func:`uptime_report` gets
+    the same rows from one aggregate.  A store missing from any window drops
+    out, and rows come ordered by store_id.
+    """
+    def one(name: str, up: str, down: str) -> DataFrame:
+        return period_rows.where(F.col("period") == name).select(
+            "store_id", F.col("uptime").alias(up), F.col("downtime").alias(down)
+        )
+
+    week = one("week", "uptime_last_week_in_hours", "downtime_last_week_in_hours")
+    day = one("day", "uptime_last_day_in_hours", "downtime_last_day_in_hours")
+    hour = one("hour", "uptime_last_hour_in_minutes", "downtime_last_hour_in_minutes")
+    return week.join(day, "store_id").join(hour, "store_id").select(*REPORT_COLUMNS).orderBy("store_id")
+
+
 def daily_uptime_history(store_status: DataFrame, menu_hours: DataFrame, store_timezone: DataFrame) -> DataFrame:
     """Per store and UTC date of the poll: business-hours uptime, downtime and matches."""
     m = matches(store_status, menu_hours, store_timezone)
