@@ -61,7 +61,7 @@ SELECT store_id,
 FROM c WHERE nw > 0 AND nd > 0 AND nh > 0 ORDER BY store_id
 """
 
-UPTIME_REPORT_ORIGINAL_CODE = r"""
+UPTIME_REPORT_LITERAL_PROFILE = r"""
 WITH polls AS (
   SELECT DISTINCT store_id, status, timestamp_utc FROM store_status WHERE store_id IS NOT NULL
 ), zones AS (

@@ -9,8 +9,9 @@ exactly ``inactive``.
 
 Two profiles exist.  ``intended`` reads the end bound from its own column and
 gives stores with no zone row, or a null zone, the default zone.  ``literal``
-reproduces the original report: every interval ends where it starts, stores
-with no zone row are dropped, and a null zone means UTC.
+keeps the report's historical behaviour for comparison: every interval ends
+where it starts, stores with no zone row are dropped, and a null zone means
+UTC.
 
 All windows of a report are computed in one pass: the polls are scanned once
 with the OR of the window ranges pushed to the scan, matched once, and reduced
@@ -277,7 +278,7 @@ def uptime_report(
 
 
 def uptime_report_literal(store_status: DataFrame, menu_hours: DataFrame, store_timezone: DataFrame) -> DataFrame:
-    """The report as the original code computes it (see module docstring)."""
+    """The report under the ``literal`` profile (see module docstring)."""
     return uptime_report(store_status, menu_hours, store_timezone, profile=LITERAL)
 
 

@@ -24,7 +24,7 @@ def test_report_matches_oracle(tables, duckdb_of, sf001):
 
 
 def test_literal_report_matches_oracle(tables, duckdb_of, sf001):
-    exp = duckdb_of(sf001).execute(Q.UPTIME_REPORT_ORIGINAL_CODE).df()
+    exp = duckdb_of(sf001).execute(Q.UPTIME_REPORT_LITERAL_PROFILE).df()
     assert_same_rows(U.uptime_report_literal(*tables), exp, ordered=True)
 
 
