@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from storepulse.functions.instants import floor_to_hour
+from storepulse.functions.instants import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
 from storepulse.functions.timeofday import hour_floor_seconds, seconds_since_midnight
 from storepulse.functions.timewindows import (
     TimeWindow,
@@ -399,18 +399,22 @@ def hourly_report_backfill(
     """The rolling report as it read at every hour ``start <= as_of < end``, tagged by report_id.
 
     Running the report once per hour would scan the polls hundreds of times.
-    Instead the matches are reduced once to an hourly cube per store (all
-    matches of the hour, and those exactly on the hour, since window ends are
-    inclusive).  Every window is then a range of hours, read as a difference
-    of running sums over a dense per-store hour grid; the grid is bounded by
-    the time span, not by the number of polls, so a hot store costs no more
-    than any other.
+    Instead the matches are reduced once to an hourly cube per store: all
+    matches of each UTC hour, and those exactly on the hour, since window
+    ends are inclusive.  Every window of an as_of is then a fixed range of
+    hours before it, summed with range frames over the cube.
+
+    A store can only appear at an as_of whose hour window holds a match, so
+    the only as_ofs evaluated are each matched hour plus one, and matched
+    hours with polls exactly on the hour.  Both the cube and these
+    candidates are bounded by the hours in range per store, not by the
+    number of polls, so a hot store costs no more than any other.
     """
     t0 = parse_instant(start).replace(minute=0, second=0, microsecond=0)
     t1 = parse_instant(end)
     if t1 <= t0:
         raise ValueError("end must be after start")
-    # The earliest window that any as_of reads starts 13 days before it.
+    # The earliest window any as_of reads starts 13 days before it.
     lo = t0 - timedelta(days=14)
 
     m = matches(
@@ -419,8 +423,10 @@ def hourly_report_backfill(
         store_timezone,
         where=(F.col("timestamp_utc") >= ts_literal(lo)) & (F.col("timestamp_utc") < ts_literal(t1)),
     )
-    on_hour = F.col("timestamp_utc") == floor_to_hour("timestamp_utc")
-    cube = m.groupBy("store_id", floor_to_hour("timestamp_utc").alias("hour")).agg(
+    hour_index = F.floor(epoch_micros("timestamp_utc") / MICROS_PER_HOUR).cast("long")
+    on_hour = (epoch_micros("timestamp_utc") % MICROS_PER_HOUR) == 0
+    metrics = ("up", "down", "n")
+    cube = m.groupBy("store_id", hour_index.alias("hi")).agg(
         F.count_if(_is(ACTIVE)).alias("up"),
         F.count_if(_is(INACTIVE)).alias("down"),
         F.count("*").alias("n"),
@@ -428,61 +434,49 @@ def hourly_report_backfill(
         F.count_if(on_hour & _is(INACTIVE)).alias("down_on"),
         F.count_if(on_hour).alias("n_on"),
     )
-
-    # Dense hour grid per store, generated by exploding a bounded sequence
-    # (no join): about 24 * (days in range + 14) rows per store.
-    grid = (
-        cube.select("store_id")
+    first_hi = int((t0 - datetime(1970, 1, 1)).total_seconds() // 3600)
+    last_hi = int(((t1 - datetime(1970, 1, 1)).total_seconds() - 1) // 3600)
+    candidates = (
+        cube.select("store_id", (F.col("hi") + 1).alias("hi"))
+        .unionByName(cube.where(F.col("n_on") > 0).select("store_id", "hi"))
         .distinct()
-        .select("store_id", F.explode(F.sequence(ts_literal(lo), ts_literal(t1), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+        .where(F.col("hi").between(first_hi, last_hi))
     )
-    dense = grid.join(cube, ["store_id", "hour"], "left").na.fill(0, ["up", "down", "n", "up_on", "down_on", "n_on"])
-    per_store = Window.partitionBy("store_id").orderBy("hour")
-    running = per_store.rowsBetween(Window.unboundedPreceding, 0)
-    metrics = ("up", "down", "n")
-    cum = dense.select(
-        "store_id",
-        "hour",
-        *[F.col(f"{c}_on") for c in metrics],
-        *[F.sum(c).over(running).alias(f"c_{c}") for c in metrics],
+    # A week window always ends on the Sunday before the week of as_of, at
+    # as_of's hour; its sums are computed once at that hour and joined back.
+    weekday = F.weekday(from_epoch_micros(F.col("hi") * MICROS_PER_HOUR))
+    week_ends = candidates.select("store_id", (F.col("hi") - (weekday + 1) * 24).alias("hi")).distinct()
+    zeros = [F.lit(0).cast("long").alias(c) for c in ("up", "down", "n", "up_on", "down_on", "n_on")]
+    rows = (
+        cube.withColumn("_kind", F.lit(0))
+        .unionByName(candidates.select("store_id", "hi", *zeros, F.lit(1).alias("_kind")))
+        .unionByName(week_ends.select("store_id", "hi", *zeros, F.lit(2).alias("_kind")))
     )
+    per_store = Window.partitionBy("store_id").orderBy("hi")
 
-    # Every window is a range of whole hours plus the polls exactly on its
-    # closing hour.  With one grid row per hour, "the value k hours ago" is
-    # lag(k): the hour window is cum[h-1] - cum[h-2] + on[h], the day
-    # cum[h-1] - cum[h-25] + on[h].  A week window always ends on the Sunday
-    # before the week of as_of, at as_of's hour, and spans six days before
-    # it; its sums are computed once on the Sunday rows and looked up by an
-    # equi-join, instead of one lag per possible weekday.
-    def back(col: str, k: int) -> Column:
-        return F.coalesce(F.lag(col, k).over(per_store), F.lit(0))
-
-    cols, week_cols = [], []
+    def total(col: str, first: int, last: int) -> Column:
+        return F.coalesce(F.sum(col).over(per_store.rangeBetween(first, last)), F.lit(0))
+
+    sums = []
     for c in metrics:
-        cols += [
-            (back(f"c_{c}", 1) - back(f"c_{c}", 2) + F.col(f"{c}_on")).alias(f"{c}_hour"),
-            (back(f"c_{c}", 1) - back(f"c_{c}", 25) + F.col(f"{c}_on")).alias(f"{c}_day"),
+        on_now = total(f"{c}_on", 0, 0)
+        sums += [
+            (total(c, -1, -1) + on_now).alias(f"{c}_hour"),
+            (total(c, -24, -1) + on_now).alias(f"{c}_day"),
+            (total(c, -144, -1) + on_now).alias(f"{c}_week"),
         ]
-        week_cols.append((back(f"c_{c}", 1) - back(f"c_{c}", 6 * 24 + 1) + F.col(f"{c}_on")).alias(f"{c}_week"))
-    looked_up = cum.select(
-        "store_id",
-        "hour",
-        *cols,
-        F.when(F.weekday("hour") == 6, F.struct(*week_cols)).alias("_week"),
+    summed = rows.select("store_id", "hi", "_kind", *sums).where(F.col("_kind") > 0)
+    at = summed.where(F.col("_kind") == 1).select(
+        "store_id", "hi", *[F.col(f"{c}_{p}") for c in metrics for p in ("hour", "day")],
+        (F.col("hi") - (weekday + 1) * 24).alias("_week_end"),
     )
-    sundays = looked_up.where(F.col("_week").isNotNull()).select(
-        "store_id", F.col("hour").alias("week_end"), *[F.col(f"_week.{c}_week").alias(f"{c}_week") for c in metrics]
-    )
-    as_ofs = looked_up.where((F.col("hour") >= ts_literal(t0)) & (F.col("hour") < ts_literal(t1))).select(
-        "store_id",
-        F.col("hour").alias("as_of"),
-        *[F.col(f"{c}_{p}") for c in metrics for p in ("hour", "day")],
-        (F.col("hour") - F.make_dt_interval(days=F.weekday("hour") + 1)).alias("week_end"),
+    weeks = summed.where(F.col("_kind") == 2).select(
+        "store_id", F.col("hi").alias("_week_end"), *[F.col(f"{c}_week") for c in metrics]
     )
-    counts = as_ofs.join(sundays, ["store_id", "week_end"], "left").na.fill(0, [f"{c}_week" for c in metrics])
+    counts = at.join(weeks, ["store_id", "_week_end"], "left").na.fill(0, [f"{c}_week" for c in metrics])
     present = (F.col("n_week") > 0) & (F.col("n_day") > 0) & (F.col("n_hour") > 0)
     return counts.where(present).select(
-        F.date_format("as_of", "yyyyMMdd-HH'0000'").alias("report_id"),
+        F.date_format(from_epoch_micros(F.col("hi") * MICROS_PER_HOUR), "yyyyMMdd-HH'0000'").alias("report_id"),
         "store_id",
         F.col("up_week").alias("uptime_last_week_in_hours"),
         F.col("down_week").alias("downtime_last_week_in_hours"),
