@@ -80,3 +80,20 @@ def test_backfill_equals_rolling_report(tables, as_of):
     back = U.hourly_report_backfill(*tables).where(f"report_id = '{rid}'").drop("report_id")
     rolling = U.uptime_report_rolling(*tables, as_of=as_of)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rolling.collect())
+
+
+def test_report_ignores_repeats_and_partitioning(tables):
+    ss, mh, tz = tables
+    base = U.uptime_report(ss, mh, tz).collect()
+    doubled = U.uptime_report(ss.unionByName(ss).repartition(7), mh.unionByName(mh).repartition(3), tz.unionByName(tz))
+    assert doubled.collect() == base
+
+
+def test_report_plan_scans_polls_once_with_pushed_filter(tables):
+    plan = U.uptime_report(*tables)._jdf.queryExecution().executedPlan().toString()
+    scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "store_status" in ln]
+    assert len(scans) == 1
+    assert "GreaterThanOrEqual(timestamp_utc" in scans[0] and "IsNotNull(store_id)" in scans[0]
+    assert "ReadSchema: struct<store_id:bigint,status:string,timestamp_utc:timestamp_ntz>" in scans[0]
+    for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan
