@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.instants import epoch_micros
 from storepulse.functions.timewindows import ts_literal
 from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last
+from storepulse.session import shared_dir
 
 # Temperature written by stations that failed to measure.
 SENTINEL_TEMPERATURE = -999.0
@@ -292,6 +293,7 @@ def nearest_observed_site(cities: DataFrame, observations: DataFrame, cell: floa
     holds every site, so the search always ends.
     """
     spark = cities.sparkSession
+    shared_dir(spark)
     sites = observations.select("latitude", "longitude").distinct()
     site_keys = sites.select(F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"))
     todo = cities.join(site_keys, (F.col("latitude") == F.col("_slat")) & (F.col("longitude") == F.col("_slon")),

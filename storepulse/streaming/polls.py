@@ -18,7 +18,9 @@ from storepulse.plans.polls import store_outages
 from storepulse.plans.uptime import matches
 from storepulse.sources.loads import BATCH_COL, bad_feed_rows, insert_ignore, parsed_polls, read_batches, write_batch
 from storepulse.sources.tables import STATUS_FEED, STORE_STATUS
+from storepulse.session import shared_dir
 from storepulse.streaming.tables import (
+    days_touched,
     read_epoch,
     read_ledger,
     read_snapshot,
@@ -50,10 +52,16 @@ def poll_ingest_stream(
         tag = f"epoch-{epoch_id:08d}"
         raw = batch.toDF(*STATUS_FEED.fieldNames())
         write_batch(bad_feed_rows(raw), quarantine_table, tag)
+        good = parsed_polls(raw).checkpoint()
         current = read_batches(spark, poll_table, STORE_STATUS, keep_batch=True)
         current = current.where(F.col(BATCH_COL) != tag).select(*POLL_KEY)
-        write_batch(insert_ignore(parsed_polls(raw), current, POLL_KEY, pick="status"), poll_table, tag)
+        # Only target rows on the days this epoch touches can share a key with it.
+        days = days_touched(good, "timestamp_utc")
+        if days is not None:
+            current = current.where(days)
+        write_batch(insert_ignore(good, current, POLL_KEY, pick="status"), poll_table, tag)
 
+    shared_dir(spark)
     run_until_caught_up(feed_stream, handle, checkpoint)
     appended = read_batches(spark, poll_table, STORE_STATUS, keep_batch=True)
     return appended.where(F.col(BATCH_COL).startswith("epoch-")).drop(BATCH_COL)
@@ -89,6 +97,9 @@ def hourly_uptime_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         polls = batch.select(*STORE_STATUS.fieldNames()).distinct()
         seen = read_ledger(spark, seen_path, STORE_STATUS, before_epoch=epoch_id)
+        days = days_touched(polls, "timestamp_utc")
+        if days is not None:
+            seen = seen.where(days)
         cond = None
         for c in STORE_STATUS.fieldNames():
             e = polls[c].eqNullSafe(seen[c])
@@ -104,6 +115,7 @@ def hourly_uptime_stream(
         )
         write_epoch(delta, counts_path, epoch_id)
 
+    shared_dir(spark)
     run_until_caught_up(poll_stream, handle, checkpoint)
     totals = read_ledger(spark, counts_path, HOURLY_COUNTS)
     return totals.groupBy("store_id", "window_start").agg(
@@ -166,5 +178,6 @@ def outage_stream(
         )
         write_epoch(opened.select("store_id", "start_utc", F.lit("outage_opened").alias("alert")), alerts_path, epoch_id)
 
+    shared_dir(spark)
     run_until_caught_up(poll_stream, handle, checkpoint)
     return read_snapshot(spark, table_path, OUTAGES)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from storepulse.plans.students import DOC_COLUMNS, assign_student_ids, distinct_requests, replay_requests
 from storepulse.sources.tables import STUDENT_REQUESTS, STUDENTS
+from storepulse.session import shared_dir
 from storepulse.streaming.tables import (
     read_epoch,
     read_ledger,
@@ -75,6 +76,7 @@ def student_request_stream(
         write_snapshot(current.checkpoint(), table, epoch_id)
         write_epoch(outcomes.join(fresh.select("request_id"), "request_id", "left_semi"), outcomes_path, epoch_id)
 
+    shared_dir(spark)
     run_until_caught_up(request_stream, handle, checkpoint)
     current = read_snapshot(spark, table, STUDENTS)
     return current

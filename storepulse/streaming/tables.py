@@ -12,7 +12,7 @@ epoch's output, so a replayed epoch changes nothing.  Two layouts are used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,25 @@ def read_epoch(spark: SparkSession, path: str, schema: T.StructType, epoch_id: i
     return spark.read.schema(full).parquet(path).where(F.col(EPOCH) == epoch_id).drop(EPOCH)
 
 
+def days_touched(batch: DataFrame, ts_col: str, max_days: int = 64) -> Column | None:
+    """A pushable filter on ``ts_col`` for the UTC days the batch's rows fall on.
+
+    Later reads of large tables can then skip row groups outside those days.
+    The days are a small control value taken from the batch; with more than
+    ``max_days`` distinct days (or none) no filter is returned.
+    """
+    days = [r[0] for r in batch.select(F.col(ts_col).cast("date").alias("d")).where(F.col("d").isNotNull())
+            .distinct().limit(max_days + 1).collect()]
+    if not days or len(days) > max_days:
+        return None
+    cond = None
+    for d in sorted(days):
+        start = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
+        one = (F.col(ts_col) >= start) & (F.col(ts_col) < start + F.expr("INTERVAL 1 DAY"))
+        cond = one if cond is None else cond | one
+    return cond
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of a snapshot table, ascending."""
     if not table_exists(spark, path):

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from storepulse.functions.instants import floor_to_hour
 from storepulse.plans.weather import dictionary_winners
+from storepulse.session import shared_dir
 from storepulse.streaming.tables import (
     read_epoch,
     read_ledger,
@@ -54,6 +55,7 @@ def latest_weather_stream(spark: SparkSession, observation_stream: DataFrame, ta
         merged = _newest_per_pair(previous.unionByName(_newest_per_pair(batch.select(*LATEST.fieldNames()))))
         write_snapshot(merged.checkpoint(), table, epoch_id)
 
+    shared_dir(spark)
     run_until_caught_up(observation_stream, handle, checkpoint)
     return read_snapshot(spark, table, LATEST)
 
@@ -91,6 +93,7 @@ def city_request_stream(
         )
         write_epoch(delta, counts_path, epoch_id)
 
+    shared_dir(spark)
     run_until_caught_up(request_stream, handle, checkpoint)
     return read_ledger(spark, counts_path, REQUEST_COUNTS).groupBy("city_id", "window_start").agg(
         F.sum("n_requests").alias("n_requests")
