@@ -459,3 +459,9 @@ def temperature_nowcast(spark: SparkSession, root: str) -> DataFrame:
     from storepulse.plans import models
 
     return models.temperature_nowcast(read_table(spark, root, "weather_observations"))
+
+
+def report_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.plans import models
+
+    return models.report_coverage(*_stores(spark, root))

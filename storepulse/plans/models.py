@@ -95,6 +95,96 @@ def poll_coverage(store_status: DataFrame, max_extend_minutes: int = 60,
     )
 
 
+def single_zones(store_timezone: DataFrame) -> DataFrame:
+    """Stores whose zone rows name exactly one valid zone (null rows read as the default)."""
+    return (
+        zone_rows(store_timezone)
+        .groupBy("store_id")
+        .agg(F.count_distinct("zone").alias("_n"), F.min(F.when(F.col("zone_valid"), F.col("zone"))).alias("_zone"),
+             F.min(F.col("zone_valid").cast("int")).alias("_all_valid"))
+        .where((F.col("_n") == 1) & (F.col("_all_valid") == 1))
+        .select("store_id", "_zone")
+    )
+
+
+def business_overlap(pieces: DataFrame, menu_hours: DataFrame, store_timezone: DataFrame, carry: list[str]) -> DataFrame:
+    """Seconds of each UTC piece ``[ps, pe)`` that fall in its store's opening hours.
+
+    Pieces must not cross a quarter-hour boundary of UTC, so each lies in one
+    local hour and day whatever the zone.  Stores with one valid zone use
+    it; stores with no zone row use the default zone; other stores are left
+    out.  Returns store_id, the ``carry`` columns and ``open_seconds``.
+    """
+    located = pieces.join(single_zones(store_timezone), "store_id", "left")
+    zone = F.coalesce(F.col("_zone"), F.lit(DEFAULT_ZONE))
+    start_local = to_local(from_epoch_micros(F.col("ps")), zone)
+    local = located.select(
+        "store_id", *carry, "_zone",
+        weekday_monday0(start_local).alias("day"),
+        (F.hour(start_local) * 3600 + F.minute(start_local) * 60 + F.second(start_local)
+         + (F.col("ps") % 1_000_000) / 1e6).alias("ls"),
+        ((F.col("pe") - F.col("ps")) / 1e6).alias("len_s"),
+    )
+    has_zone_row = store_timezone.select("store_id").distinct().withColumn("_has_row", F.lit(True))
+    local = local.join(has_zone_row, "store_id", "left").where(F.col("_zone").isNotNull() | F.col("_has_row").isNull())
+    opened = local.join(opening_intervals(menu_hours), ["store_id", "day"])
+    overlap = F.greatest(
+        F.lit(0.0), F.least(F.col("ls") + F.col("len_s"), F.col("close_s")) - F.greatest(F.col("ls"), F.col("open_s"))
+    )
+    return opened.select("store_id", *carry, overlap.alias("open_seconds"))
+
+
+def _window_array(windows: list[TimeWindow]):
+    # Durations: a window's closing instant adds no length, so every window is [start, end).
+    return F.array(*[
+        F.struct(F.lit(w.name).alias("period"), epoch_micros(ts_literal(w.start)).alias("ws"),
+                 epoch_micros(ts_literal(w.end)).alias("we"))
+        for w in windows
+    ])
+
+
+def report_coverage(
+    store_status: DataFrame,
+    menu_hours: DataFrame,
+    store_timezone: DataFrame,
+    windows: list[TimeWindow] | None = None,
+    max_extend_minutes: int = 60,
+) -> DataFrame:
+    """Per polled store and window: open business hours, hours the polls speak for, and their share.
+
+    Low coverage means the report's counts rest on few polls.  Open time is
+    the window cut into quarter hours and intersected with the opening hours;
+    covered time is that of :func:`interpolated_uptime`.
+    """
+    windows = windows or fixed_windows()
+    stores = store_status.where(F.col("store_id").isNotNull()).select("store_id").distinct()
+    quarters = F.explode(F.sequence(F.floor(F.col("_w.ws") / QUARTER_MICROS), F.floor((F.col("_w.we") - 1) / QUARTER_MICROS)))
+    pieces = (
+        stores.select("store_id", F.explode(_window_array(windows)).alias("_w"))
+        .select("store_id", "_w", quarters.alias("_q"))
+        .select(
+            "store_id",
+            F.col("_w.period").alias("period"),
+            F.greatest(F.col("_w.ws"), F.col("_q") * QUARTER_MICROS).alias("ps"),
+            F.least(F.col("_w.we"), (F.col("_q") + 1) * QUARTER_MICROS).alias("pe"),
+        )
+    )
+    open_time = business_overlap(pieces, menu_hours, store_timezone, ["period"]).groupBy("store_id", "period").agg(
+        (F.sum("open_seconds") / 3600.0).alias("open_hours")
+    )
+    covered = interpolated_uptime(store_status, menu_hours, store_timezone, windows, max_extend_minutes)
+    scale = F.when(F.col("period") == "hour", F.lit(60.0)).otherwise(F.lit(1.0))
+    covered = covered.select("store_id", "period", ((F.col("uptime") + F.col("downtime")) / scale).alias("covered_hours"))
+    j = open_time.join(covered, ["store_id", "period"], "left").where(F.col("open_hours") > 0)
+    return j.select(
+        "store_id",
+        "period",
+        "open_hours",
+        F.coalesce(F.col("covered_hours"), F.lit(0.0)).alias("covered_hours"),
+        (F.coalesce(F.col("covered_hours"), F.lit(0.0)) / F.col("open_hours")).alias("coverage"),
+    )
+
+
 def interpolated_uptime(
     store_status: DataFrame,
     menu_hours: DataFrame,
@@ -128,39 +218,14 @@ def interpolated_uptime(
         F.greatest(F.col("from_us"), F.col("_q") * QUARTER_MICROS).alias("ps"),
         F.least(F.col("to_us"), (F.col("_q") + 1) * QUARTER_MICROS).alias("pe"),
     )
-    # Durations: a window's closing instant adds no length, so every window is [start, end).
-    win = F.array(*[
-        F.struct(F.lit(w.name).alias("period"), epoch_micros(ts_literal(w.start)).alias("ws"),
-                 epoch_micros(ts_literal(w.end)).alias("we"))
-        for w in windows
-    ])
+    win = _window_array(windows)
     clipped = pieces.select("store_id", "down", "ps", "pe", F.explode(win).alias("_w")).select(
         "store_id", "down", F.col("_w.period").alias("period"),
         F.greatest("ps", F.col("_w.ws")).alias("ps"), F.least("pe", F.col("_w.we")).alias("pe"),
     ).where(F.col("pe") > F.col("ps"))
 
-    zones = (
-        zone_rows(store_timezone)
-        .groupBy("store_id")
-        .agg(F.count_distinct("zone").alias("_n"), F.min(F.when(F.col("zone_valid"), F.col("zone"))).alias("_zone"),
-             F.min(F.col("zone_valid").cast("int")).alias("_all_valid"))
-        .where((F.col("_n") == 1) & (F.col("_all_valid") == 1))
-        .select("store_id", "_zone")
-    )
-    located = clipped.join(zones, "store_id", "left")
-    zone = F.coalesce(F.col("_zone"), F.lit(DEFAULT_ZONE))
-    start_local = to_local(from_epoch_micros(F.col("ps")), zone)
-    local = located.select(
-        "store_id", "down", "period", "_zone",
-        weekday_monday0(start_local).alias("day"),
-        (F.hour(start_local) * 3600 + F.minute(start_local) * 60 + F.second(start_local)
-         + (F.col("ps") % 1_000_000) / 1e6).alias("ls"),
-        ((F.col("pe") - F.col("ps")) / 1e6).alias("len_s"),
-    )
-    has_zone_row = store_timezone.select("store_id").distinct().withColumn("_has_row", F.lit(True))
-    local = local.join(has_zone_row, "store_id", "left").where(F.col("_zone").isNotNull() | F.col("_has_row").isNull())
-    opened = local.join(opening_intervals(menu_hours), ["store_id", "day"])
-    overlap = F.greatest(F.lit(0.0), F.least(F.col("ls") + F.col("len_s"), F.col("close_s")) - F.greatest(F.col("ls"), F.col("open_s")))
+    opened = business_overlap(clipped, menu_hours, store_timezone, ["down", "period"])
+    overlap = F.col("open_seconds")
     per = opened.groupBy("store_id", "period").agg(
         F.sum(F.when(F.col("down") == 0, overlap).otherwise(0.0)).alias("_up_s"),
         F.sum(F.when(F.col("down") == 1, overlap).otherwise(0.0)).alias("_down_s"),

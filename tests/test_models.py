@@ -83,3 +83,20 @@ def test_nowcast_beats_climatology_on_held_out_readings(spark, sf001):
     n, model, clim = j.agg(F.count("*"), F.avg(F.abs(F.col("predicted_temperature") - F.col("y"))),
                            F.avg(F.abs(F.lit(mean) - F.col("y")))).first()
     assert n >= 20 and model < clim and math.isfinite(model)
+
+
+def test_report_coverage_by_hand_and_bounds(spark, sf001):
+    # Made-up rows: store 1 open 09:00-10:30 on Mondays, store 2 from Sunday 22:00 to Monday 02:00.
+    ss = spark.createDataFrame(
+        [(1, "active", datetime(2023, 1, 16, 10, 0)), (1, "inactive", datetime(2023, 1, 16, 10, 40)),
+         (2, "active", datetime(2023, 1, 16, 1, 0))], STORE_STATUS)
+    mh = spark.createDataFrame([(1, 0, "09:00:00", "10:30:00"), (2, 6, "22:00:00", "02:00:00"),
+                                (2, 6, "23:00:00", "23:30:00")], MENU_HOURS)
+    tz = spark.createDataFrame([(1, "UTC"), (2, "UTC")], STORE_TIMEZONE)
+    w = [TimeWindow("week", datetime(2023, 1, 15), datetime(2023, 1, 17), False)]
+    got = {r.store_id: (round(r.open_hours, 6), round(r.covered_hours, 6), round(r.coverage, 6))
+           for r in M.report_coverage(ss, mh, tz, windows=w).collect()}
+    assert got == {1: (1.5, 1.5, 1.0), 2: (4.0, 2.0, 0.5)}
+    real = M.report_coverage(*(read_table(spark, sf001, n) for n in ("store_status", "menu_hours", "store_timezone")))
+    rows = real.collect()
+    assert rows and all(0.0 <= r.coverage <= 1.0 + 1e-9 for r in rows)
