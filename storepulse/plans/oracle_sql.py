@@ -163,8 +163,11 @@ FROM m WHERE timestamp_utc BETWEEN TIMESTAMP '2023-01-25 06:00:00' AND TIMESTAMP
 LOCAL_POLL_TIMES = r"""
 WITH polls AS (
   SELECT DISTINCT store_id, status, timestamp_utc FROM store_status WHERE store_id IS NOT NULL
-), zones AS (
+), all_zones AS (
   SELECT DISTINCT store_id, timezone_str FROM store_timezone WHERE store_id IS NOT NULL
+), zones AS (
+  SELECT * FROM all_zones z WHERE timezone_str IS NOT NULL
+     OR NOT EXISTS (SELECT 1 FROM all_zones n WHERE n.store_id = z.store_id AND n.timezone_str IS NOT NULL)
 ), loc AS (
   SELECT p.store_id, p.timestamp_utc, p.status, coalesce(z.timezone_str, 'America/Chicago') AS timezone_str,
          z.timezone_str IS NULL AS zone_defaulted

@@ -82,15 +82,22 @@ def distinct_polls(store_status: DataFrame, where: Column | None = None) -> Data
     return polls.distinct()
 
 
-def zone_rows(store_timezone: DataFrame, profile: str = INTENDED) -> DataFrame:
+def zone_rows(store_timezone: DataFrame, profile: str = INTENDED, named_zones_first: bool = False) -> DataFrame:
     """Distinct zone rows with the zone each one localises with and whether it is valid.
 
     Columns: store_id, timezone_str (as stored), zone (effective), zone_valid.
     Validity is decided here, on the dimension, so the fact table never pays
-    for the zone lookup.
+    for the zone lookup.  The report localises once per zone row, a null row
+    included; with ``named_zones_first`` a store's null rows are dropped when
+    it also has a named zone, so the default applies only to stores without
+    one.
     """
     fallback = DEFAULT_ZONE if profile == INTENDED else "UTC"
     zones = store_timezone.select("store_id", "timezone_str").where(F.col("store_id").isNotNull()).distinct()
+    if named_zones_first:
+        # A store has a handful of zone rows, so this window is small.
+        named = F.max(F.col("timezone_str").isNotNull()).over(Window.partitionBy("store_id"))
+        zones = zones.withColumn("_named", named).where(F.col("timezone_str").isNotNull() | ~F.col("_named")).drop("_named")
     zone = F.coalesce(F.col("timezone_str"), F.lit(fallback))
     return zones.withColumn("zone", zone).withColumn("zone_valid", is_valid_zone(zone))
 
@@ -209,8 +216,12 @@ def business_hour_matches(store_status: DataFrame, menu_hours: DataFrame, store_
 
 
 def local_poll_times(store_status: DataFrame, store_timezone: DataFrame) -> DataFrame:
-    """Every distinct poll in its store's wall-clock time, once per distinct valid zone."""
-    local = localize_polls(distinct_polls(store_status), zone_rows(store_timezone))
+    """Every distinct poll in its store's wall-clock time, once per distinct valid zone.
+
+    A store's null zone rows count only when it has no named zone; then, as
+    for a store with no zone row, the default zone is used.
+    """
+    local = localize_polls(distinct_polls(store_status), zone_rows(store_timezone, named_zones_first=True))
     return local.select(
         "store_id",
         "timestamp_utc",
@@ -302,6 +313,21 @@ def invalid_zone_stores(store_timezone: DataFrame) -> DataFrame:
     )
 
 
+def uptime_report_outputs(
+    store_status: DataFrame,
+    menu_hours: DataFrame,
+    store_timezone: DataFrame,
+    windows: list[TimeWindow] | None = None,
+    profile: str = INTENDED,
+) -> tuple[DataFrame, DataFrame]:
+    """The report and its side output: stores whose zone text is no IANA region id.
+
+    Those stores' polls never match under that zone, so the side output says
+    why they may be missing from the report.
+    """
+    return uptime_report(store_status, menu_hours, store_timezone, windows, profile), invalid_zone_stores(store_timezone)
+
+
 def period_uptime(
     store_status: DataFrame,
     menu_hours: DataFrame,

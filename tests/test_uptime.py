@@ -97,3 +97,12 @@ def test_report_plan_scans_polls_once_with_pushed_filter(tables):
     assert "ReadSchema: struct<store_id:bigint,status:string,timestamp_utc:timestamp_ntz>" in scans[0]
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_side_output_lists_invalid_zones(tables):
+    report, invalid = U.uptime_report_outputs(*tables)
+    bad = invalid.collect()
+    assert bad and all(r.timezone_str is not None for r in bad)
+    names = {r.timezone_str for r in bad}
+    assert "America/Chicago" not in names and "US/Central" not in names
+    assert report.count() == U.uptime_report(*tables).count()
