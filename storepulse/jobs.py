@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import ingest, polls, reports, students, uptime, weather
+from storepulse.plans import ingest, models, polls, reports, students, uptime, weather
 from storepulse.session import fresh_dir
-from storepulse.sources.tables import read_table, read_tables
+from storepulse.sources.loads import read_batch, read_batches, write_batch
+from storepulse.sources.tables import SCHEMAS, STORE_STATUS, read_table, read_tables
+from storepulse.streaming import polls as stream_polls
+from storepulse.streaming import students as stream_students
+from storepulse.streaming import weather as stream_weather
+from storepulse.streaming.tables import read_stream_table
 
 STORE_TABLES = ("store_status", "menu_hours", "store_timezone")
 
@@ -162,9 +167,6 @@ def insert_new_polls(spark: SparkSession, root: str) -> DataFrame:
     feed, ss = read_tables(spark, root, "status_feed", "store_status")
     table = fresh_dir(spark, "insert_new_polls")
     ingest.start_poll_table(spark, ss, table)
-    from storepulse.sources.loads import read_batch, write_batch
-    from storepulse.sources.tables import STORE_STATUS
-
     write_batch(ingest.insert_new_polls(feed, ss), table, "feed")
     return read_batch(spark, table, STORE_STATUS, "feed")
 
@@ -199,9 +201,6 @@ def append_by_position(spark: SparkSession, root: str) -> DataFrame:
     feed, ss = read_tables(spark, root, "status_feed", "store_status")
     table = fresh_dir(spark, "append_by_position")
     ingest.start_poll_table(spark, ss, table)
-    from storepulse.sources.loads import read_batches, write_batch
-    from storepulse.sources.tables import STORE_STATUS
-
     appended = ingest.append_by_position(feed.toDF("id", "state", "seen_at"), ss.limit(0))
     write_batch(appended, table, "append-1")
     return read_batches(spark, table, STORE_STATUS)
@@ -378,90 +377,65 @@ def approx_daily_distinct_names(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streams ----------------------------------------------------------------
 
-def _stream(spark: SparkSession, root: str, name: str):
-    from storepulse.sources.tables import SCHEMAS
-    from storepulse.streaming.tables import read_stream_table
-
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_stream_table(spark, root, name, SCHEMAS[name])
 
 
 def poll_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.streaming import polls as sp
-
     base = fresh_dir(spark, "poll_ingest_stream")
     ingest.start_poll_table(spark, read_table(spark, root, "store_status"), f"{base}/store_status")
-    return sp.poll_ingest_stream(
+    return stream_polls.poll_ingest_stream(
         spark, _stream(spark, root, "status_feed"), f"{base}/store_status", f"{base}/quarantine", f"{base}/_checkpoint"
     )
 
 
 def hourly_uptime_stream(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.streaming import polls as sp
-
     base = fresh_dir(spark, "hourly_uptime_stream")
     mh, tz = read_tables(spark, root, "menu_hours", "store_timezone")
-    return sp.hourly_uptime_stream(spark, _stream(spark, root, "store_status"), mh, tz, base, f"{base}/_checkpoint")
+    return stream_polls.hourly_uptime_stream(spark, _stream(spark, root, "store_status"), mh, tz, base, f"{base}/_checkpoint")
 
 
 def outage_stream(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.streaming import polls as sp
-
     base = fresh_dir(spark, "outage_stream")
-    return sp.outage_stream(spark, _stream(spark, root, "store_status"), base, f"{base}/_checkpoint")
+    return stream_polls.outage_stream(spark, _stream(spark, root, "store_status"), base, f"{base}/_checkpoint")
 
 
 def latest_weather_stream(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.streaming import weather as sw
-
     base = fresh_dir(spark, "latest_weather_stream")
-    return sw.latest_weather_stream(spark, _stream(spark, root, "weather_observations"), f"{base}/latest",
+    return stream_weather.latest_weather_stream(spark, _stream(spark, root, "weather_observations"), f"{base}/latest",
                                     f"{base}/_checkpoint")
 
 
 def city_request_stream(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.streaming import weather as sw
-
     base = fresh_dir(spark, "city_request_stream")
-    return sw.city_request_stream(spark, _stream(spark, root, "city_requests"), read_table(spark, root, "cities"), base,
+    return stream_weather.city_request_stream(spark, _stream(spark, root, "city_requests"), read_table(spark, root, "cities"), base,
                                   f"{base}/_checkpoint")
 
 
 def student_request_stream(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.streaming import students as ss
-
     base = fresh_dir(spark, "student_request_stream")
-    return ss.student_request_stream(spark, _stream(spark, root, "student_requests"), read_table(spark, root, "students"),
+    return stream_students.student_request_stream(spark, _stream(spark, root, "student_requests"), read_table(spark, root, "students"),
                                      base, f"{base}/_checkpoint")
 
 
 # -- estimates and forecasts ------------------------------------------------
 
 def interpolated_uptime(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.plans import models
-
     return models.interpolated_uptime(*_stores(spark, root))
 
 
 def store_inactivity_model(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.plans import models
-
     ss, mh, tz = _stores(spark, root)
     return models.store_inactivity_model(ss, tz, mh)
 
 
 def downtime_forecast(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.plans import models
-
     return models.downtime_forecast(*_stores(spark, root))
 
 
 def temperature_nowcast(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.plans import models
-
     return models.temperature_nowcast(read_table(spark, root, "weather_observations"))
 
 
 def report_coverage(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.plans import models
-
     return models.report_coverage(*_stores(spark, root))
