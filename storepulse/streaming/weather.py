@@ -82,8 +82,13 @@ def city_request_stream(
     winners = dictionary_winners(cities).select("name_lower", "city_id")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        req = batch.dropDuplicates(["request_id"])
+        req = batch.dropDuplicates(["request_id"]).checkpoint()
         seen = read_ledger(spark, seen_path, SEEN_REQUESTS, before_epoch=epoch_id)
+        # Only seen ids inside this batch's id range can repeat one of its ids;
+        # the range is pushed to the ledger scan.
+        lo, hi = req.agg(F.min("request_id"), F.max("request_id")).first()
+        if lo is not None:
+            seen = seen.where(F.col("request_id").between(lo, hi))
         new = req.join(seen, "request_id", "left_anti")
         write_epoch(new.select("request_id"), seen_path, epoch_id)
         fresh = read_epoch(spark, seen_path, SEEN_REQUESTS, epoch_id).join(req, "request_id")
