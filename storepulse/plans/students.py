@@ -70,19 +70,21 @@ def validate_student_ids(requests: DataFrame) -> DataFrame:
     )
 
 
-def assign_student_ids(requests: DataFrame, students: DataFrame) -> DataFrame:
+def assign_student_ids(requests: DataFrame, students: DataFrame, supplied_from: DataFrame | None = None) -> DataFrame:
     """The id each create request is stored under: supplied, invalid, or generated.
 
     A generated id is a fixed prefix plus the request id in hex, so a rerun
     assigns it again; the first prefix whose id no stored document and no
-    supplied id uses is chosen.
+    supplied id uses is chosen.  Supplied ids are taken from ``requests``, or
+    from ``supplied_from`` (a wider log) when given.
     """
     creates = distinct_requests(requests).where(F.col("op") == "create").select("request_id", "student_id")
     source = (
         F.when(F.col("student_id").isNull(), "generated").when(is_hex_id("student_id"), "supplied").otherwise("invalid")
     )
     c = creates.withColumn("source", source)
-    supplied = c.where(F.col("source") == "supplied").select(F.lower("student_id").alias("_id"))
+    log = c if supplied_from is None else supplied_from.where(F.col("op") == "create").select("student_id")
+    supplied = log.where(is_hex_id("student_id")).select(F.lower("student_id").alias("_id"))
     taken = students.select("_id").unionByName(supplied)
     suffix = F.lpad(F.lower(F.hex(F.col("request_id"))), 16, "0")
     candidates = c.where(F.col("source") == "generated").select(
@@ -134,10 +136,13 @@ def validate_student_creates(requests: DataFrame) -> DataFrame:
     )
 
 
-def _creates_with_ids(requests: DataFrame, students: DataFrame) -> DataFrame:
+def _creates_with_ids(requests: DataFrame, students: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     v = validate_student_creates(requests).drop("_id")
-    ids = assign_student_ids(requests, students).select("request_id", "_id")
-    return v.join(ids, "request_id").withColumn("_id", F.when(F.col("valid"), F.col("_id")))
+    if ids is None:
+        ids = assign_student_ids(requests, students)
+    return v.join(ids.select("request_id", "_id"), "request_id", "left").withColumn(
+        "_id", F.when(F.col("valid"), F.col("_id"))
+    )
 
 
 def insert_students(requests: DataFrame, students: DataFrame) -> DataFrame:
@@ -342,10 +347,10 @@ _MAX_ID = 9_223_372_036_854_775_807
 _MIN_ID = -9_223_372_036_854_775_808
 
 
-def _events(requests: DataFrame, students: DataFrame) -> DataFrame:
+def _events(requests: DataFrame, students: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """All requests as events on a target id, with create documents and patch fields."""
     reqs = distinct_requests(requests)
-    creates = _creates_with_ids(requests, students).select(
+    creates = _creates_with_ids(requests, students, ids).select(
         "request_id",
         "valid",
         F.col("_id").alias("target"),
@@ -375,10 +380,13 @@ def replay_requests(
     students: DataFrame,
     order_by: str = "request_id",
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    ids: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the whole log in order; return (outcome per request, final collection).
 
     ``order_by`` is ``"request_id"`` or ``"received_at"`` (then request_id).
+    ``ids`` (request_id, _id) fixes the ids of creates, as assigned earlier;
+    without it they are assigned with :func:`assign_student_ids`.
     """
     if order_by == "request_id":
         order = ["request_id"]
@@ -389,7 +397,7 @@ def replay_requests(
     else:
         raise ValueError("order_by must be 'request_id' or 'received_at'")
 
-    events = _events(requests, students)
+    events = _events(requests, students, ids)
     keyed = events.where(F.col("target").isNotNull())
     # One closing event per document touched: its "state before" is the final state.
     ends = keyed.select("target").distinct().select(

@@ -96,3 +96,13 @@ def test_student_stream_equals_replay_by_arrival_time(spark, sf001):
     got = SS.student_request_stream(spark, stream_of(spark, folder, "student_requests", 3), st, work, f"{work}/cp")
     exp = S.apply_student_requests(req, st, order_by="received_at")
     assert rows(got.select(*S.DOC_COLUMNS)) == rows(exp.select(*S.DOC_COLUMNS))
+
+
+def test_student_stream_in_many_late_batches(spark, sf001):
+    req, st = read_table(spark, sf001, "student_requests"), read_table(spark, sf001, "students")
+    folder = split_into_parts(req, 6, seed=11)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    for upto in (2, 4, 6):
+        got = SS.student_request_stream(spark, stream_of(spark, folder, "student_requests", upto), st, work, f"{work}/cp")
+    exp = S.apply_student_requests(req, st, order_by="received_at")
+    assert rows(got.select(*S.DOC_COLUMNS)) == rows(exp.select(*S.DOC_COLUMNS))
