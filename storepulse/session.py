@@ -27,6 +27,18 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply the settings the jobs are written for to a session builder.
+
+    ``spark.sql.shuffle.partitions`` is left to the caller: size it so that a
+    shuffle partition holds about 100-200 MB at the data's scale; adaptive
+    execution then coalesces small partitions and splits skewed join ones.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only when unset.
 
