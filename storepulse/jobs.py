@@ -74,13 +74,7 @@ def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
 def daily_uptime_history(spark: SparkSession, root: str) -> DataFrame:
     """Backfill per store and UTC date, written partitioned by date and read back."""
     out = fresh_dir(spark, "daily_uptime_history")
-    (
-        uptime.daily_uptime_history(*_stores(spark, root))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_utc")
-        .parquet(out)
-    )
+    reports.store_by_date(uptime.daily_uptime_history(*_stores(spark, root)), out)
     back = spark.read.parquet(out)
     return back.select("store_id", "date_utc", "uptime_hours", "downtime_hours", "n_matches")
 

@@ -48,6 +48,17 @@ def store_tagged(reports: DataFrame, path: str) -> None:
     )
 
 
+def store_by_date(history: DataFrame, path: str) -> None:
+    """Store daily rows partitioned by date_utc, replacing only the dates present in ``history``."""
+    (
+        history.repartition("date_utc")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date_utc")
+        .parquet(path)
+    )
+
+
 def latest_report(spark: SparkSession, path: str) -> DataFrame:
     """Every row of the stored report with the greatest report_id, with report_id.
 

@@ -31,6 +31,7 @@ from storepulse.functions.timeofday import hour_floor_seconds, seconds_since_mid
 from storepulse.functions.timewindows import (
     TimeWindow,
     any_window,
+    date_window,
     fixed_windows,
     parse_instant,
     report_id,
@@ -376,9 +377,19 @@ def join_periods(period_rows: DataFrame) -> DataFrame:
     return week.join(day, "store_id").join(hour, "store_id").select(*REPORT_COLUMNS).orderBy("store_id")
 
 
-def daily_uptime_history(store_status: DataFrame, menu_hours: DataFrame, store_timezone: DataFrame) -> DataFrame:
-    """Per store and UTC date of the poll: business-hours uptime, downtime and matches."""
-    m = matches(store_status, menu_hours, store_timezone)
+def daily_uptime_history(
+    store_status: DataFrame, menu_hours: DataFrame, store_timezone: DataFrame, dates: list[str] | None = None
+) -> DataFrame:
+    """Per store and UTC date of the poll: business-hours uptime, downtime and matches.
+
+    ``dates`` (``YYYY-MM-DD``) limits the work to those days, as day ranges
+    pushed to the scan, for rerunning single dates.
+    """
+    where = None
+    for d in dates or []:
+        one = date_window("d", d, d).contains("timestamp_utc")
+        where = one if where is None else where | one
+    m = matches(store_status, menu_hours, store_timezone, where=where)
     return m.groupBy("store_id", F.col("timestamp_utc").cast("date").alias("date_utc")).agg(
         F.count_if(_is(ACTIVE)).alias("uptime_hours"),
         F.count_if(_is(INACTIVE)).alias("downtime_hours"),

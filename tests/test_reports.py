@@ -94,3 +94,21 @@ def test_numbering_has_no_gaps_across_partitions(spark):
     got = R.number_rows(df, "n").select("id", "n").collect()
     assert sorted(r.n for r in got) == list(range(1, 10_001))
     assert all(r.n == 10_000 - r.id for r in got)
+
+
+def test_rerunning_a_date_or_an_hour_replaces_only_it(spark, sf001):
+    t = read_tables(spark, sf001, "store_status", "menu_hours", "store_timezone")
+    root = tempfile.mkdtemp(prefix="reports-")
+    R.store_by_date(U.daily_uptime_history(*t), f"{root}/daily")
+    full = sorted(map(tuple, spark.read.parquet(f"{root}/daily").select("store_id", "date_utc", "uptime_hours").collect()))
+    one = U.daily_uptime_history(*t, dates=["2023-01-20"])
+    assert {r.date_utc.isoformat() for r in one.select("date_utc").distinct().collect()} == {"2023-01-20"}
+    R.store_by_date(one, f"{root}/daily")
+    again = sorted(map(tuple, spark.read.parquet(f"{root}/daily").select("store_id", "date_utc", "uptime_hours").collect()))
+    assert again == full
+    R.store_tagged(U.hourly_report_backfill(*t, "2023-01-20 00:00:00", "2023-01-20 03:00:00"), f"{root}/hourly")
+    before = sorted(map(tuple, spark.read.parquet(f"{root}/hourly").collect()))
+    R.store_tagged(U.hourly_report_backfill(*t, "2023-01-20 01:00:00", "2023-01-20 02:00:00"), f"{root}/hourly")
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/hourly").collect())) == before
+    assert {r.report_id for r in spark.read.parquet(f"{root}/hourly").select("report_id").distinct().collect()} <= {
+        "20230120-000000", "20230120-010000", "20230120-020000"}
