@@ -70,11 +70,10 @@ def frequent_words(docs: DataFrame, text_col: str = "text", k: int = FREQUENT_WO
     approximate answer is enough: a word missing here is counted through a cache.
     """
     words = docs.select(F.explode(F.split(F.col(text_col), " ")).alias("w")).where(F.length("w") <= 64)
-    parts = words.groupBy((F.spark_partition_id() % 64).alias("p")).agg(
-        F.expr(f"approx_top_k_accumulate(w, {4 * k})").alias("s")
-    )
-    top = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {4 * k}), {k})").alias("top")).first()["top"]
-    return [r["item"] for r in top or []]
+    # One answer per group of tasks first, so that no single task merges all sketches.
+    parts = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(64)).alias("part")).agg(F.expr(f"approx_top_k(w, {k}, {4 * k})").alias("top"))
+    top = parts.select(F.explode("top").alias("t")).groupBy("t.item").agg(F.sum("t.count").alias("n"))
+    return [r["item"] for r in top.orderBy(F.desc("n"), "item").limit(k).collect()]
 
 
 def count_tokens(
