@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.common import read_table
 from storepulse.llm.words import BASE, Powers, mix
+from storepulse.session import shared_dir
 
 SPAN = 200
 GRAM = 33
@@ -266,17 +267,24 @@ def find_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Texts are UTF-8 bytes and never joined.  A null text is empty.  A row that
     repeats another's text loses all of it, if it has 200 bytes.
     """
+    shared_dir(docs.sparkSession)
     keyed = docs.select(text_key(text_col).alias("key"), F.col(text_col).alias("text"))
     texts = keyed.where(F.octet_length("text") >= SPAN).dropDuplicates(["key"])
     anchors = find_anchors(keyed)
+    shared = anchors.groupBy("gram").count().where("count > 1").select("gram")
+    anchors = anchors.join(shared, "gram").checkpoint()
     # Anchors with equal surroundings are one class, and its first member speaks for it.
     classes = anchors.groupBy("gram", "around").agg(F.count("*").alias("members"), F.min(F.struct("key", "n")).alias("first"))
     crowds = classes.groupBy("gram").agg(F.count("*").alias("crowd"), F.count_if(F.col("members") == 1).alias("open"))
     mixed = crowds.where("crowd > 1 and open > 0").select("gram", "crowd")
     asked = classes.join(mixed, "gram").select("first.key", F.struct("first.n", "gram", (F.col("members") == 1).alias("open"), "crowd").alias("anchor"))
-    asked = asked.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    asked = asked.groupBy("key").agg(F.collect_list("anchor").alias("anchors")).checkpoint()
     contexts = send_contexts(texts.join(asked, "key").select("key", "text", "anchors"))
-    hits = compare_groups(contexts.where(F.col("crowd") <= GROUP_ROWS)).unionByName(compare_crowds(contexts.where(F.col("crowd") > GROUP_ROWS)))
+    if asked.where(F.exists("anchors", lambda a: a["crowd"] > GROUP_ROWS)).isEmpty():
+        hits = compare_groups(contexts)
+    else:
+        small = F.col("crowd") <= GROUP_ROWS
+        hits = compare_groups(contexts.where(small)).unionByName(compare_crowds(contexts.where(~small)))
     whole = anchors.join(classes.where("members > 1").select("gram", "around"), ["gram", "around"]).select("key", "n")
     # Copies of a text report the same anchors, hence a set.
     none = F.lit(None)
