@@ -214,7 +214,10 @@ def labelled_pages(count: int = 400, seed: int = 5) -> list[tuple[str, set[str]]
         some = "".join(f"<p>{words(1, 40)}</p>" for _ in range(rng.randint(1, 3)))
         plain = words(2, 25)
         return {
-            "menu": lambda: element(["nav", 'div class="menu"', 'div id="navbar"', "header"], links(rng.randint(2, 8))),
+            "menu": lambda: element(
+                ["nav", "nav", 'div class="menu"', 'div id="navbar"', "header"],
+                rng.choice([links(rng.randint(2, 8)), " ".join(f'<a href="/">{words(1, 3)}</a>' for _ in range(rng.randint(1, 6)))]),
+            ),
             "head": lambda: element(["header", 'div class="site-header"'], rng.choice([f"<h1>{words(1, 4)}</h1>", plain, some])),
             "foot": lambda: element(["footer", 'div id="footer"'], rng.choice([plain, some, links(3)])),
             "advert": lambda: element(['div class="ad"', 'div class="ad-banner"', 'section class="sponsored"'], rng.choice([plain, some])),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.llm.common import append_columns, read_table
+from storepulse.llm.common import append_columns, read_table, without
 from storepulse.llm.words import Powers, chunks, mix, shingles, word_fingerprints
 from storepulse.session import shared_dir
 
@@ -185,6 +185,7 @@ def near_duplicate_classes(
     other and has its own id; a repeated row gets the same class each time.
     """
     shared_dir(docs.sparkSession)
+    docs = without(docs, ["class_id"])
     keyed = docs.withColumn("_node", F.unhex(F.md5(text_col)))
     ids = with_bands(keyed.select("_node", F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
     ids = ids.where("bands is not null").groupBy(F.col("_node").alias("node")).agg(F.min("_id").alias("id"), F.first("bands").alias("bands")).checkpoint()
@@ -194,8 +195,7 @@ def near_duplicate_classes(
     placed = ids.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("class_id"))
     classes = placed.join(smallest, "root").select(F.col("node").alias("_node"), "class_id")
-    names = [c for c in docs.columns if c.lower() != "class_id"]
-    return keyed.join(classes, "_node", "left").select(*names, F.coalesce("class_id", F.col(id_col)).alias("class_id"))
+    return keyed.join(classes, "_node", "left").select(*docs.columns, F.coalesce("class_id", F.col(id_col)).alias("class_id"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
