@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# IANA names that the JVM's database leaves out, with the zones they stand for.
+LINKED_ZONES = {"EST": "-05:00", "MST": "-07:00", "HST": "-10:00", "ROC": "Asia/Taipei"}
 # Zone used for stores with no zone row or only a null zone.
 DEFAULT_ZONE = "America/Chicago"
 
@@ -29,7 +31,8 @@ def is_valid_zone(zone: Column | str) -> Column:
     found = F.try_reflect(
         F.lit("java.time.zone.ZoneRulesProvider"), F.lit("getRules"), z, F.lit(False)
     )
-    return F.coalesce(found.isNotNull(), F.lit(False))
+    known = (found.isNotNull() & ~z.startswith("SystemV/")) | z.isin(*LINKED_ZONES)
+    return F.coalesce(known, F.lit(False))
 
 
 def to_local(ts_utc: Column | str, zone: Column | str) -> Column:
@@ -38,7 +41,10 @@ def to_local(ts_utc: Column | str, zone: Column | str) -> Column:
     ``zone`` must already be screened with :func:`is_valid_zone`; pass null
     for rows that must not be converted.
     """
-    return F.convert_timezone(F.lit("UTC"), _col(zone), _col(ts_utc))
+    name = _col(zone)
+    for link, meant in LINKED_ZONES.items():
+        name = F.when(_col(zone) == link, meant).otherwise(name)
+    return F.convert_timezone(F.lit("UTC"), name, _col(ts_utc))
 
 
 def weekday_monday0(ts: Column | str) -> Column:

@@ -30,7 +30,10 @@ def _stores(spark: SparkSession, root: str) -> list[DataFrame]:
 # -- report family ----------------------------------------------------------
 
 def uptime_report(spark: SparkSession, root: str) -> DataFrame:
-    return uptime.uptime_report(*_stores(spark, root))
+    """The report; stores whose zone is invalid are written beside it."""
+    report, invalid_zones = uptime.uptime_report_outputs(*_stores(spark, root))
+    invalid_zones.write.parquet(fresh_dir(spark, "invalid_zone_stores"))
+    return report
 
 
 def uptime_report_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -176,9 +179,10 @@ def ingest_store_tables(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "ingest_store_tables")
     poll_table = f"{base}/store_status"
     ingest.start_poll_table(spark, ss, poll_table)
-    audit, _ = ingest.ingest_store_tables(
+    audit, rejects = ingest.ingest_store_tables(
         spark, feed, mh, tz, poll_table, f"{base}/menu_hours", f"{base}/store_timezone", f"{base}/audit", "batch-1"
     )
+    rejects.write.parquet(f"{base}/rejects")
     return audit
 
 

@@ -33,9 +33,9 @@ def split_hot_keys(
 ) -> DataFrame:
     """Add ``_split`` (range number within the key) and ``_hot`` to ``df``.
 
-    Keys with more than ``rows_per_split`` rows are cut into
-    ``ceil(rows / rows_per_split)`` equal-width ranges of the numeric
-    ``split_on`` value; other keys get range 0.  The per-key statistics come
+    Keys with more than ``rows_per_split`` rows are cut at quantiles of the
+    numeric ``split_on`` value, so the ranges hold about equally many rows
+    however the values are spread; other keys get range 0.  The counts come
     from one partial aggregate, and only hot keys are joined back.
     """
     if SPLIT in df.columns and HOT in df.columns:
@@ -44,20 +44,23 @@ def split_hot_keys(
         return df
     o = F.col(split_on) if isinstance(split_on, str) else split_on
     base = df.withColumn("_o", o.cast("double"))
-    stats = (
-        base.groupBy(*keys)
-        .agg(F.count("*").alias("_n"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
-        .where(F.col("_n") > rows_per_split)
-        .select(*keys, "_lo", "_hi", F.ceil(F.col("_n") / rows_per_split).alias("_parts"))
+    hot = base.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_split)
+    most = hot.agg(F.max("_n")).first()[0]
+    if most is None:
+        return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+    parts = -(-most // rows_per_split)
+    grid = [i / parts for i in range(1, parts)]
+    cuts = (
+        base.join(hot.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx("_o", grid, max(10_000, 20 * parts)).alias("_cuts"))
     )
-    joined = base.join(stats, keys, "left")
-    width = (F.col("_hi") - F.col("_lo")) / F.col("_parts")
-    split = F.when(
-        F.col("_parts").isNull() | (width <= 0),
-        F.lit(0),
-    ).otherwise(F.least(F.floor((F.col("_o") - F.col("_lo")) / width), F.col("_parts") - 1))
-    return joined.withColumn(SPLIT, split.cast("long")).withColumn(HOT, F.col("_parts").isNotNull()).drop(
-        "_o", "_lo", "_hi", "_parts"
+    joined = base.join(cuts, keys, "left")
+    split = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_o"))), F.lit(0))
+    return (
+        joined.withColumn(SPLIT, F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(split).cast("long"))
+        .withColumn(HOT, F.col("_cuts").isNotNull())
+        .drop("_o", "_cuts")
     )
 
 

@@ -8,7 +8,6 @@ the smallest status wins (null before any text).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,7 +221,3 @@ def status_csv_roundtrip(store_status: DataFrame, path: str) -> DataFrame:
 def checked_status_write(feed: DataFrame, target_table: str, batch_id: str) -> DataFrame:
     """Write the feed's polls to ``target_table`` only if no row is bad; return the bad rows."""
     return checked_write(feed.toDF(*STATUS_FEED.fieldNames()), target_table, batch_id)
-
-
-def work_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from storepulse.plans.uptime import REPORT_COLUMNS, REPORT_CSV_HEADER, tag_report
-from storepulse.sources.loads import table_exists
+from storepulse.functions.timewindows import report_id
+from storepulse.sources.loads import replace_partition, table_exists
 from storepulse.session import shared_dir
 
 
@@ -24,23 +25,18 @@ class NoReportError(RuntimeError):
 
 def store_report(report: DataFrame, as_of: datetime | str, path: str) -> None:
     """Store a report under the report_id of ``as_of``, replacing only that id."""
-    (
-        tag_report(report, as_of)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_id")
-        .parquet(path)
-    )
+    tagged = tag_report(report, as_of)
+    replace_partition(tagged.drop("report_id"), path, "report_id", report_id(as_of))
 
 
 def store_tagged(reports: DataFrame, path: str) -> None:
     """Store rows that already carry report_id, one partition per id, replacing only those ids.
 
-    Rows are first clustered by report_id so that each id is written as one
-    file rather than one file per task.
+    Rows are first clustered by report_id, so that an id takes few files; an id
+    with very many stores is split over several tasks.
     """
     (
-        reports.repartition("report_id")
+        reports.hint("rebalance", F.col("report_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_id")
@@ -51,7 +47,7 @@ def store_tagged(reports: DataFrame, path: str) -> None:
 def store_by_date(history: DataFrame, path: str) -> None:
     """Store daily rows partitioned by date_utc, replacing only the dates present in ``history``."""
     (
-        history.repartition("date_utc")
+        history.hint("rebalance", F.col("date_utc"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date_utc")
@@ -105,7 +101,7 @@ def report_csv_lines(report: DataFrame) -> DataFrame:
     return header.unionByName(body.select("line_no", "line"))
 
 
-def write_report_csv(lines: DataFrame, path: str, single_file: bool = True) -> None:
+def write_report_csv(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Write numbered CSV lines as text, in line order; one file when ``single_file``."""
     ordered = lines.orderBy("line_no")
     if single_file:
@@ -113,7 +109,7 @@ def write_report_csv(lines: DataFrame, path: str, single_file: bool = True) -> N
     ordered.select("line").write.mode("overwrite").text(path)
 
 
-def export_report_csv(report: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+def export_report_csv(report: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write the report as headed CSV at ``path`` and return its lines with numbers."""
     lines = report_csv_lines(report)
     write_report_csv(lines, path, single_file)

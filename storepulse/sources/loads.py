@@ -1,7 +1,7 @@
 """Loading batches into Parquet tables: insert-ignore, checked loads, audits.
 
 A target table is a Parquet folder partitioned by ``load_batch``.  Each load
-writes its rows as one partition with dynamic partition overwrite, so running
+writes its rows as one partition by that partition's own path, so running
 the same batch again replaces exactly its own rows and nothing else, and a
 job that dies mid-write leaves no partial partition after the rerun.  That is
 what makes every load here safe to repeat and to resume.
@@ -9,7 +9,7 @@ what makes every load here safe to repeat and to resume.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +42,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, keep_batch: bool = False) -> DataFrame:
     """All rows of a batch table (optionally with their ``load_batch``)."""
     df = spark.read.schema(with_batch_column(schema)).parquet(path)
     return df if keep_batch else df.drop(BATCH_COL)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str | int) -> None:
+    """Write ``df`` as the partition ``column`` = ``value`` of the table at ``path``.
+
+    The partition is written by its own path, so a result without rows replaces
+    an earlier one too.
+    """
+    # Spark reads characters written as %XX in partition names back as they were.
+    name = re.sub(r"[^\w .~-]", lambda m: f"%{ord(m[0]):02X}" if ord(m[0]) < 256 else m[0], str(value))
+    df.write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
     """Write ``df`` as batch ``batch_id`` of the table, replacing that batch only."""
-    (
-        df.withColumn(BATCH_COL, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(path)
-    )
+    replace_partition(df, path, BATCH_COL, batch_id)
 
 
 def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: str) -> DataFrame:
@@ -209,7 +220,3 @@ def poll_table_copy(spark: SparkSession, store_status: DataFrame, path: str) ->
     """Start a poll batch table at ``path`` holding a copy of ``store_status`` as batch ``initial``."""
     create_table(spark, path, STORE_STATUS)
     write_batch(store_status.select(*STORE_STATUS.fieldNames()), path, "initial")
-
-
-def local_path(*parts: str) -> str:
-    return os.path.join(*parts)

@@ -173,9 +173,7 @@ def outage_stream(
         kept = previous.join(earliest.select("store_id"), "store_id", "left_anti")
         current = kept.unionByName(stable).unionByName(recomputed).checkpoint()
         write_snapshot(current, table_path, epoch_id)
-        opened = recomputed.where(F.col("recovered_utc").isNull()).join(
-            previous.select("store_id", "start_utc"), ["store_id", "start_utc"], "left_anti"
-        )
+        opened = recomputed.join(previous.select("store_id", "start_utc"), ["store_id", "start_utc"], "left_anti")
         write_epoch(opened.select("store_id", "start_utc", F.lit("outage_opened").alias("alert")), alerts_path, epoch_id)
 
     shared_dir(spark)

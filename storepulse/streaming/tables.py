@@ -16,20 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.sources.loads import table_exists
+from storepulse.sources.loads import is_folder, replace_partition, table_exists
 
 VERSION = "version"
 EPOCH = "epoch"
 
 
-def read_stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``root`` (``<name>.parquet``)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
-    )
+def read_stream_table(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream table ``name`` under ``root``: ``<name>.parquet``, one file or a folder of files.
+
+    Without ``files_per_batch`` a micro-batch takes all files there are.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = f"{root}/{name}.parquet"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def read_stream_folder(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -50,13 +56,7 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
-    (
-        df.withColumn(column, F.lit(value).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    replace_partition(df, path, column, value)
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -81,23 +81,17 @@ def read_epoch(spark: SparkSession, path: str, schema: T.StructType, epoch_id: i
     return spark.read.schema(full).parquet(path).where(F.col(EPOCH) == epoch_id).drop(EPOCH)
 
 
-def days_touched(batch: DataFrame, ts_col: str, max_days: int = 64) -> Column | None:
-    """A pushable filter on ``ts_col`` for the UTC days the batch's rows fall on.
+def days_touched(batch: DataFrame, ts_col: str) -> Column | None:
+    """A pushable filter on ``ts_col`` from the batch's first UTC day to its last.
 
     Later reads of large tables can then skip row groups outside those days.
-    The days are a small control value taken from the batch; with more than
-    ``max_days`` distinct days (or none) no filter is returned.
+    Without any timestamp in the batch there is no filter.
     """
-    days = [r[0] for r in batch.select(F.col(ts_col).cast("date").alias("d")).where(F.col("d").isNotNull())
-            .distinct().limit(max_days + 1).collect()]
-    if not days or len(days) > max_days:
+    first, last = batch.agg(F.min(ts_col).cast("date"), F.max(ts_col).cast("date")).first()
+    if first is None:
         return None
-    cond = None
-    for d in sorted(days):
-        start = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
-        one = (F.col(ts_col) >= start) & (F.col(ts_col) < start + F.expr("INTERVAL 1 DAY"))
-        cond = one if cond is None else cond | one
-    return cond
+    start, end = (F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz") for d in (first, last))
+    return (F.col(ts_col) >= start) & (F.col(ts_col) < end + F.expr("INTERVAL 1 DAY"))
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
