@@ -61,6 +61,12 @@ def floor_hour(as_of: datetime | str) -> datetime:
     return parse_instant(as_of).replace(minute=0, second=0, microsecond=0)
 
 
+def ceil_hour(instant: datetime | str) -> datetime:
+    """The first full hour at or after ``instant``."""
+    at = parse_instant(instant)
+    return floor_hour(at) if at == floor_hour(at) else floor_hour(at) + timedelta(hours=1)
+
+
 def rolling_windows(as_of: datetime | str) -> list[TimeWindow]:
     """Windows ending at ``as_of`` floored to the hour ``h``, both ends inclusive.
 

@@ -48,6 +48,21 @@ def invalid_zone_stores(spark: SparkSession, root: str) -> DataFrame:
     return uptime.invalid_zone_stores(read_table(spark, root, "store_timezone"))
 
 
+def zone_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    return uptime.zone_change_impact(*_stores(spark, root))
+
+
+def weekly_opening_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """The schedule, written as a table that can stand in for ``menu_hours``."""
+    out = fresh_dir(spark, "weekly_opening_schedule")
+    models.weekly_opening_schedule(read_table(spark, root, "menu_hours")).write.parquet(out)
+    return spark.read.schema(SCHEMAS["menu_hours"]).parquet(out)
+
+
+def poll_schedule_drift(spark: SparkSession, root: str) -> DataFrame:
+    return polls.poll_schedule_drift(read_table(spark, root, "store_status"))
+
+
 def period_uptime(spark: SparkSession, root: str) -> DataFrame:
     return uptime.period_uptime(*_stores(spark, root))
 
@@ -277,8 +292,11 @@ def list_students(spark: SparkSession, root: str) -> DataFrame:
 
 def students_json_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the collection as JSON lines and return (_id, json)."""
-    docs = students.students_json(read_table(spark, root, "students"))
-    out = fresh_dir(spark, "students_json_export")
+    return students_json_export_to(read_table(spark, root, "students"), fresh_dir(spark, "students_json_export"))
+
+
+def students_json_export_to(collection: DataFrame, out: str) -> DataFrame:
+    docs = students.students_json(collection)
     docs.select("json").write.mode("overwrite").text(out)
     return docs
 

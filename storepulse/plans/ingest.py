@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.sources.files import exact_csv_reader, write_exact_csv
 from storepulse.sources.loads import (
     BATCH_COL,
     append_audit,
@@ -29,7 +30,7 @@ from storepulse.sources.loads import (
     table_exists,
     write_batch,
 )
-from storepulse.sources.tables import MENU_HOURS, STATUS_FEED, STORE_STATUS, STORE_TIMEZONE
+from storepulse.sources.tables import MENU_HOURS, SCHEMAS, STATUS_FEED, STORE_STATUS, STORE_TIMEZONE
 
 POLL_KEY = ["store_id", "timestamp_utc"]
 
@@ -175,26 +176,12 @@ def write_status_csv(store_status: DataFrame, path: str, single_file: bool = Fal
     exports only.
     """
     df = store_status.select(*STORE_STATUS.fieldNames())
-    if single_file:
-        df = df.coalesce(1)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    write_exact_csv(df.coalesce(1) if single_file else df, path)
 
 
 def read_status_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read a poll CSV folder with the declared schema (or with type inference)."""
-    reader = (
-        spark.read.option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    reader = exact_csv_reader(spark)
     if not infer:
         return reader.schema(STORE_STATUS).csv(path)
     # Zoneless timestamps are inferred as TIMESTAMP_NTZ only under this
@@ -221,3 +208,28 @@ def status_csv_roundtrip(store_status: DataFrame, path: str) -> DataFrame:
 def checked_status_write(feed: DataFrame, target_table: str, batch_id: str) -> DataFrame:
     """Write the feed's polls to ``target_table`` only if no row is bad; return the bad rows."""
     return checked_write(feed.toDF(*STATUS_FEED.fieldNames()), target_table, batch_id)
+
+
+def load_csv_tables(spark: SparkSession, files: dict[str, str], base: str, batch_id: str) -> DataFrame:
+    """Load headed CSV files (table name -> path) into their tables under ``base``.
+
+    Columns match by position, whatever the header says.  A row equal in all
+    columns to one already loaded is skipped, so a second load adds nothing.  One
+    unreadable value or a wrong number of fields rejects that table's load whole;
+    the others still load.  Outcomes go to the ``load_log`` table.  Returns the
+    rows of all tables, with the columns a table lacks as null.
+    """
+    log, loaded = [], None
+    for name, path in files.items():
+        schema, table = SCHEMAS[name], f"{base}/{name}"
+        parsed = exact_csv_reader(spark).schema(T.StructType([*schema.fields, T.StructField("reason", T.StringType())]))
+        # Parsed once: the check and the load both read the staged rows.
+        write_batch(parsed.option("columnNameOfCorruptRecord", "reason").csv(path), f"{base}/{name}_staged", batch_id)
+        staged = spark.read.parquet(f"{base}/{name}_staged/{BATCH_COL}={batch_id}")
+        create_table(spark, table, schema)
+        outcome, _ = load_table(spark, name, staged, table, schema, schema.fieldNames(), batch_id)
+        log.append(outcome)
+        rows = read_batches(spark, table, schema).withColumn("table_name", F.lit(name))
+        loaded = rows if loaded is None else loaded.unionByName(rows, allowMissingColumns=True)
+    append_audit(spark, f"{base}/load_log", log, batch_id)
+    return loaded.select("table_name", *[c for c in loaded.columns if c != "table_name"])

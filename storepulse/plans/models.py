@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -57,7 +57,13 @@ def opening_intervals(menu_hours: DataFrame) -> DataFrame:
     morning = overnight.select(
         "store_id", ((F.col("day") + 1) % 7).alias("day"), F.lit(0).alias("s"), F.col("end_seconds").alias("e")
     )
-    pieces = same_day.unionByName(evening).unionByName(morning).where(F.col("e") > F.col("s")).distinct()
+    pieces = same_day.unionByName(evening).unionByName(morning).where(F.col("e") > F.col("s"))
+    return merge_intervals(pieces)
+
+
+def merge_intervals(pieces: DataFrame) -> DataFrame:
+    """Intervals ``[s, e)`` per store and day joined where they overlap or touch, as open_s and close_s."""
+    pieces = pieces.distinct()
     # A store has a handful of intervals per weekday, so this window is small.
     w = Window.partitionBy("store_id", "day").orderBy("s", "e")
     running_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -66,6 +72,26 @@ def opening_intervals(menu_hours: DataFrame) -> DataFrame:
     return grouped.groupBy("store_id", "day", "_grp").agg(F.min("s").alias("open_s"), F.max("e").alias("close_s")).drop("_grp")
 
 
+def weekly_opening_schedule(menu_hours: DataFrame) -> DataFrame:
+    """Opening hours as a clean weekly schedule: nothing overlaps and nothing crosses midnight.
+
+    Both bounds of an interval are open seconds.  One that ends before it starts
+    runs into the next day and becomes two rows.  Rows with a day outside 0 to 6
+    or an unreadable bound are left out.
+    """
+    h = menu_hours_seconds(menu_hours).where(F.col("valid") & F.col("day").between(0, 6))
+    start, end = F.col("start_seconds"), F.col("end_seconds")
+    first = h.select("store_id", "day", start.alias("s"), F.when(end < start, DAY_SECONDS).otherwise(end + 1).alias("e"))
+    rest = h.where(end < start).select("store_id", ((F.col("day") + 1) % 7).alias("day"), F.lit(0).alias("s"), (end + 1).alias("e"))
+
+    def clock(seconds: Column) -> Column:
+        return F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
+
+    return merge_intervals(first.unionByName(rest)).select(
+        "store_id", "day", clock(F.col("open_s")).alias("start_time_local"), clock(F.col("close_s") - 1).alias("end_time_local")
+    )
+
+
 # --------------------------------------------------------------------------
 # Interpolated durations
 # --------------------------------------------------------------------------
@@ -204,9 +230,14 @@ def interpolated_uptime(
     (hours for week and day, minutes for the hour, as in the report).
     """
     windows = windows or fixed_windows()
-    cov = poll_coverage(store_status, max_extend_minutes, rows_per_split)
     lo = min(w.start for w in windows)
     hi = max(w.end for w in windows)
+    # A poll speaks for a window from one extension away at most, and a neighbour
+    # more than two further away leaves that extension whole.
+    reach = timedelta(minutes=3 * max_extend_minutes)
+    t = F.col("timestamp_utc")
+    near = store_status.where((t >= ts_literal(lo - reach)) & (t <= ts_literal(hi + reach)))
+    cov = poll_coverage(near, max_extend_minutes, rows_per_split)
     lo_us = epoch_micros(ts_literal(lo))
     hi_us = epoch_micros(ts_literal(hi))
     cov = cov.where((F.col("to_us") > lo_us) & (F.col("from_us") < hi_us))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from storepulse.functions.instants import epoch_micros, floor_to_hour, seconds_between
-from storepulse.functions.timewindows import parse_instant, ts_literal
+from storepulse.functions.instants import MICROS_PER_HOUR, epoch_micros, floor_to_hour, seconds_between
+from storepulse.functions.timewindows import ceil_hour, parse_instant, ts_literal
 from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last, neighbors
 
 ACTIVE = "active"
@@ -117,6 +117,32 @@ def poll_gap_stats(store_status: DataFrame, rows_per_split: int = DEFAULT_ROWS_P
     )
 
 
+def poll_schedule_drift(
+    store_status: DataFrame,
+    start: datetime | str = "2023-01-08 00:00:00",
+    end: datetime | str = "2023-01-26 00:00:00",
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+) -> DataFrame:
+    """Per store, how its mean gap between polls changes from day to day, to find slowing pollers.
+
+    Polls count when ``start <= t < end``, and a gap belongs to the UTC date of
+    its later poll.  ``drift_s_per_day`` is the slope of the least-squares line
+    through the daily means, null when only one day has gaps.
+    """
+    t = F.col("timestamp_utc")
+    inside = store_status.where((t >= ts_literal(parse_instant(start))) & (t < ts_literal(parse_instant(end))))
+    day = F.floor(epoch_micros("timestamp_utc") / (24 * MICROS_PER_HOUR)).cast("double")
+    daily = poll_gaps(inside, rows_per_split).groupBy("store_id", day.alias("_day")).agg(
+        F.count("*").alias("_n"), F.sum("gap_s").alias("_sum"), F.avg("gap_s").alias("_mean")
+    )
+    return daily.groupBy("store_id").agg(
+        F.sum("_n").alias("n_gaps"),
+        F.count("*").alias("n_days"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean_gap_s"),
+        F.when(F.count("*") > 1, F.regr_slope("_mean", "_day")).alias("drift_s_per_day"),
+    )
+
+
 def approx_poll_gap_quantiles(
     store_status: DataFrame, accuracy: int = 10_000, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT
 ) -> DataFrame:
@@ -180,7 +206,7 @@ def hourly_status_grid(
     ``start`` collapses into a single hour just before it.  The carry-forward
     then runs over the grid, whose size per store is fixed by the time span.
     """
-    t0 = parse_instant(start).replace(minute=0, second=0, microsecond=0)
+    t0 = ceil_hour(start)
     t1 = parse_instant(end)
     before = ts_literal(t0) - F.expr("INTERVAL 1 HOUR")
     polls = (

@@ -19,7 +19,7 @@ the requests is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -35,14 +35,14 @@ from storepulse.functions.documents import (
 from storepulse.functions.instants import epoch_micros
 from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last
 from storepulse.session import shared_dir
+from storepulse.sources.tables import STUDENTS
 
 FIELDS = ["name", "email", "course", "gpa"]
 DOC_COLUMNS = ["_id"] + FIELDS
 
-# Prefixes of generated ids, tried in order until the id is free.  Real ids
-# begin with their creation time, so ids starting this high never occur in
-# practice; the check against taken ids makes uniqueness certain.
-GENERATED_PREFIXES = ["ffffffff", "fffffffe", "fffffffd", "fffffffc"]
+# Generated ids begin with the greatest free prefix of eight hex digits.  Real ids
+# begin with their creation time, so ids starting this high hardly ever occur.
+LAST_PREFIX = 0xFFFFFFFF
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -73,9 +73,9 @@ def validate_student_ids(requests: DataFrame) -> DataFrame:
 def assign_student_ids(requests: DataFrame, students: DataFrame, supplied_from: DataFrame | None = None) -> DataFrame:
     """The id each create request is stored under: supplied, invalid, or generated.
 
-    A generated id is a fixed prefix plus the request id in hex, so a rerun
-    assigns it again; the first prefix whose id no stored document and no
-    supplied id uses is chosen.  Supplied ids are taken from ``requests``, or
+    A generated id is a prefix plus the request id in hex, so a rerun assigns it
+    again; the greatest prefix whose id no stored document and no supplied id
+    uses is chosen.  Supplied ids are taken from ``requests``, or
     from ``supplied_from`` (a wider log) when given.
     """
     creates = distinct_requests(requests).where(F.col("op") == "create").select("request_id", "student_id")
@@ -87,14 +87,18 @@ def assign_student_ids(requests: DataFrame, students: DataFrame, supplied_from:
     supplied = log.where(is_hex_id("student_id")).select(F.lower("student_id").alias("_id"))
     taken = students.select("_id").unionByName(supplied)
     suffix = F.lpad(F.lower(F.hex(F.col("request_id"))), 16, "0")
-    candidates = c.where(F.col("source") == "generated").select(
-        "request_id",
-        F.posexplode(F.array(*[F.concat(F.lit(p), suffix) for p in GENERATED_PREFIXES])).alias("rank", "cand"),
-    )
-    free = candidates.join(taken, candidates.cand == taken._id, "left_anti")
-    chosen = free.groupBy("request_id").agg(F.min(F.struct("rank", "cand")).alias("_pick")).select(
-        "request_id", F.col("_pick.cand").alias("_generated")
+    wanted = c.where(F.col("source") == "generated").select("request_id", suffix.alias("_suffix"))
+    used = (
+        taken.where(is_hex_id("_id"))
+        .select(F.substring("_id", 9, 16).alias("_suffix"), F.conv(F.substring("_id", 1, 8), 16, 10).cast("long").alias("_prefix"))
+        .join(wanted.select("_suffix"), "_suffix", "left_semi")
+        .distinct()
     )
+    # Counting down from the last prefix, the n-th used one is in place only while none is free.
+    nth = F.row_number().over(Window.partitionBy("_suffix").orderBy(F.desc("_prefix")))
+    full = used.withColumn("_n", nth).where(F.col("_prefix") == LAST_PREFIX + 1 - F.col("_n")).groupBy("_suffix").agg(F.max("_n").alias("_n"))
+    prefix = F.lpad(F.lower(F.hex(F.lit(LAST_PREFIX) - F.coalesce("_n", F.lit(0)))), 8, "0")
+    chosen = wanted.join(full, "_suffix", "left").select("request_id", F.concat(prefix, "_suffix").alias("_generated"))
     return c.join(chosen, "request_id", "left").select(
         "request_id",
         "source",
@@ -305,6 +309,29 @@ def students_json(students: DataFrame) -> DataFrame:
     return students.select("_id", F.to_json(F.struct(*DOC_COLUMNS)).alias("json"))
 
 
+def parse_collection(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents of an exported collection from its JSON lines (column ``value``), and the unreadable lines.
+
+    A field absent from a document is null, other fields are dropped, and a gpa
+    written as text is read as its number.  A line that is no JSON object or has
+    no ``_id`` is returned with its raw text.
+    """
+    fields = ", ".join(f"{c} STRING" for c in [*DOC_COLUMNS, "_broken"])
+    parsed = lines.select("value", F.from_json("value", fields, {"columnNameOfCorruptRecord": "_broken"}).alias("_d"))
+    good = F.col("value").rlike(r"^\s*\{") & F.col("_d._broken").isNull() & F.col("_d._id").isNotNull()
+    gpa = F.col("_d.gpa").try_cast("double").alias("gpa")
+    documents = parsed.where(good).select(*[f"_d.{c}" for c in DOC_COLUMNS if c != "gpa"], gpa)
+    return documents, parsed.where(~F.coalesce(good, F.lit(False))).select("value")
+
+
+def restore_collection(spark: SparkSession, export: str, out: str) -> DataFrame:
+    """Read an exported collection into the table ``out``; unreadable lines go beside it."""
+    documents, unreadable = parse_collection(spark.read.text(export, lineSep="\n"))
+    documents.write.parquet(f"{out}/students")
+    unreadable.write.parquet(f"{out}/unreadable")
+    return spark.read.schema(STUDENTS).parquet(f"{out}/students")
+
+
 def invalid_stored_students(students: DataFrame) -> DataFrame:
     """Stored documents that break the document rules, with the rules they break."""
     errors = errors_array(

@@ -31,6 +31,7 @@ from storepulse.functions.timeofday import hour_floor_seconds, seconds_since_mid
 from storepulse.functions.timewindows import (
     TimeWindow,
     any_window,
+    ceil_hour,
     date_window,
     fixed_windows,
     parse_instant,
@@ -39,6 +40,7 @@ from storepulse.functions.timewindows import (
     ts_literal,
 )
 from storepulse.functions.zones import DEFAULT_ZONE, is_valid_zone, to_local, weekday_monday0
+from storepulse.session import shared_dir
 
 INTENDED = "intended"
 LITERAL = "literal"
@@ -243,8 +245,8 @@ def _is(status: str) -> Column:
     return F.col("status") == F.lit(status)
 
 
-def window_counts(matched: DataFrame, windows: list[TimeWindow]) -> DataFrame:
-    """Per store and window: active, inactive and total matches, in one aggregate."""
+def window_counts(matched: DataFrame, windows: list[TimeWindow], keys: tuple[str, ...] = ("store_id",)) -> DataFrame:
+    """Per key (a store) and window: active, inactive and total matches, in one aggregate."""
     aggs = []
     for w in windows:
         inside = w.contains("timestamp_utc")
@@ -253,7 +255,7 @@ def window_counts(matched: DataFrame, windows: list[TimeWindow]) -> DataFrame:
             F.count_if(inside & _is(INACTIVE)).alias(f"down_{w.name}"),
             F.count_if(inside).alias(f"n_{w.name}"),
         ]
-    return matched.groupBy("store_id").agg(*aggs)
+    return matched.groupBy(*keys).agg(*aggs)
 
 
 def _report_from_counts(counts: DataFrame, names: tuple[str, str, str] = ("week", "day", "hour")) -> DataFrame:
@@ -329,6 +331,40 @@ def uptime_report_outputs(
     return uptime_report(store_status, menu_hours, store_timezone, windows, profile), invalid_zone_stores(store_timezone)
 
 
+def zone_change_impact(
+    store_status: DataFrame,
+    menu_hours: DataFrame,
+    store_timezone: DataFrame,
+    windows: list[TimeWindow] | None = None,
+) -> DataFrame:
+    """The report's figures of stores with several valid zones, as if each were the only one.
+
+    A null zone reads as the default one and invalid names are ignored.  A window
+    without matches counts 0; ``in_report`` tells whether the report would list
+    the store under that zone.
+    """
+    windows = windows or fixed_windows()
+    zones = zone_rows(store_timezone).where("zone_valid").select("store_id", "zone").distinct()
+    several = zones.groupBy("store_id").count().where("count > 1").select("store_id")
+    zones = zones.join(several, "store_id", "left_semi")
+    polls = distinct_polls(store_status, any_window(windows, "timestamp_utc")).join(several, "store_id", "left_semi")
+    rows = zones.select("store_id", F.col("zone").alias("timezone_str"), "zone", F.lit(True).alias("zone_valid"))
+    matched = match_hours(localize_polls(polls, rows), open_intervals(menu_hours))
+    keys = ("store_id", "timezone_str")
+    counts = zones.withColumnRenamed("zone", "timezone_str").join(window_counts(matched, windows, keys), list(keys), "left").na.fill(0)
+    week, day, hour = (w.name for w in windows)
+    return counts.select(
+        *keys,
+        F.col(f"up_{week}").alias("uptime_last_week_in_hours"),
+        F.col(f"down_{week}").alias("downtime_last_week_in_hours"),
+        F.col(f"up_{day}").alias("uptime_last_day_in_hours"),
+        F.col(f"down_{day}").alias("downtime_last_day_in_hours"),
+        (F.col(f"up_{hour}") * 60).alias("uptime_last_hour_in_minutes"),
+        (F.col(f"down_{hour}") * 60).alias("downtime_last_hour_in_minutes"),
+        ((F.col(f"n_{week}") > 0) & (F.col(f"n_{day}") > 0) & (F.col(f"n_{hour}") > 0)).alias("in_report"),
+    )
+
+
 def period_uptime(
     store_status: DataFrame,
     menu_hours: DataFrame,
@@ -426,6 +462,16 @@ def weekday_hour_profile(store_status: DataFrame, store_timezone: DataFrame) ->
 # Backfill of the rolling report at every hour
 # --------------------------------------------------------------------------
 
+def hour_label(hour: Column) -> Column:
+    """The report label of a zoneless hour, written ``yyyyMMdd-HH0000``.
+
+    It is cut from the timestamp's text: ``date_format`` would read the value in the
+    session time zone, where some hours do not exist.
+    """
+    text = hour.cast("string")
+    return F.concat(F.replace(F.substring(text, 1, 10), F.lit("-"), F.lit("")), F.lit("-"), F.substring(text, 12, 2), F.lit("0000"))
+
+
 def hourly_report_backfill(
     store_status: DataFrame,
     menu_hours: DataFrame,
@@ -447,7 +493,7 @@ def hourly_report_backfill(
     candidates are bounded by the hours in range per store, not by the
     number of polls, so a hot store costs no more than any other.
     """
-    t0 = parse_instant(start).replace(minute=0, second=0, microsecond=0)
+    t0 = ceil_hour(start)
     t1 = parse_instant(end)
     if t1 <= t0:
         raise ValueError("end must be after start")
@@ -471,6 +517,9 @@ def hourly_report_backfill(
         F.count_if(on_hour & _is(INACTIVE)).alias("down_on"),
         F.count_if(on_hour).alias("n_on"),
     )
+    # The cube feeds several branches below; stored, it is computed from one scan of the polls.
+    shared_dir(store_status.sparkSession)
+    cube = cube.checkpoint()
     first_hi = int((t0 - datetime(1970, 1, 1)).total_seconds() // 3600)
     last_hi = int(((t1 - datetime(1970, 1, 1)).total_seconds() - 1) // 3600)
     candidates = (
@@ -513,7 +562,7 @@ def hourly_report_backfill(
     counts = at.join(weeks, ["store_id", "_week_end"], "left").na.fill(0, [f"{c}_week" for c in metrics])
     present = (F.col("n_week") > 0) & (F.col("n_day") > 0) & (F.col("n_hour") > 0)
     return counts.where(present).select(
-        F.date_format(from_epoch_micros(F.col("hi") * MICROS_PER_HOUR), "yyyyMMdd-HH'0000'").alias("report_id"),
+        hour_label(from_epoch_micros(F.col("hi") * MICROS_PER_HOUR)).alias("report_id"),
         "store_id",
         F.col("up_week").alias("uptime_last_week_in_hours"),
         F.col("down_week").alias("downtime_last_week_in_hours"),

@@ -2,10 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 
+# Quotes inside a text are doubled and backslashes are plain characters; a text may
+# hold line breaks, so each file is read by one task.
+EXACT_CSV = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Write headed CSV files that :func:`exact_csv_reader` reads back unchanged.
+
+    Null is an empty field and empty text is ``""``.
+    """
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
+
+
+def exact_csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of headed CSV that keeps every text as it was, and empty text apart from null."""
+    # The reader puts this mark where a field is empty and unquoted; being new each time, it equals no text.
+    return spark.read.options(**EXACT_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

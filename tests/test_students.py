@@ -102,7 +102,7 @@ def brute_replay(students, requests, order_by):
                 outcomes[r["request_id"]] = "invalid"
                 continue
             if sid is None:
-                gid = next(p + format(r["request_id"] & (2**64 - 1), "016x") for p in S.GENERATED_PREFIXES
+                gid = next(p + format(r["request_id"] & (2**64 - 1), "016x") for p in (format(S.LAST_PREFIX - i, "08x") for i in range(100))
                            if p + format(r["request_id"] & (2**64 - 1), "016x") not in taken)
                 generated.add(gid)
                 _id = gid
