@@ -7,8 +7,10 @@ order, and each signature register keeps the earliest point that falls to it.
 The chance that two registers agree is exactly the weighted Jaccard similarity.
 
 Texts that agree in a band of registers meet in a bucket.  Within a bucket, texts
-are not paired with each other but with its hubs, the members that share buckets
-with most other texts.  Every such pair is verified on the whole texts.
+are first paired with its hubs, the members that share buckets with most other
+texts, which links most groups at little cost.  Texts of a bucket that are then
+still in different classes are compared with each other, block by block.  All
+comparisons are of whole texts.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 HUBS = 3
 PAIRS_PER_TASK_GROUP = 500
+# Bounds of the blocks in which the texts of a bucket are compared with each other.
+BLOCK_TEXTS, BLOCK_CHARS = 500, 4_000_000
+BROADCAST_NODES = 1_000_000
 U32 = float(1 << 32)
 
 
@@ -103,8 +108,8 @@ def with_bands(docs: DataFrame, text_col: str) -> DataFrame:
     return append_columns(docs, [text_col], T.StructType([T.StructField("bands", T.ArrayType(T.LongType()))]), start)
 
 
-def hub_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (node, hub) to verify: each text with the hubs of all its buckets.
+def ranked_members(signed: DataFrame) -> DataFrame:
+    """The texts of each bucket of two or more, by rank; those up to ``HUBS`` are its hubs.
 
     A text's weight is the number of texts it shares buckets with.  The texts of
     greatest weight in a bucket are its hubs; those lie at the centre of a group
@@ -116,9 +121,14 @@ def hub_pairs(signed: DataFrame) -> DataFrame:
     weight = rows.groupBy("node").agg(F.sum("n").alias("weight"))
     rows = rows.join(weight, "node").select("node", "bucket", F.struct(-F.col("weight"), "node").alias("order"))
     first = Window.partitionBy("bucket").orderBy("order")
-    hubs = rows.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS).select("bucket", F.col("order").alias("hub"))
+    return rows.withColumn("rank", F.row_number().over(first))
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (node, hub) to verify: each text with the hubs of all its buckets."""
+    hubs = members.where(F.col("rank") <= HUBS).select("bucket", F.col("order").alias("hub"))
     # The lighter of two texts asks the heavier one, so no pair is made twice.
-    pairs = rows.join(hubs, "bucket").where("order > hub")
+    pairs = members.join(hubs, "bucket").where("order > hub")
     return pairs.select("node", F.col("hub.node").alias("hub")).distinct()
 
 
@@ -160,6 +170,95 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return dealt.mapInArrow(compare, "a binary, b binary")
 
 
+def elements(text: str | None, powers: Powers) -> np.ndarray:
+    """A text's multiset of shingles as a set: the repeats of a shingle get values of their own."""
+    words, _ = word_fingerprints([(text or "").encode("utf-8", "replace")], powers)
+    bag, counts = np.unique(shingles(words, SHINGLE_WORDS), return_counts=True)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(bag, counts) + repeat.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+class Block:
+    """Texts indexed by their elements, to compare another text with all of them at once."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        self.sizes = np.array([len(t) for t in texts])
+        found = np.concatenate(texts)
+        order = np.argsort(found)
+        self.elements, self.owner = found[order], np.repeat(np.arange(len(texts)), self.sizes)[order]
+
+    def overlaps(self, text: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of ``text`` to each text of the block."""
+        low = np.searchsorted(self.elements, text)
+        n = np.searchsorted(self.elements, text, "right") - low
+        at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        shared = np.bincount(self.owner[at], minlength=len(self.sizes))
+        return shared / np.maximum(1, self.sizes + len(text) - shared)
+
+
+def unsettled_members(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Texts to compare within their buckets, dealt to blocks, as (bucket, part, against, asks, node, root).
+
+    Only texts that are no hubs, in buckets where those are of several classes.
+    Each asks all texts that are outside the bucket's largest class, so that a
+    large class is never compared with itself.
+    """
+    rest = members.where(F.col("rank") > HUBS).select("bucket", "node").join(placed.select("node", "root", "chars"), "node")
+    prints = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"print{i}") for i in (0, 1)]
+    classes = rest.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), *prints)
+    largest = F.max(F.struct("n", "root", "chars"))
+    buckets = classes.groupBy("bucket").agg(
+        largest.alias("largest"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), *[F.bit_xor(f"print{i}").alias(f"print{i}") for i in (0, 1)]
+    ).where("n > largest.n")
+
+    def blocks(n: Column, chars: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(chars / BLOCK_CHARS)).cast("int")
+
+    # Buckets with the same texts are one.
+    once = buckets.groupBy("n", "print0", "print1").agg(F.min(F.struct("bucket", "largest", "chars")).alias("b")).select(
+        "b.bucket",
+        F.col("b.largest.root").alias("main"),
+        blocks(F.col("n"), F.col("b.chars")).alias("asking"),
+        blocks(F.col("n") - F.col("b.largest.n"), F.col("b.chars") - F.col("b.largest.chars")).alias("asked"),
+    )
+    rows = rest.join(once, "bucket")
+
+    def dealt(asks: bool, own: str, other: str) -> DataFrame:
+        part, every = F.pmod(F.xxhash64("node"), own).cast("int"), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        names = ("part", "against") if asks else ("against", "part")
+        return rows.where(F.lit(asks) | (F.col("root") != F.col("main"))).select(
+            "bucket", part.alias(names[0]), every.alias(names[1]), F.lit(asks).alias("asks"), "node", "root"
+        )
+
+    return dealt(True, "asking", "asked").unionByName(dealt(False, "asked", "asking"))
+
+
+def class_links(dealt: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different classes of which two texts of one bucket overlap enough."""
+    group = ["bucket", "part", "against"]
+    rows = dealt.join(texts, "node").select(*group, "asks", "root", "text").repartition(*group).sortWithinPartitions(*group, "asks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, current, roots, asked, block, found = Powers(), None, [], [], None, set()
+        for b in batches:
+            new = set()
+            for *key, asks, root, text in zip(*[c.to_pylist() for c in b.columns], strict=True):
+                if key != current:
+                    current, roots, asked, block = key, [], [], None
+                if not asks:
+                    roots.append(root)
+                    asked.append(elements(text, powers))
+                elif asked:
+                    block = block or Block(asked)
+                    alike = np.flatnonzero(block.overlaps(elements(text, powers)) >= similarity)
+                    new.update((min(root, roots[i]), max(root, roots[i])) for i in alike.tolist() if roots[i] != root)
+            new -= found
+            found |= new
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in new], pa.binary()) for i in (0, 1)], names=["a", "b"])
+
+    return rows.mapInArrow(compare, "a binary, b binary").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, as (node, root)."""
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
@@ -188,11 +287,19 @@ def near_duplicate_classes(
     docs = without(docs, ["class_id"])
     keyed = docs.withColumn("_node", F.unhex(F.md5(text_col)))
     ids = with_bands(keyed.select("_node", F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
-    ids = ids.where("bands is not null").groupBy(F.col("_node").alias("node")).agg(F.min("_id").alias("id"), F.first("bands").alias("bands")).checkpoint()
+    ids = ids.where("bands is not null").groupBy(F.col("_node").alias("node")).agg(F.min("_id").alias("id"), F.first("bands").alias("bands"), F.first(F.length("_text")).alias("chars")).checkpoint()
     texts = docs.select(F.unhex(F.md5(text_col)).alias("node"), F.col(text_col).alias("text")).dropDuplicates(["node"])
-    links = verified(hub_pairs(ids), texts, similarity)
-    roots = components(links)
-    placed = ids.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = ranked_members(ids).checkpoint()
+    roots = components(verified(hub_pairs(members), texts, similarity))
+    placed = ids.select("node", "id", "chars").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    dealt = unsettled_members(members, placed).checkpoint()
+    if not dealt.isEmpty():
+        needed = dealt.select("node").distinct()
+        # A short list of texts goes to all tasks, so that no other text is shuffled.
+        needed = F.broadcast(needed) if needed.count() <= BROADCAST_NODES else needed
+        asked = docs.select(F.unhex(F.md5(text_col)).alias("node"), F.col(text_col).alias("text")).join(needed, "node", "left_semi")
+        joined = components(class_links(dealt, asked.dropDuplicates(["node"]), similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
+        placed = placed.join(joined, "root", "left").withColumn("root", F.coalesce("top", "root"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("class_id"))
     classes = placed.join(smallest, "root").select(F.col("node").alias("_node"), "class_id")
     return keyed.join(classes, "_node", "left").select(*docs.columns, F.coalesce("class_id", F.col(id_col)).alias("class_id"))

@@ -67,6 +67,21 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_of_a_large_bucket_that_are_alike_only_to_each_other(spark, monkeypatch):
+    # All texts meet in one bucket, which is cut into several blocks.
+    monkeypatch.setattr(near_duplicates, "with_bands", lambda docs, _: docs.withColumn("bands", F.array(F.lit(1).cast("long"))))
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7, raising=False)
+    rng = random.Random(6)
+    base, docs = invented(rng, 100), []
+    for i in range(0, 40, 2):
+        # Half of each pair's words are in all texts.
+        text = f"{base} {invented(rng, 100)}"
+        docs += [(i, text), (i + 1, f"{text} end")]
+    docs += [(i, f"{base} {base} {i}") for i in range(40, 70)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: min(i - i % 2, 40) for i, _ in docs}
+
+
 def repeats_by_brute_force(docs):
     data = [(d, (t or "").encode()) for d, t in docs]
     seen = Counter(b[i : i + 200] for _, b in data for i in range(len(b) - 199))
