@@ -2,8 +2,8 @@
 
 Every text is searched for candidate spans.  Four kinds have an exact shape that
 settles the matter: e-mail addresses, IP addresses, payment cards and telephone
-numbers.  Names and secrets have no such shape, so three labelers vote on each
-candidate: its form, a gazetteer and the words before it.  Expectation-
+numbers.  Names and secrets have no such shape, so three labelers each
+propose candidates and vote on all: its form, a gazetteer and the words before it.  Expectation-
 maximisation over the table of vote patterns estimates how reliable each labeler
 is, and the resulting probabilities train a logistic classifier on the votes and
 the span's features.  Both fits see only counts per pattern, a few hundred rows.
@@ -34,11 +34,21 @@ GIVEN_NAMES = [
     "Maria", "Marie", "Martin", "Mary", "Michael", "Paul", "Peter", "Pierre", "Robert", "Sarah", "Sophie", "Thomas",
     "William",
 ]
-NAME = rf"\b(?:{'|'.join(TITLES + GIVEN_NAMES)})\b\.? \p{{Lu}}\p{{L}}++"
-SECRET = r"(?<![A-Za-z0-9])[A-Za-z0-9_-]{16,}+"
 SECRET_WORDS = ["password", "passwd", "token", "secret", "api_key", "apikey", "key"]
 PREFIXES = ["ghp_", "sk-", "AKIA", "xoxb-", "eyJ"]
-NAME_CUES = ["name", "from", "by", "contact", "dear", "nom", "nombre", "von", "liebe"]
+NAME_CUES = ["name", "from", "by", "contact", "dear", "nom", "nombre", "von", "liebe", "m'appelle", "llamo", "heiße"]
+# What stands right before a name or a secret; repeats are bounded, as a look behind needs.
+NAME_CUE = rf"\b(?i:{'|'.join(NAME_CUES)})(?: is| ist| est| es)?[ :,]{{1,3}}"
+SECRET_CUE = rf"(?i:{'|'.join(SECRET_WORDS)})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?"
+# A capitalised word or an initial, and a run of further ones with the particles between them.
+NAME_WORD = r"\p{Lu}(?:\.|['’]?\p{L}++(?:['’-]\p{L}++)*+)"
+MORE_WORDS = rf"(?: (?:(?:de|del|la|di|da|van|von|der|den) )*+{NAME_WORD})"
+NAME = rf"(?=\p{{Lu}})(?:\b(?:{'|'.join(TITLES + GIVEN_NAMES)})\b\.?{MORE_WORDS}++|(?<={NAME_CUE}){NAME_WORD}{MORE_WORDS}*+)"
+# The value after a cue, whatever its length, or else any long run of key characters.
+SECRET = (
+    rf"(?<=[=:]\s{{0,3}}[\"']?)(?<={SECRET_CUE})[^\s\"',;]*[^\s\"',;.)\]}}]"
+    r"|(?<![A-Za-z0-9])[A-Za-z0-9_-]{16,}+"
+)
 CONTEXT_CHARS = 24
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -80,13 +90,15 @@ def _valid(kind: str, match: Column) -> Column:
 def _features(kind: str, match: Column, before: Column) -> list[Column]:
     cue = F.lower(F.right(before, F.lit(CONTEXT_CHARS)))
     if kind == "name":
-        form = match.rlike(rf"^(?:{_words(TITLES)})\b")
+        # A title is part of a name's form and also announces the name after it.
+        titled = match.rlike(rf"^(?:{_words(TITLES)})\b")
+        form = titled | match.rlike(rf"^{NAME_WORD}{MORE_WORDS}")
         gazetteer = match.rlike(rf"\b(?:{_words(GIVEN_NAMES)})\b")
-        context = cue.rlike(rf"\b(?:{_words(NAME_CUES)})[ :,]*$")
+        context = titled | cue.rlike(rf"{NAME_CUE}$")
     elif kind == "secret":
         form = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
         gazetteer = match.rlike(rf"^(?:{_words(PREFIXES)})")
-        context = cue.rlike(rf"(?:{_words(SECRET_WORDS)})[\"']?\s*[=:]\s*[\"']?$")
+        context = cue.rlike(rf"{SECRET_CUE}$")
     else:
         form = gazetteer = context = F.lit(True)
     return [
@@ -142,8 +154,11 @@ def estimate_reliabilities(patterns: list[tuple[tuple[bool, ...], int]], rounds:
 
     Labelers are taken as independent given the truth.  A labeler starts as
     somewhat better than chance, which fixes the meaning of the two classes.
+    That belief weighs three times as much as all candidates, so that many false ones of a
+    single labeler cannot turn the classes round or leave the real one empty.
     """
     total = sum(n for _, n in patterns) or 1
+    belief = max(10, 3 * total)
     prior, hit, false = 0.5, [0.7] * len(VOTES), [0.2] * len(VOTES)
     real = [0.5] * len(patterns)
     for _ in range(rounds):
@@ -153,22 +168,24 @@ def estimate_reliabilities(patterns: list[tuple[tuple[bool, ...], int]], rounds:
                 odds += math.log(h / f) if v else math.log((1 - h) / (1 - f))
             real[i] = _sigmoid(odds)
         yes = sum(n * p for (_, n), p in zip(patterns, real, strict=True))
-        prior = min(0.99, max(0.01, yes / total))
+        prior = (yes + 0.5 * belief) / (total + belief)
         for k in range(len(VOTES)):
             voted = [(n * p, n * (1 - p)) for (votes, n), p in zip(patterns, real, strict=True) if votes[k]]
-            hit[k] = (sum(a for a, _ in voted) + 7) / (yes + 10)
-            false[k] = (sum(b for _, b in voted) + 2) / (total - yes + 10)
+            hit[k] = (sum(a for a, _ in voted) + 0.7 * belief) / (yes + belief)
+            false[k] = (sum(b for _, b in voted) + 0.2 * belief) / (total - yes + belief)
     return real
 
 
-def train_classifier(rows: list[tuple[tuple[bool, ...], int, float]], steps: int = 400, rate: float = 1.0) -> list[float]:
-    """Weights (the last is the intercept) of a logistic model on counted feature patterns."""
+def train_classifier(rows: list[tuple[tuple[bool, ...], float]], steps: int = 400, rate: float = 1.0) -> list[float]:
+    """Weights (the last is the intercept) of a logistic model on feature patterns.
+
+    Every pattern weighs the same, so that rare ones are learned as well as common ones.
+    """
     weights = [0.0] * (len(FEATURES) + 1)
-    total = sum(n for _, n, _ in rows) or 1
     for _ in range(steps):
         slope = [0.001 * w for w in weights]
-        for bits, n, target in rows:
-            error = n / total * (_sigmoid(weights[-1] + sum(w for w, b in zip(weights, bits, strict=False) if b)) - target)
+        for bits, target in rows:
+            error = (_sigmoid(weights[-1] + sum(w for w, b in zip(weights, bits, strict=False) if b)) - target) / len(rows)
             for k, b in enumerate((*bits, True)):
                 slope[k] += error * b
         weights = [w - rate * s for w, s in zip(weights, slope, strict=True)]
@@ -188,7 +205,7 @@ def fit(found: DataFrame, column: str = "candidates") -> dict[str, list[float]]:
     for kind in KINDS[len(BASE_KINDS) :]:
         rows = sorted((tuple(r[f] for f in FEATURES), r["count"]) for r in counts if r["kind"] == kind)
         real = estimate_reliabilities([(bits[: len(VOTES)], n) for bits, n in rows])
-        model[kind] = train_classifier([(bits, n, p) for (bits, n), p in zip(rows, real, strict=True)])
+        model[kind] = train_classifier([(bits, p) for (bits, _), p in zip(rows, real, strict=True)])
     return model
 
 

@@ -102,6 +102,25 @@ def test_redaction_replaces_each_span_once(spark):
     assert [r.text for r in got] == ["mail [EMAIL] now", "[PHONE] x", None, "clean"]
 
 
+def test_names_and_secrets_are_found_by_any_labeler(spark):
+    # Names and secrets made up for this test.
+    texts = {
+        "my name is Olga Petrova, hello": "my name is [NAME], hello",
+        "ask Dr. Maria Lopez Garcia today": "ask [NAME] today",
+        "then John O'Neil-Smith left": "then [NAME] left",
+        "dear Maria de la Cruz, hi": "dear [NAME], hi",
+        "password: hunter2 works": "password: [SECRET] works",
+        'api_key = "p4$$w.rd!" set': 'api_key = "[SECRET]" set',
+        "token=ab12. Next": "token=[SECRET]. Next",
+        "name is Olga" + " Olga" * 20000: "name is [NAME]",
+    }
+    plain = ["a flight from Paris", "The key: none", "Nothing Here", "done by Monday"]
+    for copies in (1, 300):
+        rows = [*texts, *plain * copies]
+        got = personal_data.redact_documents(numbered(spark, rows)).orderBy("doc_id").collect()
+        assert [r.text for r in got] == [*texts.values(), *plain * copies]
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     rows = language_id.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held = rows.where("held_out and lang is not null").collect()
