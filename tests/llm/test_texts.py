@@ -31,6 +31,26 @@ def test_segmentations_decode_to_the_text(spark):
         assert len({tuple(s.ids) for s in r.segmentations}) == len(r.segmentations)
 
 
+def test_runs_of_spaces_use_their_own_pieces():
+    sp = sentencepiece.SentencePieceProcessor(model_proto=tokenizer_bytes())
+    lattice = segmentations.Lattice(tokenizer_bytes())
+    runs = {i for i in range(sp.get_piece_size()) if re.fullmatch("▁▁+", sp.id_to_piece(i))}
+    text = "def f(x):\n        return x\n\n  a    b  "
+    assert runs and runs <= set(lattice.ids.values())
+    likeliest = [i for word in segmentations.split_words(text) for i in lattice[word][0]]
+    assert segmentations.decode(np.array(likeliest), lattice) == text
+    assert sum(i in runs for i in likeliest) == sum(i in runs for i in sp.encode(text))
+    for seed in range(20):
+        for ids, *_ in segmentations.sample(text, lattice, 3, np.random.default_rng(seed)):
+            assert segmentations.decode(ids, lattice) == text
+    # All ways to cut three spaces and a letter, each with its share of the weight.
+    flat = segmentations.Lattice(tokenizer_bytes(), sharpness=0.1)
+    found = segmentations.sample("  b", flat, 50, np.random.default_rng(1))
+    cuts = {tuple(sp.id_to_piece(i) for i in ids.tolist()) for ids, *_ in found}
+    assert cuts == {("▁▁▁", "b"), ("▁▁", "▁", "b"), ("▁", "▁▁", "b"), ("▁", "▁", "▁", "b"), ("▁▁", "▁b"), ("▁", "▁", "▁b")}
+    assert abs(sum(math.exp(p) for _, p, _ in found) - 1) < 1e-9
+
+
 def test_samples_follow_the_lattice_without_replacement():
     lattice = segmentations.Lattice(tokenizer_bytes(), sharpness=0.4)
     draws = [segmentations.sample("the", lattice, 3, np.random.default_rng(i)) for i in range(4000)]
