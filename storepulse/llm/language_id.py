@@ -20,9 +20,8 @@ from storepulse.llm.common import append_columns, read_table
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
-# Labelled texts used per language, and how much of each: bounds of the training only.
+# Labelled texts used per language: a bound of the training only.
 TEXTS_PER_LANGUAGE = 1500
-TRAINING_CHARS = 2000
 # Share of the calibration texts that rejection may lose.
 LOST_SHARE = 0.001
 CHUNK_BYTES = 1 << 20
@@ -89,18 +88,27 @@ def has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
-def train(texts: list[str], labels: list[str], dim: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 7) -> LanguageModel:
+def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all subwords of a whole text, and how often each occurs."""
+    bucket, used = ngram_buckets(np.frombuffer(f" {text}  ".encode("utf-8", "replace"), np.uint8))
+    found, n = np.unique(bucket[used], return_counts=True)
+    return found.astype(np.uint16), n.astype(np.uint32)
+
+
+def train(texts: list[str], labels: list[str]) -> LanguageModel:
+    return train_on_counts([subword_counts(t) for t in texts], labels)
+
+
+def train_on_counts(
+    bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dim: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 7
+) -> LanguageModel:
     """Fit on four fifths of the texts; calibrate scores and rejection on the rest."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1))
     y = np.array([languages.index(x) for x in labels])
-    bags = []
-    for t in texts:
-        bucket, used = ngram_buckets(np.frombuffer(f" {t}  ".encode("utf-8", "replace"), np.uint8))
-        bags.append(np.unique(bucket[used], return_counts=True))
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
+    order = rng.permutation(len(bags))
     held = order[: len(order) // 5]
     fit = order[len(order) // 5 :]
     embed = rng.normal(0, 0.1, (BUCKETS, dim))
@@ -121,7 +129,7 @@ def train(texts: list[str], labels: list[str], dim: int = 16, epochs: int = 6, r
             embed[bucket] -= step * 20 * share[:, None] * back
     model = LanguageModel(languages, np.ascontiguousarray((embed @ weight).T.astype(np.float32)), bias)
     if len(held):
-        logits = model.mean_logits([texts[i] for i in held])
+        logits = np.array([model.table[:, b] @ (n / max(1, n.sum())) + bias for b, n in (bags[i] for i in held)])
         loss = {s: -np.log(softmax(logits * s)[np.arange(len(held)), y[held]] + 1e-12).mean() for s in 2.0 ** np.arange(-3, 4)}
         model.scale = float(min(loss, key=loss.get))
         best = softmax(logits * model.scale).max(axis=1)
@@ -130,15 +138,19 @@ def train(texts: list[str], labels: list[str], dim: int = 16, epochs: int = 6, r
     return model
 
 
+COUNTS = T.StructType([T.StructField("buckets", T.BinaryType()), T.StructField("counts", T.BinaryType())])
+
+
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = TEXTS_PER_LANGUAGE,
-    training_chars: int = TRAINING_CHARS,
 ) -> LanguageModel:
-    """Train on up to ``per_language`` labelled texts of each language, chosen by hash."""
-    order = F.struct(F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, training_chars).alias("t"))
+    """Train on up to ``per_language`` labelled texts of each language, chosen by hash.
+
+    Whole texts are counted in Spark's tasks; only their subword counts are gathered.
+    """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     # A hash range first thins the rows evenly, so that no language is gathered whole.
     n = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
@@ -147,13 +159,23 @@ def fit_language_model(
         share = min(1.0, 1.5 * per_language / rows)
         keep = keep | ((F.col(lang_col) == lang) & (F.pmod(F.xxhash64(text_col, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000) + 1))
     taken: dict[str, int] = {}
-    texts, labels = [], []
-    for r in labelled.where(keep).select(lang_col, order.alias("o")).distinct().orderBy("o").toLocalIterator():
+    bags, labels = [], []
+    chosen = labelled.where(keep).select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
+
+    def start():
+        def work(column: pa.Array) -> list[pa.Array]:
+            counted = [subword_counts(t.as_py()) for t in column]
+            return [pa.array([c[i].tobytes() for c in counted], pa.binary()) for i in (0, 1)]
+
+        return work
+
+    counts = append_columns(chosen, ["text"], COUNTS, start).drop("text").distinct()
+    for r in counts.orderBy("h", "lang", "buckets").toLocalIterator():
         if taken.get(r[0], 0) < per_language:
             taken[r[0]] = taken.get(r[0], 0) + 1
-            texts.append(r["o"]["t"])
+            bags.append((np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["counts"], np.uint32)))
             labels.append(r[0])
-    return train(texts, labels)
+    return train_on_counts(bags, labels)
 
 
 RESULT = T.StructType([

@@ -150,6 +150,16 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert [(r.lang_pred, r.rejected) for r in odd] == [("und", True)] * 3 + [("en", False)]
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Every text opens with the same long menu, whatever its language.
+    menu, rng = "home search login " * 150, random.Random(8)
+    words = {"en": "the cat sat with their other things".split(), "fr": "le chat est dans une belle maison".split()}
+    rows = [(menu + " ".join(rng.choices(words[k], k=600)), k) for k in words for _ in range(40)]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    got = language_id.identify(numbered(spark, [" ".join(w * 20) for w in words.values()]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == list(words) and min(r.score for r in got) > 0.9
+
+
 def test_article_text_of_held_out_pages(spark):
     model, known, wrong, total = html_text.train(html_text.labelled_pages()), {}, 0, 0
     for page, article in html_text.labelled_pages(150, seed=99):
