@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,16 +26,39 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[df[c] for c in df.columns if c.lower() not in taken])
 
 
+def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges from ``start`` up to ``end``, one range after another."""
+    size = end - start
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def parts_of(batch: pa.RecordBatch, nbytes: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``nbytes``; a larger row has a slice of its own."""
+    each = [0] * batch.num_rows
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+            each = [a + len(b.as_buffer() or b"") if b.is_valid else a for a, b in zip(each, column, strict=True)]
+    first, size = 0, 0
+    for i, n in enumerate(each):
+        if i > first and size + n > nbytes:
+            yield batch.slice(first, i - first)
+            first, size = i, 0
+        size += n
+    yield batch.slice(first)
+
+
 def append_columns(
     df: DataFrame,
     inputs: list[str],
     outputs: T.StructType,
     start: Callable[[], Callable[..., list[pa.Array]]],
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Append ``outputs`` to every row of ``df``, computed batch by batch.
 
     ``start`` runs once per task and returns the function that turns the
-    Arrow arrays of ``inputs`` into the arrays of ``outputs``.
+    Arrow arrays of ``inputs`` into the arrays of ``outputs``.  With ``batch_bytes`` it
+    gets about so much text at a time, which bounds what large results take.
     """
     taken = {f.name.lower() for f in outputs}
     names = df.columns
@@ -46,9 +70,10 @@ def append_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            if batch.num_rows:
-                new = work(*[batch.column(i) for i in at])
-                yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + new, names=labels)
+            for part in parts_of(batch, batch_bytes) if batch_bytes else [batch]:
+                if part.num_rows:
+                    new = work(*[part.column(i) for i in at])
+                    yield pa.RecordBatch.from_arrays([part.column(i) for i in kept] + new, names=labels)
 
     return df.mapInArrow(run, schema)
 

@@ -22,6 +22,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 # Labelled texts used per language: a bound of the training only.
 TEXTS_PER_LANGUAGE = 1500
+MOST_LANGUAGES = 1000
 # Share of the calibration texts that rejection may lose.
 LOST_SHARE = 0.001
 CHUNK_BYTES = 1 << 20
@@ -147,16 +148,21 @@ def fit_language_model(
     lang_col: str = "lang",
     per_language: int = TEXTS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Train on up to ``per_language`` labelled texts of each language, chosen by hash.
+    """Train on up to ``per_language`` different labelled texts of each language, chosen by hash.
 
     Whole texts are counted in Spark's tasks; only their subword counts are gathered.
+    More than ``MOST_LANGUAGES`` labels raise an error: the model has a column for each.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     # A hash range first thins the rows evenly, so that no language is gathered whole.
-    n = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
+    # Copies share their hash, so it is different texts that count.
+    different = labelled.groupBy(lang_col).agg(F.approx_count_distinct(F.xxhash64(text_col)))
+    n = {r[0]: r[1] for r in different.limit(MOST_LANGUAGES + 1).collect()}
+    if len(n) > MOST_LANGUAGES:
+        raise ValueError(f"{lang_col} has more than {MOST_LANGUAGES} values")
     keep = F.lit(False)
-    for lang, rows in n.items():
-        share = min(1.0, 1.5 * per_language / rows)
+    for lang, texts in n.items():
+        share = min(1.0, 1.5 * per_language / texts)
         keep = keep | ((F.col(lang_col) == lang) & (F.pmod(F.xxhash64(text_col, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000) + 1))
     taken: dict[str, int] = {}
     bags, labels = [], []

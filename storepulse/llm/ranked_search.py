@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from storepulse.llm.common import read_table
+from storepulse.llm.common import ranges, read_table
 from storepulse.llm.words import Powers, chunks, word_fingerprints
 
 RESULTS = 50
@@ -85,12 +85,6 @@ def corpus_statistics(docs: DataFrame, queries: Queries, text_col: str) -> tuple
     return int(totals[size]), int(totals[size + 1]), totals[:size]
 
 
-def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All whole numbers of the ranges from ``start`` up to ``end``, one range after another."""
-    size = end - start
-    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-
-
 class ImpactLists:
     """A shard's postings by term, greatest impact first, and by text for direct access."""
 

@@ -31,29 +31,59 @@ def test_segmentations_decode_to_the_text(spark):
         assert len({tuple(s.ids) for s in r.segmentations}) == len(r.segmentations)
 
 
+def segmentations_of(text, vocabulary, k, seed):
+    return segmentations.sample_texts([text], [[seed]], vocabulary, k)[0]
+
+
 def test_runs_of_spaces_use_their_own_pieces():
     sp = sentencepiece.SentencePieceProcessor(model_proto=tokenizer_bytes())
-    lattice = segmentations.Lattice(tokenizer_bytes())
+    vocabulary = segmentations.Vocabulary(tokenizer_bytes())
     runs = {i for i in range(sp.get_piece_size()) if re.fullmatch("▁▁+", sp.id_to_piece(i))}
     text = "def f(x):\n        return x\n\n  a    b  "
-    assert runs and runs <= set(lattice.ids.values())
-    likeliest = [i for word in segmentations.split_words(text) for i in lattice[word][0]]
-    assert segmentations.decode(np.array(likeliest), lattice) == text
-    assert sum(i in runs for i in likeliest) == sum(i in runs for i in sp.encode(text))
+    assert runs and runs <= set(vocabulary.piece.tolist())
+    words = segmentations.split_words(text)
+    likeliest = vocabulary.spell(segmentations.WordLattices(words, vocabulary).pieces(np.arange(len(words)), {}))
+    assert vocabulary.decode(likeliest) == text
+    assert sum(i in runs for i in likeliest.tolist()) == sum(i in runs for i in sp.encode(text))
     for seed in range(20):
-        for ids, *_ in segmentations.sample(text, lattice, 3, np.random.default_rng(seed)):
-            assert segmentations.decode(ids, lattice) == text
+        for ids, *_ in segmentations_of(text, vocabulary, 3, seed):
+            assert vocabulary.decode(ids) == text
     # All ways to cut three spaces and a letter, each with its share of the weight.
-    flat = segmentations.Lattice(tokenizer_bytes(), sharpness=0.1)
-    found = segmentations.sample("  b", flat, 50, np.random.default_rng(1))
+    flat = segmentations.Vocabulary(tokenizer_bytes(), sharpness=0.1)
+    found = segmentations_of("  b", flat, 50, 1)
     cuts = {tuple(sp.id_to_piece(i) for i in ids.tolist()) for ids, *_ in found}
     assert cuts == {("▁▁▁", "b"), ("▁▁", "▁", "b"), ("▁", "▁▁", "b"), ("▁", "▁", "▁", "b"), ("▁▁", "▁b"), ("▁", "▁", "▁b")}
     assert abs(sum(math.exp(p) for _, p, _ in found) - 1) < 1e-9
 
 
+def test_words_solved_together_have_the_chances_of_all_their_cuts(monkeypatch):
+    vocabulary = segmentations.Vocabulary(tokenizer_bytes(), sharpness=0.5)
+    sp = sentencepiece.SentencePieceProcessor(model_proto=tokenizer_bytes())
+    weight = {sp.id_to_piece(i): (10 - sp.get_score(i)) ** -0.5 for i in range(sp.get_piece_size()) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i))}
+
+    def cuts(word):
+        if not word:
+            return [1.0]
+        own = {n: weight.get(word[:n], 64_000**-0.5 if n == 1 else 0) for n in range(1, len(word) + 1)}
+        return [w * rest for n, w in own.items() if w for rest in cuts(word[n:])]
+
+    words = ["▁the", "▁", "\n", "▁▁x", "▁\u0378b", "▁nation", "\nab"]
+    for near in (64, 2):
+        monkeypatch.setattr(segmentations, "NEAR_END", near)
+        lattices = segmentations.WordLattices(words, vocabulary)
+        for i, word in enumerate(words):
+            every = cuts(word)
+            assert abs(lattices.chance[i] - max(every) / sum(every)) < 1e-12
+            taken = []
+            while sum(t[1] for t in taken) < 1 - 1e-6:
+                taken.append(lattices.draw(i, taken, np.random.default_rng(i)))
+            assert len({t[0] for t in taken}) == len(taken) <= len(every)
+            assert np.allclose(sorted(t[1] for t in taken), sorted(x / sum(every) for x in every)[-len(taken) :], atol=1e-6)
+
+
 def test_samples_follow_the_lattice_without_replacement():
-    lattice = segmentations.Lattice(tokenizer_bytes(), sharpness=0.4)
-    draws = [segmentations.sample("the", lattice, 3, np.random.default_rng(i)) for i in range(4000)]
+    vocabulary = segmentations.Vocabulary(tokenizer_bytes(), sharpness=0.4)
+    draws = [segmentations_of("the", vocabulary, 3, i) for i in range(4000)]
     first = Counter(tuple(d[0][0].tolist()) for d in draws)
     for d in draws[:50]:
         ids, log_p, _ = d[0]
@@ -160,6 +190,17 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert [r.lang_pred for r in got] == list(words) and min(r.score for r in got) > 0.9
 
 
+def test_languages_with_few_texts_repeated_often_are_learned(spark):
+    rng = random.Random(4)
+    words = {"en": "the cat sat with their other things".split(), "nl": "het is een mooie dag voor ons allemaal".split()}
+    texts = {k: [" ".join(rng.choices(words[k], k=30)) for _ in range(n)] for k, n in (("en", 600), ("nl", 5))}
+    rows = [(t, "en") for t in texts["en"]] + [(t, "nl") for t in texts["nl"]] * 4000
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), per_language=200)
+    assert model.languages == ["en", "nl"]
+    got = language_id.identify(numbered(spark, [texts["en"][0], texts["nl"][0]]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["en", "nl"]
+
+
 def test_article_text_of_held_out_pages(spark):
     model, known, wrong, total = html_text.train(html_text.labelled_pages()), {}, 0, 0
     for page, article in html_text.labelled_pages(150, seed=99):
