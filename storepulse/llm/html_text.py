@@ -13,6 +13,7 @@ import html
 import random
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,9 @@ NAMED = {
 }
 NAMED_BY_WORD = {word: kind for kind, words in NAMED.items() for word in words.split()}
 HIDDEN_ELEMENT = re.compile(r"\shidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+FRAMES = {"in:header", "in:footer"}
+ARTICLES = {"in:article", "in:main", "named:article"}
+SENTENCE_ENDS = set(".!?:…。！？\"”»)")
 BUCKETS = 4096
 
 
@@ -60,7 +64,7 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.pieces)).split())
 
@@ -111,7 +115,7 @@ def leaf_blocks(page: str) -> list[Block]:
                     if t == tag and tag in ENDS_OWN_KIND:
                         del stack[len(tags) - 1 - tags[::-1].index(tag) :]
                         break
-                if tag != "hr":
+                if tag not in ("hr", "html", "body"):
                     stack.append((tag, traits(tag, m[4])))
             block = Block(tuple(t for _, own in stack for t in own))
     add(page[at:])
@@ -124,11 +128,20 @@ def features(block: Block, known: dict[tuple[str, ...], list[int]]) -> list[int]
     around = known.get(block.around)
     if around is None:
         own = next((t for t in reversed(block.around) if t.startswith("in:")), "in:none")
-        around = [number(t) for t in {*block.around, f"own:{own}", "always"}]
+        # An article's own header is not the site's: what a header lies in counts.
+        nested = {f"{own}/{b}:{i > 0}:{not ARTICLES.isdisjoint(block.around[:i])}" for i, b in enumerate(block.around) if b in FRAMES}
+        around = [number(t) for t in {*block.around, *nested, f"own:{own}", "always"}]
         if len(known) < 10_000:
             known[block.around] = around
-    size = sum(map(len, block.pieces))
-    return around + [number(f"size:{min(size, 999).bit_length()}"), number(f"linked:{4 * block.linked // max(1, size)}")]
+    size, text = sum(map(len, block.pieces)), block.text
+    marks = min(3, sum(map(text.count, ",.;")))
+    return around + [
+        number(f"size:{min(size, 999).bit_length()}"),
+        number(f"linked:{4 * block.linked // max(1, size)}"),
+        number(f"marks:{marks}"),
+        number(f"ends:{text[-1] in SENTENCE_ENDS}"),
+        number(f"sign:{any(c in text for c in '©|»›')}"),
+    ]
 
 
 def number(name: str) -> int:
@@ -196,13 +209,18 @@ def train(pages: list[tuple[str, set[str]]], epochs: int = 6, rate: float = 0.1)
     return model
 
 
-def labelled_pages(count: int = 400, seed: int = 5) -> list[tuple[str, set[str]]]:
+def labelled_pages(count: int = 800, seed: int = 5) -> list[tuple[str, set[str]]]:
     """Training pages written from the common ways to lay out an article, with its texts."""
     rng, serial = random.Random(seed), iter(range(10**9))
 
     def words(low: int, high: int) -> str:
         return " ".join([f"w{next(serial)}", *("x" * rng.randint(1, 9) for _ in range(rng.randint(low, high) - 1))])
 
+    def sentences(low: int, high: int) -> str:
+        """Words with the marks of written prose."""
+        parts = words(low, high).split()
+        return " ".join(w + (rng.choice(",.;") if rng.random() < 0.12 else "") for w in parts[:-1]) + f" {parts[-1]}" + rng.choice("....!?:")
+
     def links(n: int) -> str:
         return "<ul>" + "".join(f'<li><a href="/">{words(1, 4)}</a></li>' for _ in range(n)) + "</ul>"
 
@@ -211,15 +229,19 @@ def labelled_pages(count: int = 400, seed: int = 5) -> list[tuple[str, set[str]]
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def around(kind: str) -> str:
-        some = "".join(f"<p>{words(1, 40)}</p>" for _ in range(rng.randint(1, 3)))
-        plain = words(2, 25)
+        some = "".join(f"<p>{sentences(1, 40)}</p>" for _ in range(rng.randint(1, 3)))
+        plain = rng.choice([words, sentences])(1, rng.choice([3, 25]))
         return {
             "menu": lambda: element(
                 ["nav", "nav", 'div class="menu"', 'div id="navbar"', "header"],
                 rng.choice([links(rng.randint(2, 8)), " ".join(f'<a href="/">{words(1, 3)}</a>' for _ in range(rng.randint(1, 6)))]),
             ),
-            "head": lambda: element(["header", 'div class="site-header"'], rng.choice([f"<h1>{words(1, 4)}</h1>", plain, some])),
-            "foot": lambda: element(["footer", 'div id="footer"'], rng.choice([plain, some, links(3)])),
+            "head": lambda: element(
+                ["header", "header", 'div class="site-header"'],
+                rng.choice([f"<h1>{words(1, 4)}</h1>", f"<h1>{words(1, 4)}</h1><p>{plain}</p>", plain, some]),
+            ),
+            "foot": lambda: element(["footer", 'div id="footer"'], rng.choice([plain, some, links(3), f"© {words(2, 8)}"])),
+            "bare": lambda: f"<div>{rng.choice([links(4), '© ' + words(1, 6), ' | '.join(f'<a href=/>{words(1, 3)}</a>' for _ in range(4))])}</div>",
             "advert": lambda: element(['div class="ad"', 'div class="ad-banner"', 'section class="sponsored"'], rng.choice([plain, some])),
             "side": lambda: element(["aside", 'div class="sidebar"', 'div class="related-posts"'], rng.choice([links(4), some, f"<h3>{words(1, 3)}</h3>{links(3)}"])),
             "notice": lambda: element(['div class="cookie-notice"', 'div id="consent"', "dialog"], rng.choice([plain, some])),
@@ -231,15 +253,18 @@ def labelled_pages(count: int = 400, seed: int = 5) -> list[tuple[str, set[str]]
     for _ in range(count):
         article: set[str] = set()
 
-        def said(low: int, high: int, article: set[str] = article) -> str:
-            article.add(text := words(low, high))
+        def said(low: int, high: int, write=words, article: set[str] = article) -> str:
+            article.add(text := " ".join(write(low, high).split()))
             return text
 
         body = [f"<h1>{said(1, 12)}</h1>"] if rng.random() < 0.8 else []
+        wrapped = rng.random() < 0.85
+        if wrapped and body and rng.random() < 0.3:
+            body = [f"<header>{body[0]}{rng.choice(['', f'<p>{said(3, 20, sentences)}</p>'])}</header>"]
         for _ in range(rng.randint(1, 14)):
             part = rng.random()
             if part < 0.7:
-                body.append(f"<p>{said(1, rng.choice([2, 20, 150]))}</p>")
+                body.append(f"<p>{said(1, rng.choice([2, 20, 150]), rng.choice([words, sentences, sentences, sentences]))}</p>")
             elif part < 0.8:
                 body.append(f"<h2>{said(1, 8)}</h2>")
             elif part < 0.86:
@@ -253,10 +278,13 @@ def labelled_pages(count: int = 400, seed: int = 5) -> list[tuple[str, set[str]]
         if rng.random() < 0.2:
             body.append(around("reader"))
         text = "".join(body)
-        if rng.random() < 0.85:
-            text = element(["article", "article", "main", 'div class="content"', 'div id="post-body"', "section class=story"], text)
-        before = "".join(around(k) for k in ("notice", "menu", "head", "advert") if rng.random() < 0.6)
-        after = "".join(around(k) for k in ("reader", "side", "form", "advert", "foot") if rng.random() < 0.5)
+        named = ["article", "article", "main", 'div class="content"', 'div id="post-body"', "section class=story"]
+        if wrapped:
+            text = element(rng.choice([named, named, ["div", "div", "section", 'div class="x1"', "td"]]), text)
+        before = "".join(around(k) for k in ("notice", "menu", "bare", "head", "advert") if rng.random() < 0.5)
+        after = "".join(around(k) for k in ("reader", "side", "form", "advert", "bare", "foot") if rng.random() < 0.45)
+        if rng.random() < 0.3:
+            before, after = f"<div>{before}", f"{after}</div>"
         pages.append((f"<html><body>{before}{text}{after}</body></html>", article))
     return pages
 

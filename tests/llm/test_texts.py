@@ -212,3 +212,25 @@ def test_article_text_of_held_out_pages(spark):
     page = '<nav><a href="/">Menu</a></nav><article><h1>A &amp; B</h1><p>One<br>two <b>three<p title="x>y">Four<!-- no --></article><footer>End'
     rows = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
     assert [r.text for r in html_text.extract_text(rows, model).orderBy("page_id").collect()] == ["A & B\nOne two three\nFour", "", ""]
+
+
+# Pages written by hand for this test, each with its article text.
+HAND_WRITTEN = {
+    """<body><div><a href="/">Home</a> | <a href="/n">News</a></div><div><h1>Storm reaches the coast</h1>
+    <p>Heavy rain fell on Tuesday, and two roads were closed.</p><p>The council expects them to open by Friday.</p></div>
+    <div>© 2023 The Daily Example</div></body>""": "Storm reaches the coast\nHeavy rain fell on Tuesday, and two roads were closed.\nThe council expects them to open by Friday.",
+    """<body><header><h1>The Daily Example</h1></header><article><header><h1>Storm reaches the coast</h1></header>
+    <p>Heavy rain fell on Tuesday, and two roads were closed.</p></article><footer><p>All rights reserved.</p></footer></body>""": "Storm reaches the coast\nHeavy rain fell on Tuesday, and two roads were closed.",
+    """<body><div id="wrap"><div class="nav"><ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul></div><div><div>
+    <h2>How to bake bread</h2><p>Mix flour, water, salt and yeast; then wait for an hour.</p><ul><li>500 g of flour</li><li>7 g of yeast</li></ul>
+    <p>Bake it until the crust is brown.</p></div></div><div class="sidebar"><p>Sign up for our weekly letter.</p></div></div></body>""": "How to bake bread\nMix flour, water, salt and yeast; then wait for an hour.\n500 g of flour\n7 g of yeast\nBake it until the crust is brown.",
+    """<body><main><h1>Results</h1><p>The team won, although it rained.</p></main><section id="comments"><h3>Comments</h3>
+    <p>Great match, I was there with my family.</p></section></body>""": "Results\nThe team won, although it rained.",
+    """<body><nav><a href="/">Start</a></nav></body>""": "",
+}
+
+
+def test_article_text_of_hand_written_pages(spark):
+    rows = spark.createDataFrame(list(enumerate(HAND_WRITTEN)), "page_id long, html string")
+    got = html_text.extract_text(rows, html_text.train(html_text.labelled_pages())).orderBy("page_id").collect()
+    assert [r.text for r in got] == list(HAND_WRITTEN.values())
