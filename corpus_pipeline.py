@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm import decontaminate, language_id, near_duplicates, personal_data, segmentations
-from storepulse.llm.common import read_table, tokenizer_bytes
+from storepulse.llm.common import read_table, spare_names, tokenizer_bytes
 from storepulse.session import fresh_dir
 
 
@@ -27,7 +27,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     # Only the first of a class can be kept, so most rows leave before any shuffle.
     first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
     order = Window.partitionBy("class_id", F.when(F.col("class_id").isNull(), F.xxhash64("text"))).orderBy("text", *[c for c in docs.columns if c != "text"])
-    return first.withColumn("_n", F.row_number().over(order)).where("_n = 1").select(*docs.columns)
+    (place,) = spare_names(first, "place")
+    return first.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

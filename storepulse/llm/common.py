@@ -26,6 +26,17 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[df[c] for c in df.columns if c.lower() not in taken])
 
 
+def spare_names(df: DataFrame, *wanted: str) -> list[str]:
+    """Names for passing columns that no column of ``df`` has, letter case aside."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """All whole numbers of the ranges from ``start`` up to ``end``, one range after another."""
     size = end - start

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.llm.common import append_columns, read_table, without
+from storepulse.llm.common import append_columns, read_table, spare_names, without
 from storepulse.llm.words import Powers, chunks, mix, shingles, word_fingerprints
 from storepulse.session import shared_dir
 
@@ -285,9 +285,10 @@ def near_duplicate_classes(
     """
     shared_dir(docs.sparkSession)
     docs = without(docs, ["class_id"])
-    keyed = docs.withColumn("_node", F.unhex(F.md5(text_col)))
-    ids = with_bands(keyed.select("_node", F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
-    ids = ids.where("bands is not null").groupBy(F.col("_node").alias("node")).agg(F.min("_id").alias("id"), F.first("bands").alias("bands"), F.first(F.length("_text")).alias("chars")).checkpoint()
+    node, found = spare_names(docs, "node", "class")
+    keyed = docs.withColumn(node, F.unhex(F.md5(text_col)))
+    ids = with_bands(keyed.select(F.col(node).alias("node"), F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    ids = ids.where("bands is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first(F.length("text")).alias("chars")).checkpoint()
     texts = docs.select(F.unhex(F.md5(text_col)).alias("node"), F.col(text_col).alias("text")).dropDuplicates(["node"])
     members = ranked_members(ids).checkpoint()
     roots = components(verified(hub_pairs(members), texts, similarity))
@@ -301,8 +302,8 @@ def near_duplicate_classes(
         joined = components(class_links(dealt, asked.dropDuplicates(["node"]), similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
         placed = placed.join(joined, "root", "left").withColumn("root", F.coalesce("top", "root"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("class_id"))
-    classes = placed.join(smallest, "root").select(F.col("node").alias("_node"), "class_id")
-    return keyed.join(classes, "_node", "left").select(*docs.columns, F.coalesce("class_id", F.col(id_col)).alias("class_id"))
+    classes = placed.join(smallest, "root").select(F.col("node").alias(node), F.col("class_id").alias(found))
+    return keyed.join(classes, node, "left").select(*docs.columns, F.coalesce(found, id_col).alias("class_id"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import read_table
-from storepulse.session import shared_dir
+from storepulse.llm.common import read_table, spare_names
+from storepulse.session import fresh_dir, shared_dir
 
 # Matches begin at the start of a run or right after the match before, and nothing
 # backtracks: one pass over the text, however long its runs are.
@@ -50,6 +50,11 @@ SECRET = (
     r"|(?<![A-Za-z0-9])[A-Za-z0-9_-]{16,}+"
 )
 CONTEXT_CHARS = 24
+# Candidates' worth of the belief that labelers start with.
+BELIEF = 30
+START_HIT, START_FALSE = 0.8, 0.1
+# Candidates at least so likely are taken: a missed name costs more than a wrong one.
+LEAST_CHANCE = 0.38
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "name", "secret"]
@@ -152,14 +157,13 @@ def _sigmoid(x: float) -> float:
 def estimate_reliabilities(patterns: list[tuple[tuple[bool, ...], int]], rounds: int = 50) -> list[float]:
     """The probability that a candidate is real, per vote pattern, by expectation-maximisation.
 
-    Labelers are taken as independent given the truth.  A labeler starts as
-    somewhat better than chance, which fixes the meaning of the two classes.
-    That belief weighs three times as much as all candidates, so that many false ones of a
-    single labeler cannot turn the classes round or leave the real one empty.
+    Labelers are taken as independent given the truth.  Each starts as somewhat
+    better than chance, a belief worth ``BELIEF`` candidates, and can never count as
+    likelier to vote for false candidates than for real ones: many false ones of a
+    single labeler thus cannot turn the two classes round.
     """
-    total = sum(n for _, n in patterns) or 1
-    belief = max(10, 3 * total)
-    prior, hit, false = 0.5, [0.7] * len(VOTES), [0.2] * len(VOTES)
+    total, belief = sum(n for _, n in patterns) or 1, BELIEF
+    prior, hit, false = 0.5, [START_HIT] * len(VOTES), [START_FALSE] * len(VOTES)
     real = [0.5] * len(patterns)
     for _ in range(rounds):
         for i, (votes, _) in enumerate(patterns):
@@ -171,8 +175,8 @@ def estimate_reliabilities(patterns: list[tuple[tuple[bool, ...], int]], rounds:
         prior = (yes + 0.5 * belief) / (total + belief)
         for k in range(len(VOTES)):
             voted = [(n * p, n * (1 - p)) for (votes, n), p in zip(patterns, real, strict=True) if votes[k]]
-            hit[k] = (sum(a for a, _ in voted) + 0.7 * belief) / (yes + belief)
-            false[k] = (sum(b for _, b in voted) + 0.2 * belief) / (total - yes + belief)
+            hit[k] = (sum(a for a, _ in voted) + START_HIT * belief) / (yes + belief)
+            false[k] = min(hit[k], (sum(b for _, b in voted) + START_FALSE * belief) / (total - yes + belief))
     return real
 
 
@@ -218,7 +222,7 @@ def accepted(spans: Column, model: dict[str, list[float]]) -> Column:
             score = F.lit(weights[-1])
             for f, w in zip(FEATURES, weights, strict=False):
                 score = score + F.when(span[f], F.lit(w)).otherwise(F.lit(0.0))
-            result = result | ((span["kind"] == kind) & (score > 0))
+            result = result | ((span["kind"] == kind) & (score > math.log(LEAST_CHANCE / (1 - LEAST_CHANCE))))
         return result
 
     return F.filter(spans, keep)
@@ -245,11 +249,15 @@ def span_list(spans: Column) -> Column:
 
 
 def redact_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replace all personal data in ``text_col``; rows and other columns stay as they are."""
-    model = fit(docs.select(candidates(F.col(text_col)).alias("candidates")))
-    column = F.col(text_col)
-    marked = docs.select("*", accepted(candidates(column), model).alias("_spans"))
-    return marked.withColumn(text_col, redact(column, F.col("_spans"))).drop("_spans")
+    """Replace all personal data in ``text_col``; rows and other columns stay as they are.
+
+    The texts are stored with their candidate spans, so that each is searched once.
+    """
+    (spans,), path = spare_names(docs, "spans"), fresh_dir(docs.sparkSession, "personal-data")
+    docs.withColumn(spans, candidates(F.col(text_col))).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    marked = found.withColumn(spans, accepted(F.col(spans), fit(found, spans)))
+    return marked.withColumn(text_col, redact(F.col(text_col), F.col(spans))).drop(spans)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import read_table, without
+from storepulse.llm.common import read_table, spare_names, without
 from storepulse.llm.words import BASE, Powers, mix
 from storepulse.session import shared_dir
 
@@ -296,10 +296,11 @@ def find_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .agg(F.collect_set("whole").alias("whole"), F.collect_list("part").alias("parts"))
     )
     removed = remove(texts.join(found, "key").select("key", "text", "whole", "parts"))
-    rows = docs.select(*docs.columns, text_key(text_col).alias("_key"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("_sha"))
-    joined = rows.join(removed.withColumnRenamed("key", "_key"), "_key", "left")
+    key, sha = spare_names(docs, "key", "sha")
+    rows = docs.select(*docs.columns, text_key(text_col).alias(key), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias(sha))
+    joined = rows.join(removed.withColumnRenamed("key", key), key, "left")
     empty = F.array().cast("array<struct<start:long,end:long>>")
-    return joined.select(*docs.columns, F.coalesce("removed", empty).alias("removed"), F.coalesce("kept_sha256", "_sha").alias("kept_sha256"))
+    return joined.select(*docs.columns, F.coalesce("removed", empty).alias("removed"), F.coalesce("kept_sha256", sha).alias("kept_sha256"))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,6 +171,19 @@ def test_names_and_secrets_are_found_by_any_labeler(spark):
         assert [r.text for r in got] == [*texts.values(), *plain * copies]
 
 
+def test_labelers_reliability_comes_from_the_corpus():
+    form_only = (True, False, False)
+    trusted = [((True, True, True), 400), (form_only, 100), ((True, False, True), 300), ((True, True, False), 300), ((False, False, True), 200)]
+    noisy = [((True, True, True), 20), (form_only, 3000), ((False, True, True), 300)]
+    chances = [dict(zip((v for v, _ in rows), personal_data.estimate_reliabilities(rows), strict=True)) for rows in (trusted, noisy)]
+    assert chances[0][form_only] > personal_data.LEAST_CHANCE > chances[1][form_only]
+
+
+def test_spans_of_tables_with_clashing_names(spark):
+    rows = numbered(spark, ["mail a@b.cd now"]).withColumn("spans", F.lit("kept")).withColumn("SPANS_", F.lit("too"))
+    assert [tuple(r) for r in personal_data.redact_documents(rows).collect()] == [(0, "mail [EMAIL] now", "kept", "too")]
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     rows = language_id.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held = rows.where("held_out and lang is not null").collect()
