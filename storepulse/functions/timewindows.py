@@ -13,12 +13,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FMT = "%Y-%m-%d %H:%M:%S"
 
 
 def ts_literal(value: datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal that does not depend on the session time zone."""
-    text = value.strftime(FMT) if isinstance(value, datetime) else value
+    text = value.isoformat(" ") if isinstance(value, datetime) else value
     return F.lit(text).cast("timestamp_ntz")
 
 

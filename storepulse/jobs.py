@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import ingest, models, polls, reports, students, uptime, weather
+from storepulse.plans import history, ingest, models, polls, reports, students, uptime, weather
 from storepulse.session import fresh_dir
 from storepulse.sources.loads import read_batch, read_batches, write_batch
 from storepulse.sources.tables import SCHEMAS, STORE_STATUS, read_table, read_tables
@@ -97,6 +97,16 @@ def daily_uptime_history(spark: SparkSession, root: str) -> DataFrame:
     return back.select("store_id", "date_utc", "uptime_hours", "downtime_hours", "n_matches")
 
 
+def refresh_uptime_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feed into a copy of the poll table and return the stored history's revised rows."""
+    status, hours, zones = _stores(spark, root)
+    base = fresh_dir(spark, "refresh_uptime_history")
+    ingest.start_poll_table(spark, status, f"{base}/polls")
+    history.start_uptime_history(status, hours, zones, f"{base}/history")
+    feed = read_table(spark, root, "status_feed")
+    return history.refresh_uptime_history(feed, hours, zones, f"{base}/polls", f"{base}/history", f"{base}/revisions", "feed")
+
+
 def hourly_report_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rolling report at every hour of the history, stored by report_id and read back."""
     out = fresh_dir(spark, "hourly_report_backfill")
@@ -148,6 +158,10 @@ def store_outages(spark: SparkSession, root: str) -> DataFrame:
     return polls.store_outages(read_table(spark, root, "store_status"))
 
 
+def concurrent_outages(spark: SparkSession, root: str) -> DataFrame:
+    return polls.concurrent_outages(read_table(spark, root, "store_status"))
+
+
 def hourly_status_grid(spark: SparkSession, root: str) -> DataFrame:
     return polls.hourly_status_grid(read_table(spark, root, "store_status"))
 
@@ -322,6 +336,17 @@ def student_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return students.student_request_outcomes(*_student_tables(spark, root))
 
 
+def student_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every document, written as a table and read back."""
+    out = fresh_dir(spark, "student_version_history")
+    history.student_version_history(*_student_tables(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def student_request_latency(spark: SparkSession, root: str) -> DataFrame:
+    return students.student_request_latency(read_table(spark, root, "student_requests"))
+
+
 # -- city weather -----------------------------------------------------------
 
 def _city_tables(spark: SparkSession, root: str) -> list[DataFrame]:

@@ -30,14 +30,20 @@ from storepulse.sources.loads import (
     table_exists,
     write_batch,
 )
+from storepulse.streaming.tables import days_touched
 from storepulse.sources.tables import MENU_HOURS, SCHEMAS, STATUS_FEED, STORE_STATUS, STORE_TIMEZONE
 
 POLL_KEY = ["store_id", "timestamp_utc"]
 
 
 def insert_new_polls(feed: DataFrame, store_status: DataFrame) -> DataFrame:
-    """The polls an insert-ignore of ``feed`` adds to ``store_status``: one per new key."""
-    return insert_ignore(parsed_polls(feed), store_status.select(*POLL_KEY), POLL_KEY, pick="status")
+    """The polls an insert-ignore of ``feed`` adds to ``store_status``: one per new key.
+
+    Only days from the feed's first to its last are read from the poll table.
+    """
+    batch, polls = parsed_polls(feed), store_status.select(*POLL_KEY)
+    days = days_touched(batch, "timestamp_utc")
+    return insert_ignore(batch, polls if days is None else polls.where(days), POLL_KEY, pick="status")
 
 
 def checked_status_load(feed: DataFrame) -> DataFrame:

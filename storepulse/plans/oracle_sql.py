@@ -163,11 +163,8 @@ FROM m WHERE timestamp_utc BETWEEN TIMESTAMP '2023-01-25 06:00:00' AND TIMESTAMP
 LOCAL_POLL_TIMES = r"""
 WITH polls AS (
   SELECT DISTINCT store_id, status, timestamp_utc FROM store_status WHERE store_id IS NOT NULL
-), all_zones AS (
-  SELECT DISTINCT store_id, timezone_str FROM store_timezone WHERE store_id IS NOT NULL
 ), zones AS (
-  SELECT * FROM all_zones z WHERE timezone_str IS NOT NULL
-     OR NOT EXISTS (SELECT 1 FROM all_zones n WHERE n.store_id = z.store_id AND n.timezone_str IS NOT NULL)
+  SELECT DISTINCT store_id, timezone_str FROM store_timezone WHERE store_id IS NOT NULL
 ), loc AS (
   SELECT p.store_id, p.timestamp_utc, p.status, coalesce(z.timezone_str, 'America/Chicago') AS timezone_str,
          z.timezone_str IS NULL AS zone_defaulted
@@ -181,7 +178,7 @@ FROM loc WHERE timezone_str IN (SELECT name FROM pg_timezone_names())
 """
 
 WEEKDAY_HOUR_PROFILE = r"""
-WITH l AS (""" + LOCAL_POLL_TIMES + r""")
+WITH l AS (SELECT DISTINCT * EXCLUDE (zone_defaulted) FROM (""" + LOCAL_POLL_TIMES + r"""))
 SELECT store_id, local_weekday, CAST(local_hour_seconds / 3600 AS INT) AS local_hour,
   CAST(count(*) AS BIGINT) AS n_polls, CAST(count_if(coalesce(status = 'active', false)) AS BIGINT) AS n_active,
   CAST(count_if(coalesce(status = 'inactive', false)) AS BIGINT) AS n_inactive

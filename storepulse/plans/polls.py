@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from storepulse.functions.instants import MICROS_PER_HOUR, epoch_micros, floor_to_hour, seconds_between
+from storepulse.functions.instants import MICROS_PER_HOUR, epoch_micros, floor_to_hour, from_epoch_micros, seconds_between
 from storepulse.functions.timewindows import ceil_hour, parse_instant, ts_literal
+from storepulse.session import shared_dir
 from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last, neighbors
 
 ACTIVE = "active"
@@ -194,6 +195,70 @@ def store_outages(store_status: DataFrame, rows_per_split: int = DEFAULT_ROWS_PE
     )
 
 
+def concurrent_outages(
+    store_status: DataFrame, start: datetime | str = "2023-01-08 00:00:00", end: datetime | str = "2023-01-26 00:00:00"
+) -> DataFrame:
+    """Per hour ``start <= h < end``: stores down at all, most down at one instant, and store-hours down.
+
+    Outage starts and ends are changes of the number of stores down.  Changes at one
+    instant are added up first, so an incident that hits all stores at once is one row.
+    Each minute is scanned on its own, and running totals over the minutes of the range
+    link them, so no task holds more than one minute's instants or one row per minute.
+    """
+    t0, t1 = ceil_hour(start), parse_instant(end)
+    low, high = (int((t - datetime(1970, 1, 1)).total_seconds()) * 1_000_000 for t in (t0, t1))
+    runs = store_outages(store_status).select(
+        "store_id", epoch_micros("start_utc").alias("begin"), F.coalesce(epoch_micros("recovered_utc"), F.lit(high)).alias("over")
+    )
+    runs = runs.where((F.col("begin") < high) & (F.col("over") > low))
+    runs = runs.select("store_id", F.greatest("begin", F.lit(low)).alias("begin"), F.least("over", F.lit(high)).alias("over"))
+    # The outages feed two branches below.
+    shared_dir(store_status.sparkSession)
+    runs = runs.checkpoint()
+
+    def hour(column: str) -> Column:
+        return F.floor(F.col(column) / MICROS_PER_HOUR) * MICROS_PER_HOUR
+
+    grid = store_status.sparkSession.range(low, high, MICROS_PER_HOUR, 1).select(F.col("id").alias("at"), F.lit(0).alias("change"))
+    changes = (
+        runs.select(F.col("begin").alias("at"), F.lit(1).alias("change"))
+        .unionByName(runs.where(F.col("over") < high).select(F.col("over").alias("at"), F.lit(-1).alias("change")))
+        .unionByName(grid)
+        .groupBy("at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("hour", hour("at"))
+        .withColumn("minute", F.floor(F.col("at") / (MICROS_PER_HOUR // 60)))
+    )
+    running = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    minutes = changes.withColumn("level", running).groupBy("hour", "minute").agg(
+        F.sum("change").alias("change"),
+        F.max("level").alias("top"),
+        F.sum(F.col("change") * (F.col("hour") + MICROS_PER_HOUR - F.col("at"))).alias("micros"),
+        F.sum(F.when(F.col("at") == F.col("hour"), F.col("change")).otherwise(0)).alias("on_hour"),
+    )
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.withColumn("before", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+    hours = minutes.groupBy("hour").agg(
+        F.min_by("before", "minute").alias("before"),
+        F.max(F.col("before") + F.col("top")).alias("peak_down"),
+        F.sum("micros").alias("micros"),
+        F.sum("on_hour").alias("on_hour"),
+    )
+    # Stores that go down within an hour at whose start they were up.
+    went_down = runs.where(F.col("begin") > hour("begin")).select("store_id", hour("begin").alias("hour"), F.lit(False).alias("was_down"))
+    was_down = runs.where((F.col("begin") <= hour("over")) & (hour("over") < F.col("over"))).select(
+        "store_id", hour("over").alias("hour"), F.lit(True).alias("was_down")
+    )
+    fresh = went_down.unionByName(was_down).groupBy("store_id", "hour").agg(F.max("was_down").alias("was_down"))
+    fresh = fresh.where(~F.col("was_down")).groupBy("hour").agg(F.count("*").alias("fresh"))
+    return hours.join(fresh, "hour", "left").select(
+        from_epoch_micros("hour").alias("hour_start"),
+        (F.col("before") + F.col("on_hour") + F.coalesce("fresh", F.lit(0))).alias("stores_down"),
+        "peak_down",
+        (F.col("before") + F.col("micros") / MICROS_PER_HOUR).alias("down_hours"),
+    )
+
+
 def hourly_status_grid(
     store_status: DataFrame,
     start: datetime | str = "2023-01-08 00:00:00",

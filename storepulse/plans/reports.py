@@ -29,30 +29,43 @@ def store_report(report: DataFrame, as_of: datetime | str, path: str) -> None:
     replace_partition(tagged.drop("report_id"), path, "report_id", report_id(as_of))
 
 
-def store_tagged(reports: DataFrame, path: str) -> None:
-    """Store rows that already carry report_id, one partition per id, replacing only those ids.
+def _store_partitions(rows: DataFrame, path: str, column: str, values: list | None) -> None:
+    """Store rows by ``column``, replacing only the partitions they have, and all those of ``values``.
 
-    Rows are first clustered by report_id, so that an id takes few files; an id
-    with very many stores is split over several tasks.
+    Rows are first clustered by the column, so that a partition takes few files; one
+    with very many rows is split over several tasks.
     """
+    if values is not None:
+        # Read twice below: to write the rows, and to see which values have none.
+        shared_dir(rows.sparkSession)
+        rows = rows.checkpoint()
     (
-        reports.hint("rebalance", F.col("report_id"))
+        rows.hint("rebalance", F.col(column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_id")
+        .partitionBy(column)
         .parquet(path)
     )
+    if values is not None:
+        found = {str(r[0]) for r in rows.select(column).distinct().collect()}
+        for value in sorted({str(v) for v in values} - found):
+            replace_partition(rows.limit(0).drop(column), path, column, value)
 
 
-def store_by_date(history: DataFrame, path: str) -> None:
-    """Store daily rows partitioned by date_utc, replacing only the dates present in ``history``."""
-    (
-        history.hint("rebalance", F.col("date_utc"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_utc")
-        .parquet(path)
-    )
+def store_tagged(reports: DataFrame, path: str, report_ids: list[str] | None = None) -> None:
+    """Store rows that already carry report_id, one partition per id, replacing only those ids.
+
+    ``report_ids`` names the ids that were computed: one without rows loses its old ones.
+    """
+    _store_partitions(reports, path, "report_id", report_ids)
+
+
+def store_by_date(history: DataFrame, path: str, dates: list[str] | None = None) -> None:
+    """Store daily rows partitioned by date_utc, replacing only the dates present in ``history``.
+
+    ``dates`` (``YYYY-MM-DD``) names the dates that were computed: one without rows loses its old ones.
+    """
+    _store_partitions(history, path, "date_utc", dates)
 
 
 def latest_report(spark: SparkSession, path: str) -> DataFrame:

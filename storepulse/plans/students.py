@@ -32,8 +32,8 @@ from storepulse.functions.documents import (
     normalized_email,
     parse_gpa,
 )
-from storepulse.functions.instants import epoch_micros
-from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last
+from storepulse.functions.instants import MICROS_PER_SECOND, epoch_micros, floor_to_hour
+from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, SPLIT, carry_last, split_hot_keys
 from storepulse.session import shared_dir
 from storepulse.sources.tables import STUDENTS
 
@@ -402,18 +402,16 @@ def _events(requests: DataFrame, students: DataFrame, ids: DataFrame | None = No
     )
 
 
-def replay_requests(
+def score_requests(
     requests: DataFrame,
     students: DataFrame,
     order_by: str = "request_id",
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     ids: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply the whole log in order; return (outcome per request, final collection).
+    """All requests as events, and those with a target with their outcome and the document before them.
 
-    ``order_by`` is ``"request_id"`` or ``"received_at"`` (then request_id).
-    ``ids`` (request_id, _id) fixes the ids of creates, as assigned earlier;
-    without it they are assigned with :func:`assign_student_ids`.
+    The second table also has one closing event (op ``_end``) per document touched.
     """
     if order_by == "request_id":
         order = ["request_id"]
@@ -496,12 +494,28 @@ def replay_requests(
         .when(op == "update", F.when(~F.col("valid"), "invalid").when(~present, "not_found")
               .when(changed, "modified").otherwise("unchanged"))
     )
-    scored = ev.withColumn("outcome", outcome)
+    return events, ev.withColumn("outcome", outcome)
+
+
+def replay_requests(
+    requests: DataFrame,
+    students: DataFrame,
+    order_by: str = "request_id",
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    ids: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply the whole log in order; return (outcome per request, final collection).
 
+    ``order_by`` is ``"request_id"`` or ``"received_at"`` (then request_id).
+    ``ids`` (request_id, _id) fixes the ids of creates, as assigned earlier;
+    without it they are assigned with :func:`assign_student_ids`.
+    """
+    events, scored = score_requests(requests, students, order_by, rows_per_split, ids)
+    present, op = F.col("_present"), F.col("op")
     final_docs = scored.where((op == "_end") & present).select(
         F.col("target").alias("_id"), *[F.col("_before_" + f).alias(f) for f in FIELDS]
     )
-    touched = keyed.select(F.col("target").alias("_id")).distinct()
+    touched = events.where(F.col("target").isNotNull()).select(F.col("target").alias("_id")).distinct()
     untouched = students.select(*DOC_COLUMNS).join(touched, "_id", "left_anti")
     collection = untouched.unionByName(final_docs)
 
@@ -535,3 +549,33 @@ def student_request_outcomes(
 ) -> DataFrame:
     """Every request's outcome as the replay decides it."""
     return replay_requests(requests, students, order_by, rows_per_split)[0]
+
+
+def student_request_latency(requests: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Per operation and hour of arrival, how far requests arrive behind later-issued ones.
+
+    A request's delay is the time since the earliest arrival among all requests with a
+    greater id.  That is a minimum over the rest of the log: the log is cut into ranges of
+    ids, each range is scanned on its own, and one row per range stands for all later ones.
+    """
+    log = distinct_requests(requests).select("request_id", "op", "received_at", F.lit(0).alias("log"))
+    ranged = split_hot_keys(log, ["log"], "request_id", rows_per_split)
+    inside = Window.partitionBy(SPLIT).orderBy(F.desc("request_id")).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range of ``rows_per_split`` requests.
+    after = Window.orderBy(F.desc(SPLIT)).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(SPLIT).agg(F.min("received_at").alias("first")).select(SPLIT, F.min("first").over(after).alias("beyond"))
+    rows = ranged.withColumn("near", F.min("received_at").over(inside)).join(ranges, SPLIT)
+    micros = epoch_micros("received_at") - epoch_micros(F.least("near", "beyond"))
+    delays = rows.select("op", floor_to_hour("received_at").alias("hour_start"), F.greatest(F.coalesce(micros, F.lit(0)), F.lit(0)).alias("delay"))
+    # Equal delays, most of them 0, are counted before they are ranked.
+    counts = delays.groupBy("op", "hour_start", "delay").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("op", "hour_start")
+    counts = counts.withColumn("upto", F.sum("n").over(group.orderBy("delay"))).withColumn("all", F.sum("n").over(group))
+    second = float(MICROS_PER_SECOND)
+    return counts.groupBy("op", "hour_start").agg(
+        F.sum("n").alias("n_requests"),
+        F.coalesce(F.sum(F.when(F.col("delay") > 0, F.col("n"))), F.lit(0)).alias("n_late"),
+        (F.sum(F.col("delay") * F.col("n")) / F.sum("n") / second).alias("mean_delay_s"),
+        (F.min(F.when(F.col("upto") * 100 >= F.col("all") * 99, F.col("delay"))) / second).alias("p99_delay_s"),
+        (F.max("delay") / second).alias("max_delay_s"),
+    )

@@ -85,22 +85,16 @@ def distinct_polls(store_status: DataFrame, where: Column | None = None) -> Data
     return polls.distinct()
 
 
-def zone_rows(store_timezone: DataFrame, profile: str = INTENDED, named_zones_first: bool = False) -> DataFrame:
+def zone_rows(store_timezone: DataFrame, profile: str = INTENDED) -> DataFrame:
     """Distinct zone rows with the zone each one localises with and whether it is valid.
 
     Columns: store_id, timezone_str (as stored), zone (effective), zone_valid.
     Validity is decided here, on the dimension, so the fact table never pays
-    for the zone lookup.  The report localises once per zone row, a null row
-    included; with ``named_zones_first`` a store's null rows are dropped when
-    it also has a named zone, so the default applies only to stores without
-    one.
+    for the zone lookup.  A null row counts like any other and stands for the
+    default zone, also when the store has a named zone besides.
     """
     fallback = DEFAULT_ZONE if profile == INTENDED else "UTC"
     zones = store_timezone.select("store_id", "timezone_str").where(F.col("store_id").isNotNull()).distinct()
-    if named_zones_first:
-        # A store has a handful of zone rows, so this window is small.
-        named = F.max(F.col("timezone_str").isNotNull()).over(Window.partitionBy("store_id"))
-        zones = zones.withColumn("_named", named).where(F.col("timezone_str").isNotNull() | ~F.col("_named")).drop("_named")
     zone = F.coalesce(F.col("timezone_str"), F.lit(fallback))
     return zones.withColumn("zone", zone).withColumn("zone_valid", is_valid_zone(zone))
 
@@ -219,12 +213,12 @@ def business_hour_matches(store_status: DataFrame, menu_hours: DataFrame, store_
 
 
 def local_poll_times(store_status: DataFrame, store_timezone: DataFrame) -> DataFrame:
-    """Every distinct poll in its store's wall-clock time, once per distinct valid zone.
+    """Every distinct poll in its store's wall-clock time, once per distinct valid zone row.
 
-    A store's null zone rows count only when it has no named zone; then, as
-    for a store with no zone row, the default zone is used.
+    A null zone row and a missing one mean the default zone; ``zone_defaulted``
+    tells those rows from a zone row that names it.
     """
-    local = localize_polls(distinct_polls(store_status), zone_rows(store_timezone, named_zones_first=True))
+    local = localize_polls(distinct_polls(store_status), zone_rows(store_timezone))
     return local.select(
         "store_id",
         "timestamp_utc",
@@ -445,8 +439,12 @@ def zone_uptime_summary(store_status: DataFrame, menu_hours: DataFrame, store_ti
 
 
 def weekday_hour_profile(store_status: DataFrame, store_timezone: DataFrame) -> DataFrame:
-    """Availability heat map: polls and statuses per store, local weekday and local hour."""
-    local = local_poll_times(store_status, store_timezone)
+    """Availability heat map: polls and statuses per store, local weekday and local hour.
+
+    A poll counts once per distinct zone, so a null zone row adds nothing beside one that names the default.
+    """
+    zones = zone_rows(store_timezone).withColumn("timezone_str", F.col("zone")).distinct()
+    local = localize_polls(distinct_polls(store_status), zones)
     return local.groupBy(
         "store_id",
         F.col("local_weekday").alias("local_weekday"),

@@ -54,15 +54,19 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, keep_batc
     return df if keep_batch else df.drop(BATCH_COL)
 
 
+def partition_path(path: str, column: str, value: str | int) -> str:
+    """Folder of the partition ``column`` = ``value``; Spark reads the %XX in its name back as characters."""
+    name = re.sub(r"[^\w .~-]", lambda m: f"%{ord(m[0]):02X}" if ord(m[0]) < 256 else m[0], str(value))
+    return f"{path}/{column}={name}"
+
+
 def replace_partition(df: DataFrame, path: str, column: str, value: str | int) -> None:
     """Write ``df`` as the partition ``column`` = ``value`` of the table at ``path``.
 
     The partition is written by its own path, so a result without rows replaces
     an earlier one too.
     """
-    # Spark reads characters written as %XX in partition names back as they were.
-    name = re.sub(r"[^\w .~-]", lambda m: f"%{ord(m[0]):02X}" if ord(m[0]) < 256 else m[0], str(value))
-    df.write.mode("overwrite").parquet(f"{path}/{column}={name}")
+    df.write.mode("overwrite").parquet(partition_path(path, column, value))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
