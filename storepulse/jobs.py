@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import history, ingest, models, polls, reports, students, uptime, weather
+from storepulse.plans import history, ingest, models, outages, polls, reports, students, uptime, weather
 from storepulse.session import fresh_dir
 from storepulse.sources.loads import read_batch, read_batches, write_batch
 from storepulse.sources.tables import SCHEMAS, STORE_STATUS, read_table, read_tables
@@ -162,6 +162,14 @@ def concurrent_outages(spark: SparkSession, root: str) -> DataFrame:
     return polls.concurrent_outages(read_table(spark, root, "store_status"))
 
 
+def outage_opening_hours(spark: SparkSession, root: str) -> DataFrame:
+    return outages.outage_opening_hours(*_stores(spark, root))
+
+
+def outage_survival(spark: SparkSession, root: str) -> DataFrame:
+    return outages.outage_survival(read_table(spark, root, "store_status"))
+
+
 def hourly_status_grid(spark: SparkSession, root: str) -> DataFrame:
     return polls.hourly_status_grid(read_table(spark, root, "store_status"))
 
@@ -323,6 +331,10 @@ def student_email_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return students.student_email_duplicates(read_table(spark, root, "students"))
 
 
+def student_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    return students.student_duplicate_groups(read_table(spark, root, "students"))
+
+
 def course_enrollment_summary(spark: SparkSession, root: str) -> DataFrame:
     return students.course_enrollment_summary(read_table(spark, root, "students"))
 

@@ -33,6 +33,7 @@ from storepulse.functions.documents import (
     parse_gpa,
 )
 from storepulse.functions.instants import MICROS_PER_SECOND, epoch_micros, floor_to_hour
+from storepulse.operators.groups import linked_groups
 from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, SPLIT, carry_last, split_hot_keys
 from storepulse.session import shared_dir
 from storepulse.sources.tables import STUDENTS
@@ -352,6 +353,23 @@ def student_email_duplicates(students: DataFrame) -> DataFrame:
     return g.where(F.col("n_students") >= 2)
 
 
+def student_duplicate_groups(students: DataFrame) -> DataFrame:
+    """Documents that share an email or a name, directly or through others, by group.
+
+    Both are compared in lower case, names also without outer spaces and with inner runs
+    of spaces read as one.  Null and blank values link nothing.
+    """
+    name = F.regexp_replace(F.trim(F.lower("name")), " +", " ")
+    values = F.explode(F.array(F.struct(F.lit("email").alias("kind"), F.lower("email").alias("value")), F.struct(F.lit("name").alias("kind"), name.alias("value"))))
+    held = students.select("_id", values.alias("v")).select("_id", "v.*").where(F.trim("value") != "")
+    # The first holder of a value stands for it, so a value of n documents makes n links.
+    first = held.groupBy("kind", "value").agg(F.min("_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = held.join(first, ["kind", "value"]).select(F.col("_id").alias("a"), F.col("first").alias("b"))
+    groups = linked_groups(links).select(F.col("node").alias("_id"), F.col("root").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("n_students"))
+    return groups.join(sizes, "group_id").select("_id", "group_id", "n_students")
+
+
 def course_enrollment_summary(students: DataFrame) -> DataFrame:
     """Per course text: students enrolled and their grade count, mean and range (NaN ignored)."""
     g = F.when(~F.isnan("gpa"), F.col("gpa"))
