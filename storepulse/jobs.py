@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import history, ingest, models, outages, polls, reports, students, uptime, weather
+from storepulse.plans import history, ingest, levels, models, outages, polls, reports, students, uptime, weather
 from storepulse.session import fresh_dir
 from storepulse.sources.loads import read_batch, read_batches, write_batch
 from storepulse.sources.tables import SCHEMAS, STORE_STATUS, read_table, read_tables
@@ -486,6 +486,14 @@ def downtime_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.downtime_forecast(*_stores(spark, root))
 
 
+def uptime_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    return levels.uptime_level_changes(uptime.daily_uptime_history(*_stores(spark, root)))
+
+
+def hourly_temperature_series(spark: SparkSession, root: str) -> DataFrame:
+    return weather.hourly_temperature_series(read_table(spark, root, "weather_observations"))
+
+
 def temperature_nowcast(spark: SparkSession, root: str) -> DataFrame:
     return models.temperature_nowcast(read_table(spark, root, "weather_observations"))
 

@@ -403,4 +403,3 @@ def temperature_nowcast(observations: DataFrame, window_hours: int = 6, min_read
         F.coalesce(slope, F.lit(0.0)).alias("trend_per_hour"),
         F.col("n").alias("n_readings"),
     )
-

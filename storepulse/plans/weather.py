@@ -19,9 +19,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.instants import epoch_micros
+from storepulse.functions.instants import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
 from storepulse.functions.timewindows import ts_literal
-from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last
+from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last, neighbors
 from storepulse.session import shared_dir
 
 # Temperature written by stations that failed to measure.
@@ -352,3 +352,31 @@ def top_cities(city_requests: DataFrame, cities: DataFrame, k: int = 20) -> Data
     counts = geo.groupBy("city_id").agg(F.count("*").cast("double").alias("est_requests"))
     return counts.orderBy(F.desc("est_requests"), "city_id").limit(k)
 
+
+
+def hourly_temperature_series(observations: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """An unbroken hourly temperature series per observed place, from its first to its last reading.
+
+    The latest correction of an instant counts, then only valid temperatures.  An hour
+    without a reading of its own lies on the straight line between the readings around
+    it, whose distance is ``gap_hours``.  Each reading fills the hours up to the next one.
+    """
+    place = ["latitude", "longitude"]
+    latest = observations.groupBy(*place, "observed_at").agg(F.max_by(F.struct("temperature"), "observation_id").alias("r"))
+    valid = F.col("t").isNotNull() & ~F.isnan("t") & (F.col("t") != SENTINEL_TEMPERATURE)
+    readings = latest.select(*place, epoch_micros("observed_at").alias("at"), F.col("r.temperature").alias("t")).where(valid)
+    linked = neighbors(readings, place, ["at"], "at", carry=["t"], rows_per_split=rows_per_split)
+    first = F.ceil(F.col("at") / MICROS_PER_HOUR) * MICROS_PER_HOUR
+    # The last reading has an hour only if it lies on one.
+    until = F.coalesce(F.col("_next.at") - 1, F.col("at"))
+    hours = linked.where(first <= until).withColumn("hour", F.explode(F.sequence(first, until, F.lit(MICROS_PER_HOUR))))
+    own, gap = F.col("hour") == F.col("at"), F.col("_next.at") - F.col("at")
+    line = F.col("t") + (F.col("_next.t") - F.col("t")) * ((F.col("hour") - F.col("at")) / gap)
+    # Rounding must not lead out of the range of the two readings.
+    line = F.least(F.greatest(line, F.least("t", "_next.t")), F.greatest("t", "_next.t"))
+    return hours.select(
+        *place,
+        from_epoch_micros("hour").alias("hour_start"),
+        F.when(own, F.col("t")).otherwise(line).alias("temperature"),
+        F.when(own, F.lit(0.0)).otherwise(gap / MICROS_PER_HOUR).alias("gap_hours"),
+    )
