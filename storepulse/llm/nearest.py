@@ -123,11 +123,11 @@ def unit_rows(v: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
-INDEX = "shard int, size int, vectors binary, ids binary, owners binary, entry int, links array<binary>"
+INDEX = "shard int, width int, size int, vectors binary, ids binary, owners binary, entry int, links array<binary>"
 
 
 def build_index(vectors: DataFrame, k: int, shards: int) -> DataFrame:
-    """One row per shard with its graph in flat arrays.
+    """One row per shard and vector length with its graph in flat arrays.
 
     Of equal vectors only the ``k`` + 1 smallest ids are kept: ties go to smaller
     ids and at most one is the query itself, so no other can be in an answer.
@@ -144,6 +144,7 @@ def build_index(vectors: DataFrame, k: int, shards: int) -> DataFrame:
         ids = table["ids"].to_pylist()
         return pa.table({
             "shard": pa.array([table["shard"][0].as_py()], pa.int32()),
+            "width": pa.array([exact.shape[1]], pa.int32()),
             "size": pa.array([len(exact)], pa.int32()),
             "vectors": [exact.tobytes()],
             "ids": [np.array([i for own in ids for i in own], np.int64).tobytes()],
@@ -152,7 +153,7 @@ def build_index(vectors: DataFrame, k: int, shards: int) -> DataFrame:
             "links": pa.array([[level.tobytes() for level in graph.links]], pa.list_(pa.binary())),
         })
 
-    return nodes.groupBy("shard").applyInArrow(build, INDEX)
+    return nodes.groupBy("shard", F.size("vector")).applyInArrow(build, INDEX)
 
 
 def best_of(graph: SmallWorld, exact: np.ndarray, ids: np.ndarray, owners: np.ndarray, query: int, q: np.ndarray, k: int) -> list[tuple]:
@@ -174,14 +175,15 @@ def nearest_neighbors(
     """The ``k`` nearest rows of ``vectors`` for each query: query_id, rank, vec_id, score.
 
     Nearness is the cosine; ties go to the smaller id, and a row with the query's
-    own id is no answer.  Rows without a direction or an id take no part.
+    own id is no answer.  Rows without a direction or an id take no part, and
+    vectors are compared only with those of their own length.
     """
     base, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
     shards = max(1, -(-base.count() // SHARD_VECTORS))
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
     index = build_index(base, k, shards)
     packed = (
-        asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+        asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("width"))
         .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
@@ -198,7 +200,7 @@ def nearest_neighbors(
         columns = [[r[i] for r in out] for i in range(3)]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "vec_id", "score"])
 
-    found = packed.join(index, "shard").groupBy("shard", "block").applyInArrow(search, "query_id long, vec_id long, score double")
+    found = packed.join(index, ["shard", "width"]).groupBy("shard", "width", "block").applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -161,6 +161,13 @@ def test_neighbours_against_all_vectors(spark):
     assert by_query[100] == [101, 102, 103, 104, 105]
 
 
+def test_vectors_of_different_lengths_are_compared_apart(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [0.9, 0.0, 0.1]), (5, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbors(table, table).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(1, 1, 2), (2, 1, 1), (3, 1, 4), (4, 1, 3)]
+
+
 def test_word_overlap_counts_repeats():
     a, b = (near_duplicates.multiset(t, Powers()) for t in ("a b c d e " * 3, "A b, c d e " * 3))
     assert near_duplicates.overlap(a, b) == 1.0
