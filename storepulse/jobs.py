@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import history, ingest, levels, models, outages, polls, reports, students, uptime, weather
+from storepulse.plans import history, ingest, levels, models, outages, polls, reports, students, uptime, weather, zone_fit
 from storepulse.session import fresh_dir
 from storepulse.sources.loads import read_batch, read_batches, write_batch
 from storepulse.sources.tables import SCHEMAS, STORE_STATUS, read_table, read_tables
 from storepulse.streaming import polls as stream_polls
+from storepulse.streaming import quiet
 from storepulse.streaming import students as stream_students
 from storepulse.streaming import weather as stream_weather
 from storepulse.streaming.tables import read_stream_table
@@ -166,6 +167,14 @@ def outage_opening_hours(spark: SparkSession, root: str) -> DataFrame:
     return outages.outage_opening_hours(*_stores(spark, root))
 
 
+def stores_failing_together(spark: SparkSession, root: str) -> DataFrame:
+    return outages.stores_failing_together(*_stores(spark, root))
+
+
+def store_zone_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return zone_fit.store_zone_suggestions(*_stores(spark, root))
+
+
 def outage_survival(spark: SparkSession, root: str) -> DataFrame:
     return outages.outage_survival(read_table(spark, root, "store_status"))
 
@@ -453,6 +462,11 @@ def outage_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_polls.outage_stream(spark, _stream(spark, root, "store_status"), base, f"{base}/_checkpoint")
 
 
+def quiet_store_alerts(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_dir(spark, "quiet_store_alerts")
+    return quiet.quiet_store_alerts(spark, _stream(spark, root, "store_status"), base, f"{base}/_checkpoint")
+
+
 def latest_weather_stream(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "latest_weather_stream")
     return stream_weather.latest_weather_stream(spark, _stream(spark, root, "weather_observations"), f"{base}/latest",

@@ -138,6 +138,18 @@ SELECT store_id, CAST(timestamp_utc AS DATE) AS date_utc,
 FROM m GROUP BY ALL
 """
 
+STORES_FAILING_TOGETHER = _MATCHES_INTENDED + r"""
+, d AS (SELECT DISTINCT store_id, date_trunc('hour', timestamp_utc) AS h FROM m
+        WHERE status = 'inactive' AND timestamp_utc >= TIMESTAMP '2023-01-08' AND timestamp_utc < TIMESTAMP '2023-01-26')
+, n AS (SELECT store_id, count(*) AS n FROM d GROUP BY store_id)
+, p AS (SELECT a.store_id AS store_a, b.store_id AS store_b, count(*) AS hours_both
+        FROM d a JOIN d b ON a.h = b.h AND a.store_id < b.store_id GROUP BY ALL)
+SELECT store_a, store_b, hours_both, x.n + y.n - hours_both AS hours_either,
+  hours_both / (x.n + y.n - hours_both) AS overlap
+FROM p JOIN n x ON x.store_id = store_a JOIN n y ON y.store_id = store_b
+WHERE hours_both >= 3 AND hours_both / (x.n + y.n - hours_both) >= 0.5
+"""
+
 ZONE_UPTIME_SUMMARY = _MATCHES_INTENDED + r"""
 , w AS (SELECT * FROM m WHERE timestamp_utc >= TIMESTAMP '2023-01-15' AND timestamp_utc < TIMESTAMP '2023-01-26')
 SELECT zone AS timezone_str, CAST(count(DISTINCT store_id) AS BIGINT) AS n_stores,
