@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.llm.common import append_columns, read_table
+from storepulse.llm.common import append_columns, ranges, read_table
 from storepulse.llm.words import BASE, Powers, chunks, mix, word_fingerprints
 
 PHRASE_WORDS = 13
@@ -100,31 +100,54 @@ class FMIndex:
 
 @dataclass
 class Phrases:
-    """Phrases over a vocabulary: by length their words (numbers from 1) and their items."""
+    """Phrases over a vocabulary, as rows of word numbers (from 1).
+
+    For each length there are the phrases and the items that have them: phrase ``i``
+    belongs to the entries ``first[i]`` to ``first[i + 1]`` of ``owners``, places in ``names``.
+    """
 
     vocabulary: np.ndarray
-    by_length: dict[int, tuple[np.ndarray, list[list[str]]]]
+    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     pairs: np.ndarray
     shortest: int
+    names: list[str]
 
     @classmethod
     def of(cls, items: list[tuple[str | None, str | None]]) -> Phrases:
-        powers, found = Powers(), {}
-        for item, text in items:
-            words, _ = word_fingerprints([(text or "").encode("utf-8", "replace")], powers)
-            size = min(PHRASE_WORDS, len(words))
-            for i in range(len(words) - size + 1 if size else 0):
-                found.setdefault(tuple(words[i : i + size].tolist()), set()).update([item] if item is not None else [])
-        vocabulary = np.unique(np.array([w for p in found for w in p], np.uint64))
+        powers, words, bounds = Powers(), [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for _, part in chunks([text for _, text in items]):
+            new, at = word_fingerprints(part, powers)
+            words.append(new)
+            bounds.append(at[1:] + bounds[-1][-1])
+        words, bounds = np.concatenate(words), np.concatenate(bounds)
+        vocabulary, number = np.unique(words, return_inverse=True)
+        number = (number + 1).astype(np.int32)
+        names = sorted({item for item, _ in items if item is not None})
+        place = {name: i for i, name in enumerate(names)}
+        owner = np.array([place.get(item, -1) for item, _ in items], np.int64)
+
+        begin, n_words = bounds[:-1], np.diff(bounds)
+        sizes = np.minimum(n_words, PHRASE_WORDS)
         lengths = {}
-        for size in sorted({len(p) for p in found}):
-            of_size = [(p, sorted(i)) for p, i in found.items() if len(p) == size]
-            table = np.searchsorted(vocabulary, np.array([p for p, _ in of_size], np.uint64)) + 1
-            lengths[size] = (table, [i for _, i in of_size])
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            of_size = sizes == size
+            n_phrases = n_words[of_size] - size + 1
+            start = ranges(begin[of_size], begin[of_size] + n_phrases)
+            prints = np.zeros(len(start), np.uint64)
+            for k in range(size):
+                prints = prints * np.uint64(BASE) + words[start + k]
+            _, one, phrase = np.unique(mix(prints), return_index=True, return_inverse=True)
+            of = np.repeat(owner[of_size], n_phrases)
+            named = np.unique(phrase[of >= 0] * max(len(names), 1) + of[of >= 0])
+            phrase, owners = np.divmod(named, max(len(names), 1))
+            table = np.stack([number[start[one] + k] for k in range(size)], axis=1)
+            lengths[size] = (table, np.searchsorted(phrase, np.arange(len(table) + 1)), owners)
         pairs = np.zeros(1 << 20, bool)
-        for table, _ in lengths.values():
-            pairs[pair_slot(table[:, :-1], table[:, 1:])] = True
-        return cls(vocabulary, lengths, pairs, min(lengths, default=0))
+        within = np.ones(len(words) + 1, bool)
+        within[bounds] = False
+        second = np.flatnonzero(within[:-1])
+        pairs[pair_slot(number[second - 1], number[second])] = True
+        return cls(vocabulary, lengths, pairs, min(lengths, default=0), names)
 
 
 def pair_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -172,7 +195,7 @@ def occurrences(texts: list[str | None], phrases: Phrases, powers: Powers) -> tu
     if len(text) > 1:
         position, bounds = np.concatenate([[-1], *positions]), np.array(bounds)
         index = FMIndex(text, len(phrases.vocabulary) + 1)
-        for size, (table, items) in phrases.by_length.items():
+        for size, (table, first, owners) in phrases.by_length.items():
             low, high = index.search(table)
             which = np.repeat(np.arange(len(table)), high - low)
             rows = np.concatenate([np.arange(a, b) for a, b in zip(low, high, strict=True) if b > a] or [np.zeros(0, np.int64)])
@@ -181,7 +204,7 @@ def occurrences(texts: list[str | None], phrases: Phrases, powers: Powers) -> tu
             for d, s, w in zip(doc.tolist(), (start - bounds[doc]).tolist(), which.tolist(), strict=True):
                 spans, found = hits.setdefault(d, ([], set()))
                 spans.append((s, s + size))
-                found.update(items[w])
+                found.update(phrases.names[o] for o in owners[first[w] : first[w + 1]])
     return counts, hits
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -171,3 +172,22 @@ def test_vectors_of_different_lengths_are_compared_apart(spark):
 def test_word_overlap_counts_repeats():
     a, b = (near_duplicates.multiset(t, Powers()) for t in ("a b c d e " * 3, "A b, c d e " * 3))
     assert near_duplicates.overlap(a, b) == 1.0
+
+
+def test_many_phrases_fit_in_the_memory_of_one_process():
+    words = [f"w{i % 7919}" for i in range(400_000)]
+    items = [(str(i % 900), " ".join(words[i : i + 80])) for i in range(0, len(words), 80)]
+    tracemalloc.start()
+    phrases = decontaminate.Phrases.of(items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * sum(len(t) for _, t in items)
+    table, first, owners = phrases.by_length[13]
+    expected = {}
+    for name, text in items:
+        text = text.split()
+        for i in range(len(text) - 12):
+            expected.setdefault(tuple(text[i : i + 13]), set()).add(name)
+    assert len(table) == len(expected)
+    got = sorted(len(set(owners[a:b].tolist())) for a, b in zip(first[:-1], first[1:], strict=True))
+    assert got == sorted(map(len, expected.values()))
