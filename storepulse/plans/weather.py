@@ -14,6 +14,7 @@ sequences (the as-of join) use the skew-splitting scans of
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ from storepulse.session import shared_dir
 # Temperature written by stations that failed to measure.
 SENTINEL_TEMPERATURE = -999.0
 EARTH_RADIUS_KM = 6371.0
+# Side of the first cubes that a nearest-site search looks in, in Earth radii: about 127 km.
+WIDEST_FIRST_CELL = 0.02
 
 
 def distinct_requests(city_requests: DataFrame) -> DataFrame:
@@ -185,10 +188,13 @@ def city_name_suggestions(city_requests: DataFrame, cities: DataFrame, max_dista
     """For each unresolved name, the dictionary names at the smallest edit distance (1 to 2).
 
     Candidates come from an equi-join on deletion variants; the exact
-    Levenshtein distance then decides.
+    Levenshtein distance then decides.  Requested names too long to match any
+    dictionary name are left out first, as variants grow with the square of the length.
     """
-    unknown = unknown_city_requests(city_requests, cities).select("name_lower")
     names = cities.select(F.lower("city").alias("dict_name")).distinct()
+    longest = names.agg(F.max(F.length("dict_name"))).first()[0] or 0
+    unknown = unknown_city_requests(city_requests, cities).select("name_lower")
+    unknown = unknown.where(F.length("name_lower") <= longest + max_distance)
     u = unknown.select("name_lower", F.explode(deletion_variants(F.col("name_lower"), max_distance)).alias("v"))
     d = names.select("dict_name", F.explode(deletion_variants(F.col("dict_name"), max_distance)).alias("v"))
     pairs = u.join(d, "v").select("name_lower", "dict_name").distinct()
@@ -281,7 +287,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def nearest_observed_site(cities: DataFrame, observations: DataFrame, cell: float = 0.02) -> DataFrame:
+def nearest_observed_site(cities: DataFrame, observations: DataFrame, cell: float | None = None) -> DataFrame:
     """For each city without its own observations, the nearest observed coordinate pair.
 
     Exact, without comparing every city with every site.  Points become unit
@@ -290,7 +296,8 @@ def nearest_observed_site(cities: DataFrame, observations: DataFrame, cell: floa
     than ``cell`` away in straight-line distance, so when the best candidate
     is within ``cell`` it is the true nearest.  Cities not settled at one
     level move to a grid twice as coarse; a grid coarser than the sphere
-    holds every site, so the search always ends.
+    holds every site, so the search always ends.  By default the first cubes
+    are so small that evenly spread sites would have about one each.
     """
     spark = cities.sparkSession
     shared_dir(spark)
@@ -304,10 +311,11 @@ def nearest_observed_site(cities: DataFrame, observations: DataFrame, cell: floa
                      *[v.alias(f"c{i}") for i, v in enumerate(_unit_vector(F.col("latitude"), F.col("longitude")))])
     offsets = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
     results = []
-    size = cell
     remaining = cv
-    if sites.limit(1).count() == 0:
+    n_sites = sites.count()
+    if n_sites == 0:
         return spark.createDataFrame([], "city_id bigint, site_latitude double, site_longitude double, distance_km double")
+    size = cell or min(WIDEST_FIRST_CELL, math.sqrt(4 * math.pi / n_sites))
     while True:
         s_cells = sv.select("*", *[F.floor(F.col(f"s{i}") / size).alias(f"k{i}") for i in range(3)])
         c_cells = remaining.select(

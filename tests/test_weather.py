@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -78,6 +79,16 @@ def test_suggestions_equal_all_pairs(tabs, con):
     assert got == exp and len(got) > 0
 
 
+def test_names_too_long_to_match_cost_nothing(spark, tabs):
+    req, cities, _ = tabs
+    # Invented names: a pasted text, and the longest city with two letters more.
+    longest = max((r.city.lower() for r in cities.collect()), key=len)
+    at = dt.datetime(2023, 1, 9)
+    rows = spark.createDataFrame([(1, "x" * 20_000, at), (2, longest + "qq", at)], "request_id long, city string, requested_at timestamp_ntz")
+    got = W.city_name_suggestions(rows.select(*req.columns), cities).collect()
+    assert [(r.name_lower, r.distance) for r in got] == [(longest + "qq", 2)] and longest in got[0].suggestions
+
+
 def test_observation_reports(tabs, con):
     _, cities, obs = tabs
     assert_same_rows(W.daily_city_weather(obs), con.execute(Q.DAILY_CITY_WEATHER).df())
@@ -87,6 +98,8 @@ def test_observation_reports(tabs, con):
 def test_nearest_site_equals_brute_force(spark, tabs):
     _, cities, obs = tabs
     got = {r.city_id: r for r in W.nearest_observed_site(cities, obs).collect()}
+    finer = W.nearest_observed_site(cities, obs, cell=0.005).collect()
+    assert {r.city_id: r.distance_km for r in finer} == {i: r.distance_km for i, r in got.items()}
     sites = sorted({(r.latitude, r.longitude) for r in obs.select("latitude", "longitude").collect()})
     site_set = set(sites)
     todo = [r for r in cities.collect() if (r.latitude, r.longitude) not in site_set]
