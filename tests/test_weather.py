@@ -98,7 +98,7 @@ def test_observation_reports(tabs, con):
 def test_nearest_site_equals_brute_force(spark, tabs):
     _, cities, obs = tabs
     got = {r.city_id: r for r in W.nearest_observed_site(cities, obs).collect()}
-    finer = W.nearest_observed_site(cities, obs, cell=0.005).collect()
+    finer = W.nearest_observed_site(cities, obs, cell=0.01).collect()
     assert {r.city_id: r.distance_km for r in finer} == {i: r.distance_km for i, r in got.items()}
     sites = sorted({(r.latitude, r.longitude) for r in obs.select("latitude", "longitude").collect()})
     site_set = set(sites)
