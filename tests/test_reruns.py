@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.zones import is_valid_zone, to_local
@@ -21,6 +22,23 @@ def test_hot_keys_split_evenly_despite_stray_values(spark):
     assert len(sizes) == 10 and max(sizes) <= 4000
 
 
+def test_ranges_of_a_hot_key_are_scanned_in_different_tasks(spark):
+    # Joins by key would gather the ranges again; small tables are not broadcast by themselves here.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    polls = spark.range(20_000).select(F.floor(F.col("id") / 20_000).alias("store"), F.col("id").alias("at"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        order = Window.partitionBy("store", SPLIT).orderBy("at")
+        scanned = split_hot_keys(polls, ["store"], "at", 2000).withColumn("place", F.row_number().over(order))
+        tasks = scanned.where("place = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tasks > 1
+
+
 def test_an_empty_report_replaces_an_earlier_one(spark, tmp_path):
     path = str(tmp_path / "reports")
     columns = reports.REPORT_COLUMNS
