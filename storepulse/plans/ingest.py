@@ -182,7 +182,10 @@ def write_status_csv(store_status: DataFrame, path: str, single_file: bool = Fal
     exports only.
     """
     df = store_status.select(*STORE_STATUS.fieldNames())
-    write_exact_csv(df.coalesce(1) if single_file else df, path)
+    if single_file:
+        write_exact_csv(df.coalesce(1), path, rows_per_file=0)
+    else:
+        write_exact_csv(df, path)
 
 
 def read_status_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 
-# Quotes inside a text are doubled and backslashes are plain characters; a text may
-# hold line breaks, so each file is read by one task.
+# Each exported file is read by one task, since a text may hold line breaks.
+ROWS_PER_FILE = 1_000_000
+
+# Quotes inside a text are doubled and backslashes are plain characters.
 EXACT_CSV = {
     "header": True,
     "quote": '"',
@@ -21,12 +23,13 @@ EXACT_CSV = {
 }
 
 
-def write_exact_csv(df: DataFrame, path: str) -> None:
+def write_exact_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files that :func:`exact_csv_reader` reads back unchanged.
 
-    Null is an empty field and empty text is ``""``.
+    Null is an empty field and empty text is ``""``.  A file ends after ``rows_per_file``
+    rows (0: never), so a large table is read back by many tasks.
     """
-    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
+    df.write.mode("overwrite").options(**EXACT_CSV, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def exact_csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from storepulse.plans import ingest, models, polls, students, uptime
-from storepulse.sources.files import write_exact_csv
+from storepulse.sources.files import exact_csv_reader, write_exact_csv
 from storepulse.sources.tables import MENU_HOURS, STORE_STATUS, STORE_TIMEZONE, STUDENTS, read_tables
 
 # Texts made up to be hard to keep in a CSV file.
@@ -31,6 +31,13 @@ def test_csv_keeps_every_text(spark, folder):
     assert rows(ingest.status_csv_roundtrip(df, f"{folder}/csv")) == rows(df)
 
 
+def test_a_large_table_becomes_several_files(spark, folder):
+    df = spark.range(10, numPartitions=1)
+    write_exact_csv(df, f"{folder}/csv", rows_per_file=4)
+    assert len([f for f in os.listdir(f"{folder}/csv") if f.endswith(".csv")]) == 3
+    assert rows(exact_csv_reader(spark).schema(df.schema).csv(f"{folder}/csv")) == rows(df)
+
+
 def test_csv_tables_load_once_and_bad_files_load_nothing(spark, folder):
     tz = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)] + [(0, "")], STORE_TIMEZONE)
     write_exact_csv(tz, f"{folder}/tz")
