@@ -167,13 +167,16 @@ def outage_stream(
         mine = previous.join(earliest, "store_id")
         stable = mine.where(F.col("recovered_utc") <= F.col("_since")).drop("_since")
         resume = stable.groupBy("store_id").agg(F.max("recovered_utc").alias("_resume"))
-        suffix = history.join(earliest.select("store_id"), "store_id", "left_semi").join(resume, "store_id", "left")
-        suffix = suffix.where(F.col("_resume").isNull() | (F.col("timestamp_utc") >= F.col("_resume"))).drop("_resume")
+        touched = earliest.select("store_id").join(resume, "store_id", "left")
+        suffix = history.join(touched, "store_id").where(F.col("_resume").isNull() | (F.col("timestamp_utc") >= F.col("_resume")))
+        # The join gathers each store's polls; dealing them out again keeps a large store from staying
+        # in one task.  They are read several times below.
+        suffix = suffix.drop("_resume").repartition(*STORE_STATUS.fieldNames()).checkpoint()
         recomputed = store_outages(suffix)
         kept = previous.join(earliest.select("store_id"), "store_id", "left_anti")
         current = kept.unionByName(stable).unionByName(recomputed).checkpoint()
         write_snapshot(current, table_path, epoch_id)
-        opened = recomputed.join(previous.select("store_id", "start_utc"), ["store_id", "start_utc"], "left_anti")
+        opened = current.join(previous.select("store_id", "start_utc"), ["store_id", "start_utc"], "left_anti")
         write_epoch(opened.select("store_id", "start_utc", F.lit("outage_opened").alias("alert")), alerts_path, epoch_id)
 
     shared_dir(spark)
