@@ -2,7 +2,7 @@
 
 Vectors are dealt to shards of bounded size.  A task builds each shard's
 hierarchical graph, stored as flat arrays of neighbour numbers.  Queries are
-packed into blocks, every block is searched in every shard, and the shards' best
+dealt to blocks, every block is searched in every shard, and the shards' best
 are merged.  Equal vectors share one node of the graph.
 """
 
@@ -182,25 +182,32 @@ def nearest_neighbors(
     shards = max(1, -(-base.count() // SHARD_VECTORS))
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
     index = build_index(base, k, shards)
-    packed = (
-        asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("width"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    asked = asked.select(
+        "id",
+        "vector",
+        F.size("vector").alias("width"),
+        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
     )
+    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    part = ["shard", "width", "block"]
 
-    def search(table: pa.Table) -> pa.Table:
+    def search(block: pa.Table, graphs: pa.Table) -> pa.Table:
         out = []
-        for row in table.to_pylist():
-            exact = np.frombuffer(row["vectors"]).reshape(row["size"], -1)
-            links = [np.frombuffer(x, np.int32).reshape(row["size"], -1) for x in row["links"]]
-            graph = SmallWorld(unit_rows(exact), links, row["entry"])
-            ids, owners = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["owners"], np.int64)
-            for q in row["queries"]:
-                out += best_of(graph, exact, ids, owners, q["id"], np.array(q["vector"]), k)
+        if block.num_rows:
+            for row in graphs.to_pylist():
+                exact = np.frombuffer(row["vectors"]).reshape(row["size"], -1)
+                links = [np.frombuffer(x, np.int32).reshape(row["size"], -1) for x in row["links"]]
+                graph = SmallWorld(unit_rows(exact), links, row["entry"])
+                ids, owners = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["owners"], np.int64)
+                for query, q in zip(block["id"].to_pylist(), block["vector"], strict=True):
+                    out += best_of(graph, exact, ids, owners, query, q.values.to_numpy(), k)
         columns = [[r[i] for r in out] for i in range(3)]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "vec_id", "score"])
 
-    found = packed.join(index, ["shard", "width"]).groupBy("shard", "width", "block").applyInArrow(search, "query_id long, vec_id long, score double")
+    # Grouped on both sides and not joined: a join may send one side to every executor through
+    # Spark's driver, and the queries of all shards together are far larger than the queries.
+    found = asked.groupBy(*part).cogroup(index.groupBy(*part)).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -169,6 +169,14 @@ def test_vectors_of_different_lengths_are_compared_apart(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(1, 1, 2), (2, 1, 1), (3, 1, 4), (4, 1, 3)]
 
 
+def test_neighbour_search_sends_no_vectors_through_the_driver(spark):
+    rows = [(i, [float(i % 7), float(i % 11), 1.0]) for i in range(300)]
+    found = nearest.nearest_neighbors(*[spark.createDataFrame(rows, "vec_id long, embedding array<double>")] * 2)
+    assert found.count() == 1500
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_word_overlap_counts_repeats():
     a, b = (near_duplicates.multiset(t, Powers()) for t in ("a b c d e " * 3, "A b, c d e " * 3))
     assert near_duplicates.overlap(a, b) == 1.0
