@@ -18,7 +18,10 @@ import math
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Generator
+from functools import cached_property
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +34,52 @@ from storepulse.llm.common import append_columns, ranges, read_table, tokenizer_
 from storepulse.llm.token_counts import SPACE_MARK, check_word_bounded
 
 SAMPLES = 2
-# A piece of rank r weighs (r + 10) ** -SHARPNESS: greater values stay closer to the likeliest cut.
-SHARPNESS = 8.0
+# A piece of rank r weighs (r + 10) ** -SHARPNESS.  At 1 pieces are as frequent as words of that rank
+# are in natural text (Zipf's law); greater values stay closer to the likeliest cut.
+SHARPNESS = 1.0
 UNKNOWN_RANK = 64_000
 # Text whose words are solved together, and whose results are held at once.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 22
 # Places so near the end of their word are solved for all words at once.
 NEAR_END = 64
 # A run of spaces with the word after it, or a line break with what follows up to a space.
 UNIT = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}\n]*|\n[^{SPACE_MARK}\n]*")
+# No text holds this half of a character.
+BORDER = "\ud800"
 
 # A way to cut a word: its steps, numbered from the word's first step, and its probability.
 Cut = tuple[tuple[int, ...], float]
 
 
+class Cuts(NamedTuple):
+    """Cuts of words in a row: their steps, where each word's steps begin, and log-probabilities."""
+
+    steps: np.ndarray
+    bounds: np.ndarray
+    log_p: np.ndarray
+
+    def part(self, first: int, last: int) -> Cuts:
+        bounds = self.bounds[first : last + 1]
+        return Cuts(self.steps[bounds[0] : bounds[-1]], bounds - bounds[0], self.log_p[first:last])
+
+    def replaced(self, at: int, steps: np.ndarray, log_p: float, rest: Cuts) -> Cuts:
+        """The same cuts before word ``at``, another one there, and ``rest`` after it."""
+        begin = self.bounds[at]
+        return Cuts(
+            np.concatenate([self.steps[:begin], steps, rest.steps]),
+            np.concatenate([self.bounds[: at + 1], rest.bounds + begin + len(steps)]),
+            np.concatenate([self.log_p[:at], [log_p], rest.log_p]),
+        )
+
+
+def chances(seeds: np.ndarray, n: int) -> np.ndarray:
+    """The ``n``-th random number from 0 to 1 of each seed (SplitMix64)."""
+    x = seeds + np.uint64((n + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+
+
 class Vocabulary:
     """The pieces of a tokenizer as a character tree in sorted arrays."""
 
@@ -71,21 +106,43 @@ class Vocabulary:
                         weight.append(0.0)
                 piece[node], weight[node] = i, -sharpness * math.log(max(0.0, -sp.get_score(i)) + 10)
         self.unknown = -sharpness * math.log(UNKNOWN_RANK)
-        edges = sorted((node << 21 | c, after) for (node, c), after in tree.items())
-        self.keys, self.after = (np.array(x, np.int64) for x in zip(*edges, strict=True))
         self.piece, self.weight = np.array(piece, np.int32), np.array(weight)
+        self.pack(tree)
+
+    def pack(self, tree: dict[tuple[int, int], int]) -> None:
+        """Lay the tree's edges into one table: those of a node at its offset plus their character's number."""
+        known = np.array(sorted({c for _, c in tree}))
+        self.number = np.full(0x110000, len(known), np.int32)
+        self.number[known] = np.arange(len(known))
+        below: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for (node, c), after in tree.items():
+            below[node].append((self.number[c], after))
+        size = 1 << (4 * max(len(tree), len(known))).bit_length()
+        self.offset, self.owner, self.after = np.zeros(len(self.piece), np.int32), np.full(size, -1, np.int32), np.zeros(size, np.int32)
+        rng, offset = np.random.default_rng(0), 0
+        for node, edges in sorted(below.items(), key=lambda x: -len(x[1])):
+            numbers, after = np.array(edges).T
+            while (self.owner[at := (numbers + offset) % size] >= 0).any():
+                offset = int(rng.integers(size))
+            self.offset[node], self.owner[at], self.after[at] = offset, node, after
 
     def spell(self, pieces: np.ndarray) -> np.ndarray:
         """Piece ids, with each character that has none (a negative number) written as its bytes."""
+        return self.spell_all([pieces])[0]
+
+    def spell_all(self, rows: list[np.ndarray]) -> list[np.ndarray]:
+        pieces, ends = np.concatenate(rows), np.cumsum([len(row) for row in rows])
         odd = np.flatnonzero(pieces < 0)
-        if not len(odd):
-            return pieces
-        spelt = [[self.bytes[b] for b in chr(-1 - p).encode("utf-8", "replace")] for p in pieces[odd].tolist()]
-        size = np.ones(len(pieces), np.int64)
-        size[odd] = list(map(len, spelt))
-        out, end = np.repeat(pieces, size), np.cumsum(size)[odd]
-        out[ranges(end - size[odd], end)] = [i for part in spelt for i in part]
-        return out
+        if len(odd):
+            kinds, kind = np.unique(pieces[odd], return_inverse=True)
+            spelt = [[self.bytes[b] for b in chr(-1 - p).encode("utf-8", "replace")] for p in kinds.tolist()]
+            size, flat = np.array(list(map(len, spelt))), np.array([i for part in spelt for i in part], np.int32)
+            sizes = np.ones(len(pieces), np.int64)
+            sizes[odd] = size[kind]
+            after, first = np.concatenate([[0], np.cumsum(sizes)]), np.cumsum(size) - size
+            pieces, ends = np.repeat(pieces, sizes), after[ends]
+            pieces[ranges(after[odd], after[odd + 1])] = flat[ranges(first[kind], first[kind] + size[kind])]
+        return np.split(pieces, ends[:-1])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation; the space that encoding puts first is taken off."""
@@ -107,73 +164,100 @@ class WordLattices:
         left = np.repeat(self.start[1:] - 1, size + 1) - np.arange(len(codes))
         self.find_steps(codes, left, vocabulary)
         self.solve(left)
-        self.trace(left)
 
     def find_steps(self, codes: np.ndarray, left: np.ndarray, v: Vocabulary) -> None:
         """All pieces that fit at each place, in the order of places and lengths."""
-        at, length, found = np.flatnonzero(left), 0, []
+        at, length, found = np.flatnonzero(left).astype(np.int32), 0, []
         single = left == 0
-        node = np.zeros(len(at), np.int64)
+        node, numbers, size = np.zeros(len(at), np.int32), v.number[codes], np.zeros(len(codes), np.int32)
         while len(at):
-            key = node << 21 | codes[at + length]
-            slot = np.minimum(np.searchsorted(v.keys, key), len(v.keys) - 1)
-            fits = v.keys[slot] == key
+            slot = (v.offset[node] + numbers[at + length]) & (len(v.owner) - 1)
+            fits = np.flatnonzero(v.owner[slot] == node)
             at, node, length = at[fits], v.after[slot[fits]], length + 1
-            whole = v.piece[node] >= 0
-            found.append((at[whole], at[whole] + length, v.piece[node[whole]], v.weight[node[whole]]))
+            piece = v.piece[node]
+            whole = np.flatnonzero(piece >= 0)
+            found.append((at[whole], length, piece[whole], v.weight[node[whole]]))
+            size[at[whole]] += 1
             if length == 1:
                 single[at[whole]] = True
                 odd = np.flatnonzero(~single)
-                found.append((odd, odd + 1, (-1 - codes[odd]).astype(np.int32), np.full(len(odd), v.unknown)))
-            more = left[at] > length
+                found.append((odd, 1, (-1 - codes[odd]).astype(np.int32), v.unknown))
+                size[odd] += 1
+            more = np.flatnonzero(left[at] > length)
             at, node = at[more], node[more]
-        begin, end, piece, weight = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
-        order = np.argsort(begin, kind="stable")
-        self.end, self.piece, self.weight = end[order], piece[order], weight[order]
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(begin, minlength=len(codes)))])
+        self.first = np.concatenate([[0], np.cumsum(size)])
+        free, n = self.first[:-1].copy(), self.first[-1]
+        self.end, self.piece, self.weight = np.empty(n, np.int32), np.empty(n, np.int32), np.empty(n)
+        for begin, length, piece, weight in found:
+            step = free[begin]
+            self.end[step], self.piece[step], self.weight[step] = begin + length, piece, weight
+            free[begin] += 1
 
     def solve(self, left: np.ndarray) -> None:
-        """From each place to its word's end: the log-sum over all cuts, and the best cut's value and step."""
-        self.behind, self.top, self.choice = np.zeros(len(left)), np.zeros(len(left)), np.zeros(len(left), np.int64)
+        """From each place to its word's end the log-sum over all cuts, and from it each step's share."""
+        self.behind = np.zeros(len(left))
         near = np.flatnonzero((left > 0) & (left <= NEAR_END))
         near = near[np.argsort(left[near].astype(np.int16), kind="stable")]
         for at in np.split(near, np.flatnonzero(np.diff(left[near])) + 1) if len(near) else []:
             steps = ranges(self.first[at], self.first[at + 1])
             size = self.first[at + 1] - self.first[at]
-            begin, end, weight = np.cumsum(size) - size, self.end[steps], self.weight[steps]
-            value = weight + self.behind[end]
+            begin = np.cumsum(size) - size
+            value = self.weight[steps] + self.behind[self.end[steps]]
             most = np.maximum.reduceat(value, begin)
             self.behind[at] = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, size)), begin))
-            value = weight + self.top[end]
-            self.top[at] = np.maximum.reduceat(value, begin)
-            best = np.flatnonzero(value == np.repeat(self.top[at], size))[::-1]
-            # Written last to first, so the shortest of equal steps stays.
-            self.choice[np.repeat(at, size)[best]] = steps[best]
         for at in np.flatnonzero(left > NEAR_END)[::-1].tolist():
             steps = slice(self.first[at], self.first[at + 1])
-            end, weight = self.end[steps], self.weight[steps]
-            self.behind[at] = np.logaddexp.reduce(weight + self.behind[end])
-            value = weight + self.top[end]
-            self.choice[at] = steps.start + (best := int(value.argmax()))
-            self.top[at] = value[best]
-        size = np.diff(self.first)
-        self.share = np.exp(self.weight + self.behind[self.end] - np.repeat(self.behind, size))
-
-    def trace(self, left: np.ndarray) -> None:
-        """The best cut of each word: its steps one word after another, and its probability."""
+            self.behind[at] = np.logaddexp.reduce(self.weight[steps] + self.behind[self.end[steps]])
+        self.share = np.exp(self.weight + self.behind[self.end] - np.repeat(self.behind, np.diff(self.first)))
+
+    @cached_property
+    def likeliest(self) -> Cuts:
+        """The best cut of each word."""
+        top, choice = [0.0] * (len(self.first) - 1), [0] * (len(self.first) - 1)
+        first, end, weight = self.first.tolist(), self.end.tolist(), self.weight.tolist()
+        for at in range(len(top) - 1, -1, -1):
+            if first[at] < first[at + 1]:
+                top[at], choice[at] = max(((weight[i] + top[end[i]], i) for i in range(first[at], first[at + 1])), key=lambda x: x[0])
+        steps, bounds = [], [0]
+        for at, stop in zip(self.start[:-1].tolist(), (self.start[1:] - 1).tolist(), strict=True):
+            while at < stop:
+                steps.append(choice[at])
+                at = end[choice[at]]
+            bounds.append(len(steps))
         begin = self.start[:-1]
-        used, at = np.zeros(len(left) + 1, np.int64), begin[left[begin] > 0]
-        while len(at):
-            used[at + 1] = 1
-            at = self.end[self.choice[at]]
-            at = at[left[at] > 0]
-        self.best = self.choice[np.flatnonzero(used[1:])]
-        self.best_from = np.cumsum(used)[self.start]
-        self.chance = np.minimum(1.0, np.exp(self.top[begin] - self.behind[begin]))
-
-    def best_cut(self, word: int) -> Cut:
-        steps = self.best[self.best_from[word] : self.best_from[word + 1]] - self.first[self.start[word]]
-        return tuple(steps.tolist()), float(self.chance[word])
+        return Cuts(np.array(steps, np.int64), np.array(bounds), np.minimum(0.0, np.array(top)[begin] - self.behind[begin]))
+
+    @property
+    def chance(self) -> np.ndarray:
+        """The probability of each word's best cut."""
+        return np.exp(self.likeliest.log_p)
+
+    def draw_all(self, words: np.ndarray, seeds: np.ndarray) -> Cuts:
+        """A random cut of each word in a row, fixed by its seed; all words take a step at a time."""
+        at, stop = self.start[words], self.start[words + 1] - 1
+        who, rounds = np.flatnonzero(at < stop), []
+        log_p, size = -self.behind[at], np.zeros(len(words), np.int64)
+        at = at[who]
+        while len(who):
+            # From the longest piece, mostly the likeliest, to shorter ones.
+            first, step = self.first[at], self.first[at + 1] - 1
+            mark, share = chances(seeds[who], len(rounds)), self.share[step]
+            down = np.flatnonzero((mark >= share) & (step > first))
+            while len(down):
+                mark[down] -= self.share[step[down]]
+                step[down] -= 1
+                down = down[(step[down] > first[down]) & (mark[down] >= self.share[step[down]])]
+            rounds.append((who, step))
+            log_p[who] += self.weight[step]
+            size[who] += 1
+            at = self.end[step]
+            more = at < stop[who]
+            who, at = who[more], at[more]
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        steps = np.empty(bounds[-1], np.int64)
+        for n, (who, step) in enumerate(rounds):
+            steps[bounds[who] + n] = step
+        return Cuts(steps, bounds, np.minimum(0.0, log_p))
 
     def draw(self, word: int, taken: list[Cut], rng: np.random.Generator) -> Cut:
         """A random cut of a word that is none of those ``taken``.
@@ -209,20 +293,22 @@ class WordLattices:
 
     def pieces(self, words: np.ndarray, own: dict[int, Cut]) -> np.ndarray:
         """The pieces of words in a row: the best cut of each, but for places with one of their ``own``."""
-        size = self.best_from[words + 1] - self.best_from[words]
-        places = sorted(own)
-        size[places] = 0
-        found = self.piece[self.best[ranges(self.best_from[words], self.best_from[words] + size)]]
-        if not own:
-            return found
-        steps = [np.array(own[i][0]) + self.first[self.start[words[i]]] for i in places]
-        at = np.repeat(np.cumsum(size)[places], [len(s) for s in steps])
-        return np.insert(found, at, self.piece[np.concatenate(steps)])
+        best = self.likeliest
+        steps = [
+            np.array(own[i][0], np.int64) + self.first[self.start[w]] if i in own else best.steps[best.bounds[w] : best.bounds[w + 1]]
+            for i, w in enumerate(words.tolist())
+        ]
+        return self.piece[np.concatenate([np.zeros(0, np.int64), *steps])]
 
 
 def split_words(text: str | None) -> list[str]:
     """The parts of a text that pieces never reach over, with the space that encoding puts first."""
-    return UNIT.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
+    if not text:
+        return []
+    text = SPACE_MARK + text.replace(" ", SPACE_MARK)
+    if 2 * SPACE_MARK in text:
+        return UNIT.findall(text)
+    return text.replace(SPACE_MARK, BORDER + SPACE_MARK).replace("\n", BORDER + "\n").split(BORDER)[1:]
 
 
 def log_rest(p: np.ndarray) -> np.ndarray:
@@ -230,30 +316,26 @@ def log_rest(p: np.ndarray) -> np.ndarray:
     return np.log(np.where(p < 1 - 1e-12, 1 - p, 0))
 
 
-def sample(words: np.ndarray, lattices: WordLattices, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+def sample(
+    words: np.ndarray, lattices: WordLattices, k: int, rng: np.random.Generator
+) -> Generator[tuple[np.ndarray, np.ndarray], Cuts, list[tuple[np.ndarray, float, float]]]:
     """Up to ``k`` distinct segmentations of words in a row: (pieces, log-probability, inclusion score).
 
     The inclusion score is the probability that the segmentation is among the
-    sample, given the greatest value left out.
+    sample, given the greatest value left out.  Yields the words, with a seed each,
+    that need a new cut, so that those of many texts are drawn together.
     """
-    chance = lattices.chance[words]
-
-    def fresh(own: dict[int, Cut], p: np.ndarray, start: int) -> dict[int, Cut]:
-        """Draw all words from ``start`` on anew; ``own`` holds the cuts that are not a word's best."""
-        own, p[start:] = {i: c for i, c in own.items() if i < start}, chance[start:]
-        for i in (np.flatnonzero(rng.random(len(words) - start) > chance[start:]) + start).tolist():
-            own[i] = lattices.draw(words[i], [lattices.best_cut(words[i])], rng)
-            p[i] = own[i][1]
-        return own
-
-    p = chance.copy()
-    own = fresh({}, p, 0)
+
+    def fresh(start: int) -> tuple[np.ndarray, np.ndarray]:
+        return words[start:], rng.bit_generator.random_raw(len(words) - start)
+
+    cuts = yield fresh(0)
     value, at, taken = float(rng.gumbel()), -1, []
     drawn, open_regions = [], []
     while True:
         # Parts of the region: equal up to a word, another cut there, anything after.
-        before = np.concatenate([[0.0], np.cumsum(np.log(p))])
-        drawn.append((own, float(before[-1]), value))
+        p, before = np.exp(cuts.log_p), np.concatenate([[0.0], np.cumsum(cuts.log_p)])
+        drawn.append((cuts, float(before[-1]), value))
         with np.errstate(divide="ignore"):
             mass = before[:-1] + log_rest(p)
             if at >= 0:
@@ -261,20 +343,21 @@ def sample(words: np.ndarray, lattices: WordLattices, k: int, rng: np.random.Gen
                 mass[at] = before[at] + log_rest(np.array(p[at] + sum(t[1] for t in taken)))
             # Gumbel values of the parts, none above the region's own.
             bound = mass - np.log(np.exp(np.minimum(mass - value, 700)) + rng.exponential(size=len(mass)))
-        open_regions.append((bound, own, p, at, taken))
+        open_regions.append((bound, cuts, at, taken))
         tops = [float(b.max(initial=-np.inf)) for b, *_ in open_regions]
         value = max(tops)
         if len(drawn) == k or value == -np.inf:
             break
-        bound, base, base_p, base_at, base_taken = open_regions[tops.index(value)]
+        bound, base, base_at, base_taken = open_regions[tops.index(value)]
         at = int(bound.argmax())
         bound[at] = -np.inf
-        taken = [*(base_taken if at == base_at else []), base.get(at) or lattices.best_cut(words[at])]
-        p = base_p.copy()
-        other = lattices.draw(words[at], taken, rng)
-        own = fresh(base, p, at + 1) | {at: other}
-        p[at] = other[1]
-    return [(lattices.pieces(words, c), log_p, -math.expm1(-math.exp(min(log_p - value, 700)))) for c, log_p, _ in drawn]
+        origin = lattices.first[lattices.start[words[at]]]
+        last = (base.steps[base.bounds[at] : base.bounds[at + 1]] - origin).tolist()
+        taken = [*(base_taken if at == base_at else []), (tuple(last), math.exp(base.log_p[at]))]
+        steps, chance = lattices.draw(words[at], taken, rng)
+        rest = yield fresh(at + 1)
+        cuts = base.replaced(at, np.array(steps) + origin, math.log(chance), rest)
+    return [(lattices.piece[c.steps], log_p, -math.expm1(-math.exp(min(log_p - value, 700)))) for c, log_p, _ in drawn]
 
 
 def sample_texts(
@@ -284,11 +367,24 @@ def sample_texts(
     numbers: dict[str, int] = defaultdict(count().__next__)
     rows = [np.array(list(map(numbers.__getitem__, split_words(t))), np.int64) for t in texts]
     lattices = WordLattices(list(numbers), vocabulary)
-    found = []
-    for words, seed in zip(rows, seeds, strict=True):
-        rng = np.random.Generator(np.random.PCG64(seed))
-        found.append([(vocabulary.spell(pieces), log_p, score) for pieces, log_p, score in sample(words, lattices, k, rng)])
-    return found
+    found: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in texts]
+    waiting = []
+    for i, (words, seed) in enumerate(zip(rows, seeds, strict=True)):
+        work = sample(words, lattices, k, np.random.Generator(np.random.PCG64(seed)))
+        waiting.append((i, work, next(work)))
+    while waiting:
+        cuts = lattices.draw_all(*(np.concatenate(x) for x in zip(*(asked for *_, asked in waiting), strict=True)))
+        begin, still = 0, []
+        for i, work, (words, _) in waiting:
+            end = begin + len(words)
+            try:
+                still.append((i, work, work.send(cuts.part(begin, end))))
+            except StopIteration as done:
+                found[i] = done.value
+            begin = end
+        waiting = still
+    spelt = iter(vocabulary.spell_all([pieces for row in found for pieces, *_ in row]) if found else [])
+    return [[(next(spelt), log_p, score) for _, log_p, score in row] for row in found]
 
 
 SEGMENTATION = T.StructType([

@@ -92,6 +92,18 @@ def test_samples_follow_the_lattice_without_replacement():
     assert abs(np.mean([sum(math.exp(p) / q for _, p, q in d) for d in draws]) - 1) < 0.02
 
 
+def test_samples_differ_from_the_likeliest_cut_in_many_words():
+    vocabulary = segmentations.Vocabulary(tokenizer_bytes())
+    text = " ".join(["Several nations agreed on international standards for measuring the temperature of oceans."] * 20)
+    words = segmentations.split_words(text)
+    likeliest = vocabulary.decode(vocabulary.spell(segmentations.WordLattices(words, vocabulary).pieces(np.arange(len(words)), {})))
+    assert likeliest == text
+    lattices = segmentations.WordLattices(words, vocabulary)
+    assert np.mean(1 - lattices.chance) > 0.02
+    drawn = lattices.draw_all(np.arange(len(words)), np.arange(len(words), dtype=np.uint64))
+    assert np.allclose(np.exp(drawn.log_p).max(), lattices.chance.max())
+
+
 def test_chat_escaping_is_reversible():
     rng = random.Random(1)
     parts = ["\\", "<", "/", "s>", "[", "INST]", "/INST]", "<|im_start|>", "<|im_end|>", "|", "\n", "n"]
