@@ -7,7 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.zones import is_valid_zone, to_local
+from storepulse.operators import ordered
 from storepulse.operators.ordered import SPLIT, split_hot_keys
+from storepulse.plans import polls as poll_plans
 from storepulse.plans import reports
 from storepulse.sources.loads import checked_write, create_table, read_batches
 from storepulse.sources.tables import SCHEMAS, STORE_STATUS
@@ -39,6 +41,15 @@ def test_ranges_of_a_hot_key_are_scanned_in_different_tasks(spark):
     assert tasks > 1
 
 
+def test_more_polls_are_made_distinct_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1000)
+    at = F.timestamp_add("SECOND", F.col("id"), F.lit(dt.datetime(2023, 1, 9)).cast("timestamp_ntz"))
+    rows = spark.range(20_000).select((F.col("id") % 3).alias("store_id"), F.lit("inactive").alias("status"), at.alias("timestamp_utc"))
+    instants = poll_plans._instants(rows.union(rows))
+    sizes = [r["count"] for r in instants.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 2000
+
+
 def test_an_empty_report_replaces_an_earlier_one(spark, tmp_path):
     path = str(tmp_path / "reports")
     columns = reports.REPORT_COLUMNS
