@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from storepulse.functions.instants import MICROS_PER_HOUR, add_micros, epoch_micros
 from storepulse.functions.timewindows import ts_literal
-from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last, neighbors
+from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, carry_last, neighbors, spread
 from storepulse.session import shared_dir
 from storepulse.streaming.tables import read_snapshot, run_until_caught_up, versions, write_snapshot
 
@@ -39,7 +39,8 @@ def add_polls(edges: DataFrame, polls: DataFrame, quiet_micros: int, rows_per_sp
     """The edges of all stores after ``polls`` (store_id, at) have arrived."""
     touched = polls.select("store_id").distinct()
     known = edges.select("store_id", "at", "quiet").join(touched, "store_id", "left_semi")
-    points = known.unionByName(polls.withColumn("quiet", F.lit(None).cast("boolean"))).groupBy("store_id", "at").agg(F.max("quiet").alias("quiet"))
+    points = spread(known.unionByName(polls.withColumn("quiet", F.lit(None).cast("boolean"))), "store_id", "at")
+    points = points.groupBy("store_id", "at").agg(F.max("quiet").alias("quiet"))
     points = points.withColumn("us", epoch_micros("at"))
     points = neighbors(points, ["store_id"], ["at"], "us", rows_per_split=rows_per_split, keep_split=True)
     points = carry_last(points, ["store_id"], ["at"], ["quiet"], "us", inclusive=False, rows_per_split=rows_per_split)
@@ -89,7 +90,7 @@ def quiet_store_alerts(
     counted = F.col("store_id").isNotNull() & (F.col("timestamp_utc") >= ts_literal(start)) & (F.col("timestamp_utc") <= ts_literal(until))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        polls = batch.where(counted).select("store_id", F.col("timestamp_utc").alias("at")).distinct()
+        polls = spread(batch.where(counted).select("store_id", F.col("timestamp_utc").alias("at")), "store_id", "at").distinct()
         edges = read_snapshot(spark, edges_path, EDGES, before=epoch_id)
         write_snapshot(add_polls(edges, polls, quiet_micros), edges_path, epoch_id)
         edges = read_snapshot(spark, edges_path, EDGES)
