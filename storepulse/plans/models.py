@@ -27,12 +27,14 @@ from pyspark.sql import Window
 from storepulse.functions.instants import MICROS_PER_HOUR, add_micros, epoch_micros, from_epoch_micros, seconds_between
 from storepulse.functions.timewindows import TimeWindow, fixed_windows, parse_instant, ts_literal
 from storepulse.functions.zones import DEFAULT_ZONE, to_local, weekday_monday0
-from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, neighbors
+from storepulse.operators.ordered import DEFAULT_ROWS_PER_SPLIT, neighbors, spread
 from storepulse.plans.uptime import daily_uptime_history, menu_hours_seconds, zone_rows
 from storepulse.plans.weather import current_readings
 
 QUARTER_MICROS = 15 * 60 * 1_000_000
 DAY_SECONDS = 86_400
+# One store's polls meet its opening hours in up to so many tasks.
+STORE_PARTS = 16
 
 
 # --------------------------------------------------------------------------
@@ -104,8 +106,9 @@ def poll_coverage(store_status: DataFrame, max_extend_minutes: int = 60,
     ``inactive``; an instant reported both ways counts as inactive.
     """
     cap = max_extend_minutes * 60 * 1_000_000
+    known = store_status.where(F.col("store_id").isNotNull() & F.col("status").isin("active", "inactive"))
     polls = (
-        store_status.where(F.col("store_id").isNotNull() & F.col("status").isin("active", "inactive"))
+        spread(known.select("store_id", "timestamp_utc", "status"), "store_id", "timestamp_utc")
         .groupBy("store_id", "timestamp_utc")
         .agg(F.max((F.col("status") == "inactive").cast("int")).alias("down"))
         .withColumn("_us", epoch_micros("timestamp_utc"))
@@ -133,30 +136,44 @@ def single_zones(store_timezone: DataFrame) -> DataFrame:
     )
 
 
-def business_overlap(pieces: DataFrame, menu_hours: DataFrame, store_timezone: DataFrame, carry: list[str]) -> DataFrame:
+def opening_calendar(menu_hours: DataFrame, store_timezone: DataFrame) -> DataFrame:
+    """One row per store with opening hours: ``_zone`` and its merged weekly intervals ``_spans``.
+
+    Stores with one valid zone use it; stores with no zone row use the default
+    zone; other stores are left out.
+    """
+    span = F.struct("day", "open_s", "close_s")
+    hours = opening_intervals(menu_hours).groupBy("store_id").agg(F.collect_list(span).alias("_spans"))
+    has_zone_row = store_timezone.select("store_id").distinct().withColumn("_has_row", F.lit(True))
+    located = hours.join(single_zones(store_timezone), "store_id", "left").join(has_zone_row, "store_id", "left")
+    return located.where(F.col("_zone").isNotNull() | F.col("_has_row").isNull()).select(
+        "store_id", F.coalesce(F.col("_zone"), F.lit(DEFAULT_ZONE)).alias("_zone"), "_spans"
+    )
+
+
+def business_overlap(pieces: DataFrame, carry: list[str]) -> DataFrame:
     """Seconds of each UTC piece ``[ps, pe)`` that fall in its store's opening hours.
 
     Pieces must not cross a quarter-hour boundary of UTC, so each lies in one
-    local hour and day whatever the zone.  Stores with one valid zone use
-    it; stores with no zone row use the default zone; other stores are left
-    out.  Returns store_id, the ``carry`` columns and ``open_seconds``.
+    local hour and day whatever the zone.  They carry the columns of
+    :func:`opening_calendar`, joined before time was cut into pieces, so that
+    pieces are never shuffled.  Returns store_id, the ``carry`` columns and
+    ``open_seconds``, without the pieces on weekdays when the store has no hours.
     """
-    located = pieces.join(single_zones(store_timezone), "store_id", "left")
-    zone = F.coalesce(F.col("_zone"), F.lit(DEFAULT_ZONE))
-    start_local = to_local(from_epoch_micros(F.col("ps")), zone)
-    local = located.select(
-        "store_id", *carry, "_zone",
-        weekday_monday0(start_local).alias("day"),
+    start_local = to_local(from_epoch_micros(F.col("ps")), F.col("_zone"))
+    local = pieces.select(
+        "store_id", *carry, "_spans",
+        weekday_monday0(start_local).alias("_day"),
         (F.hour(start_local) * 3600 + F.minute(start_local) * 60 + F.second(start_local)
          + (F.col("ps") % 1_000_000) / 1e6).alias("ls"),
         ((F.col("pe") - F.col("ps")) / 1e6).alias("len_s"),
     )
-    has_zone_row = store_timezone.select("store_id").distinct().withColumn("_has_row", F.lit(True))
-    local = local.join(has_zone_row, "store_id", "left").where(F.col("_zone").isNotNull() | F.col("_has_row").isNull())
-    opened = local.join(opening_intervals(menu_hours), ["store_id", "day"])
-    overlap = F.greatest(
-        F.lit(0.0), F.least(F.col("ls") + F.col("len_s"), F.col("close_s")) - F.greatest(F.col("ls"), F.col("open_s"))
-    )
+    opened = local.withColumn("_spans", F.filter("_spans", lambda x: x["day"] == F.col("_day"))).where(F.size("_spans") > 0)
+
+    def shared(x: Column) -> Column:
+        return F.least(F.col("ls") + F.col("len_s"), x["close_s"]) - F.greatest(F.col("ls"), x["open_s"])
+
+    overlap = F.aggregate("_spans", F.lit(0.0), lambda total, x: total + F.greatest(F.lit(0.0), shared(x)))
     return opened.select("store_id", *carry, overlap.alias("open_seconds"))
 
 
@@ -186,16 +203,19 @@ def report_coverage(
     stores = store_status.where(F.col("store_id").isNotNull()).select("store_id").distinct()
     quarters = F.explode(F.sequence(F.floor(F.col("_w.ws") / QUARTER_MICROS), F.floor((F.col("_w.we") - 1) / QUARTER_MICROS)))
     pieces = (
-        stores.select("store_id", F.explode(_window_array(windows)).alias("_w"))
-        .select("store_id", "_w", quarters.alias("_q"))
+        spread(stores, "store_id", sized_by=store_status).join(opening_calendar(menu_hours, store_timezone), "store_id")
+        .select("store_id", "_zone", "_spans", F.explode(_window_array(windows)).alias("_w"))
+        .select("store_id", "_zone", "_spans", "_w", quarters.alias("_q"))
         .select(
             "store_id",
+            "_zone",
+            "_spans",
             F.col("_w.period").alias("period"),
             F.greatest(F.col("_w.ws"), F.col("_q") * QUARTER_MICROS).alias("ps"),
             F.least(F.col("_w.we"), (F.col("_q") + 1) * QUARTER_MICROS).alias("pe"),
         )
     )
-    open_time = business_overlap(pieces, menu_hours, store_timezone, ["period"]).groupBy("store_id", "period").agg(
+    open_time = business_overlap(pieces, ["period"]).groupBy("store_id", "period").agg(
         (F.sum("open_seconds") / 3600.0).alias("open_hours")
     )
     covered = interpolated_uptime(store_status, menu_hours, store_timezone, windows, max_extend_minutes)
@@ -240,22 +260,25 @@ def interpolated_uptime(
     cov = poll_coverage(near, max_extend_minutes, rows_per_split)
     lo_us = epoch_micros(ts_literal(lo))
     hi_us = epoch_micros(ts_literal(hi))
-    cov = cov.where((F.col("to_us") > lo_us) & (F.col("from_us") < hi_us))
+    part = F.pmod(F.floor(F.col("from_us") / MICROS_PER_HOUR), F.lit(STORE_PARTS)).cast("int")
+    cov = cov.where((F.col("to_us") > lo_us) & (F.col("from_us") < hi_us)).withColumn("_part", part)
+    calendar = opening_calendar(menu_hours, store_timezone).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(STORE_PARTS - 1))))
+    cov = spread(cov, "store_id", "_part", sized_by=near).join(calendar, ["store_id", "_part"])
+    place = ["store_id", "_zone", "_spans", "down"]
     q = F.explode(F.sequence(F.floor(F.col("from_us") / QUARTER_MICROS), F.floor((F.col("to_us") - 1) / QUARTER_MICROS)))
-    pieces = cov.where(F.col("to_us") > F.col("from_us")).select("store_id", "down", "from_us", "to_us", q.alias("_q"))
+    pieces = cov.where(F.col("to_us") > F.col("from_us")).select(*place, "from_us", "to_us", q.alias("_q"))
     pieces = pieces.select(
-        "store_id",
-        "down",
+        *place,
         F.greatest(F.col("from_us"), F.col("_q") * QUARTER_MICROS).alias("ps"),
         F.least(F.col("to_us"), (F.col("_q") + 1) * QUARTER_MICROS).alias("pe"),
     )
     win = _window_array(windows)
-    clipped = pieces.select("store_id", "down", "ps", "pe", F.explode(win).alias("_w")).select(
-        "store_id", "down", F.col("_w.period").alias("period"),
+    clipped = pieces.select(*place, "ps", "pe", F.explode(win).alias("_w")).select(
+        *place, F.col("_w.period").alias("period"),
         F.greatest("ps", F.col("_w.ws")).alias("ps"), F.least("pe", F.col("_w.we")).alias("pe"),
     ).where(F.col("pe") > F.col("ps"))
 
-    opened = business_overlap(clipped, menu_hours, store_timezone, ["down", "period"])
+    opened = business_overlap(clipped, ["down", "period"])
     overlap = F.col("open_seconds")
     per = opened.groupBy("store_id", "period").agg(
         F.sum(F.when(F.col("down") == 0, overlap).otherwise(0.0)).alias("_up_s"),
@@ -287,8 +310,10 @@ def inactivity_profile(
     """
     from storepulse.plans.uptime import distinct_polls, localize_polls
 
-    where = None if before is None else F.col("timestamp_utc") < ts_literal(before)
-    polls = distinct_polls(store_status, where).where(F.col("status").isin("active", "inactive"))
+    used = F.col("store_id").isNotNull() & F.col("status").isin("active", "inactive")
+    if before is not None:
+        used &= F.col("timestamp_utc") < ts_literal(before)
+    polls = distinct_polls(spread(store_status.where(used).select("store_id", "status", "timestamp_utc"), "store_id", "timestamp_utc"))
     local = localize_polls(polls, zone_rows(store_timezone))
     down = (F.col("status") == "inactive").cast("long")
     cells = local.groupBy("store_id", "local_weekday", (F.col("local_hour_seconds") / 3600).cast("int").alias("local_hour")).agg(

@@ -10,7 +10,7 @@ from storepulse.functions.zones import is_valid_zone, to_local
 from storepulse.operators import ordered
 from storepulse.operators.ordered import SPLIT, split_hot_keys
 from storepulse.plans import polls as poll_plans
-from storepulse.plans import reports
+from storepulse.plans import models, reports
 from storepulse.sources.loads import checked_write, create_table, read_batches
 from storepulse.sources.tables import SCHEMAS, STORE_STATUS
 from storepulse.streaming.tables import read_snapshot, read_stream_table, run_until_caught_up, write_snapshot
@@ -50,6 +50,20 @@ def test_more_polls_are_made_distinct_in_more_tasks(spark, monkeypatch):
     assert sum(sizes) == 20_000 and max(sizes) <= 2000
 
 
+@pytest.mark.parametrize("scan", [poll_plans.store_outages, models.poll_coverage])
+def test_polls_are_spread_before_repeats_are_dropped(spark, sf0001, monkeypatch, scan):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    polls = spark.read.schema(SCHEMAS["store_status"]).parquet(f"{sf0001}/store_status.parquet")
+    plan = scan(polls)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("RepartitionByExpression") > plan.rindex("Aggregate")
+
+
+def test_time_is_cut_into_pieces_after_the_joins(spark, sf0001):
+    tables = [spark.read.schema(SCHEMAS[n]).parquet(f"{sf0001}/{n}.parquet") for n in ("store_status", "menu_hours", "store_timezone")]
+    plan = models.interpolated_uptime(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
+
+
 def test_an_empty_report_replaces_an_earlier_one(spark, tmp_path):
     path = str(tmp_path / "reports")
     columns = reports.REPORT_COLUMNS
