@@ -38,8 +38,9 @@ SAMPLES = 2
 # are in natural text (Zipf's law); greater values stay closer to the likeliest cut.
 SHARPNESS = 1.0
 UNKNOWN_RANK = 64_000
-# Text whose words are solved together, and whose results are held at once.
-CHUNK_BYTES = 1 << 22
+# Text whose words are solved together, and whose results are held at once.  A task takes up to 90 times
+# as much memory, and larger parts are no faster.
+CHUNK_BYTES = 1 << 20
 # Places so near the end of their word are solved for all words at once.
 NEAR_END = 64
 # A run of spaces with the word after it, or a line break with what follows up to a space.

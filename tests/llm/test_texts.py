@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -31,6 +32,22 @@ def test_segmentations_decode_to_the_text(spark):
         assert len({tuple(s.ids) for s in r.segmentations}) == len(r.segmentations)
 
 
+def test_text_solved_at_once_takes_bounded_memory():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(5000)]
+    texts, size = [], 0
+    while size < segmentations.CHUNK_BYTES:
+        texts.append(" ".join(rng.choices(words, k=300)))
+        size += len(texts[-1])
+    vocabulary = segmentations.Vocabulary(tokenizer_bytes())
+    tracemalloc.start()
+    try:
+        segmentations.sample_texts(texts, [[i] for i in range(len(texts))], vocabulary, 2)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def segmentations_of(text, vocabulary, k, seed):
     return segmentations.sample_texts([text], [[seed]], vocabulary, k)[0]
 
