@@ -49,6 +49,14 @@ def test_every_overlapping_pair_is_found(spark, min_hours, min_overlap):
     assert expected and sorted((r.store_a, r.store_b, r.hours_both, r.hours_either) for r in got) == sorted(expected)
 
 
+def test_pairs_of_few_stores_are_compared_in_many_tasks(spark):
+    status = [(s, "inactive", FIRST + h * HOUR) for s in range(40) for h in range(s % 4, s % 4 + 5)]
+    hours = [(s, d, "00:00:00", "23:59:59") for s in range(40) for d in range(7)]
+    pairs = outages.stores_failing_together(
+        spark.createDataFrame(status, STORE_STATUS), spark.createDataFrame(hours, MENU_HOURS), spark.createDataFrame([], STORE_TIMEZONE))
+    assert pairs.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_suggested_zones_match_a_count_in_plain_python(spark, odd):
     status, hours, zones = (read_table(spark, odd, t) for t in ("store_status", "menu_hours", "store_timezone"))
     got = {r.store_id: r for r in zone_fit.store_zone_suggestions(status, hours, zones).collect()}
