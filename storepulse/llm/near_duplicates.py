@@ -261,7 +261,9 @@ def class_links(dealt: DataFrame, texts: DataFrame, similarity: float) -> DataFr
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, as (node, root)."""
-    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    # Both directions come from one reading of the links, which cost a comparison of texts each.
+    back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    edges = links.select(F.inline(F.array(F.struct("a", "b"), back))).distinct().checkpoint()
     roots = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")).checkpoint()
     while True:
         # Take the best root among the neighbours, then that root's own root.
@@ -274,6 +276,15 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def texts_of(nodes: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """The texts of ``nodes``, each once, as (node, text)."""
+    needed = nodes.select("node").distinct()
+    # A short list of texts goes to all tasks, so that no other text is shuffled.
+    needed = F.broadcast(needed) if needed.count() <= BROADCAST_NODES else needed
+    texts = docs.select(F.unhex(F.md5(text_col)).alias("node"), F.col(text_col).alias("text"))
+    return texts.join(needed, "node", "left_semi").dropDuplicates(["node"])
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -289,17 +300,14 @@ def near_duplicate_classes(
     keyed = docs.withColumn(node, F.unhex(F.md5(text_col)))
     ids = with_bands(keyed.select(F.col(node).alias("node"), F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
     ids = ids.where("bands is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first(F.length("text")).alias("chars")).checkpoint()
-    texts = docs.select(F.unhex(F.md5(text_col)).alias("node"), F.col(text_col).alias("text")).dropDuplicates(["node"])
     members = ranked_members(ids).checkpoint()
-    roots = components(verified(hub_pairs(members), texts, similarity))
+    pairs = hub_pairs(members).checkpoint()
+    compared = pairs.select("node").unionByName(pairs.select(F.col("hub").alias("node")))
+    roots = components(verified(pairs, texts_of(compared, docs, text_col), similarity))
     placed = ids.select("node", "id", "chars").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     dealt = unsettled_members(members, placed).checkpoint()
     if not dealt.isEmpty():
-        needed = dealt.select("node").distinct()
-        # A short list of texts goes to all tasks, so that no other text is shuffled.
-        needed = F.broadcast(needed) if needed.count() <= BROADCAST_NODES else needed
-        asked = docs.select(F.unhex(F.md5(text_col)).alias("node"), F.col(text_col).alias("text")).join(needed, "node", "left_semi")
-        joined = components(class_links(dealt, asked.dropDuplicates(["node"]), similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
+        joined = components(class_links(dealt, texts_of(dealt, docs, text_col), similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
         placed = placed.join(joined, "root", "left").withColumn("root", F.coalesce("top", "root"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("class_id"))
     classes = placed.join(smallest, "root").select(F.col("node").alias(node), F.col("class_id").alias(found))

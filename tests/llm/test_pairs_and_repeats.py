@@ -83,6 +83,20 @@ def test_texts_of_a_large_bucket_that_are_alike_only_to_each_other(spark, monkey
     assert {r.doc_id: r.class_id for r in got} == {i: min(i - i % 2, 40) for i, _ in docs}
 
 
+def test_texts_are_compared_once_for_both_directions_of_a_link(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def compare(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    schema = "a binary, b binary"
+    links = spark.createDataFrame([(b"b", b"c"), (b"b", b"a")], schema).mapInArrow(compare, schema)
+    roots = {(bytes(r.node), bytes(r.root)) for r in near_duplicates.components(links).collect()}
+    assert (roots, read.value) == ({(b"a", b"a"), (b"b", b"a"), (b"c", b"a")}, 2)
+
+
 def repeats_by_brute_force(docs):
     data = [(d, (t or "").encode()) for d, t in docs]
     seen = Counter(b[i : i + 200] for _, b in data for i in range(len(b) - 199))
