@@ -33,6 +33,8 @@ from storepulse.plans.weather import current_readings
 
 QUARTER_MICROS = 15 * 60 * 1_000_000
 DAY_SECONDS = 86_400
+DAY = 24 * MICROS_PER_HOUR
+WEEK = 7 * DAY
 # One store's polls meet its opening hours in up to so many tasks.
 STORE_PARTS = 16
 
@@ -94,6 +96,29 @@ def weekly_opening_schedule(menu_hours: DataFrame) -> DataFrame:
     )
 
 
+def zone_offsets(zones: DataFrame, low: int, high: int) -> DataFrame:
+    """Stretches ``[since, until)`` of constant offset from UTC for each distinct ``zone``, in microseconds."""
+    # Offsets from UTC change at quarter hours.
+    steps = F.explode(F.sequence(F.lit(low), F.lit(high - 1), F.lit(QUARTER_MICROS)))
+    at = zones.select("zone").distinct().select("zone", steps.alias("since"))
+    at = at.withColumn("offset", epoch_micros(to_local(from_epoch_micros("since"), F.col("zone"))) - F.col("since"))
+    # A zone has one row per quarter hour of the range, whatever the number of stores.
+    order = Window.partitionBy("zone").orderBy("since")
+    changes = at.withColumn("was", F.lag("offset").over(order)).where("was is null or was != offset")
+    return changes.select("zone", "since", F.coalesce(F.lead("since").over(order), F.lit(high)).alias("until"), "offset")
+
+
+def opened_by(local: Column) -> Column:
+    """Open time of ``spans`` from a fixed Monday to a local instant: whole weeks, then the part of one."""
+    # 1970-01-01 was a Thursday.
+    since = local + F.lit(3 * DAY)
+    part = F.pmod(since, F.lit(WEEK))
+    none = F.lit(0).cast("long")
+    whole = F.aggregate("spans", none, lambda n, x: n + x["e"] - x["s"])
+    begun = F.aggregate("spans", none, lambda n, x: n + F.greatest(F.least(part, x["e"]) - x["s"], none))
+    return F.floor(since / F.lit(WEEK)) * whole + begun
+
+
 # --------------------------------------------------------------------------
 # Interpolated durations
 # --------------------------------------------------------------------------
@@ -137,46 +162,25 @@ def single_zones(store_timezone: DataFrame) -> DataFrame:
 
 
 def opening_calendar(menu_hours: DataFrame, store_timezone: DataFrame) -> DataFrame:
-    """One row per store with opening hours: ``_zone`` and its merged weekly intervals ``_spans``.
+    """One row per store with opening hours: its ``zone`` and ``spans``, the open parts of a week.
 
+    Spans are microseconds since Monday 00:00, none overlapping and none crossing midnight.
     Stores with one valid zone use it; stores with no zone row use the default
     zone; other stores are left out.
     """
-    span = F.struct("day", "open_s", "close_s")
-    hours = opening_intervals(menu_hours).groupBy("store_id").agg(F.collect_list(span).alias("_spans"))
+
+    def in_week(bound: str) -> Column:
+        return (F.col("day") * DAY_SECONDS + F.col(bound)) * F.lit(1_000_000).cast("long")
+
+    span = F.struct(in_week("open_s").alias("s"), in_week("close_s").alias("e"))
+    hours = opening_intervals(menu_hours).where(F.col("day").between(0, 6)).groupBy("store_id").agg(F.collect_list(span).alias("spans"))
     has_zone_row = store_timezone.select("store_id").distinct().withColumn("_has_row", F.lit(True))
     located = hours.join(single_zones(store_timezone), "store_id", "left").join(has_zone_row, "store_id", "left")
     return located.where(F.col("_zone").isNotNull() | F.col("_has_row").isNull()).select(
-        "store_id", F.coalesce(F.col("_zone"), F.lit(DEFAULT_ZONE)).alias("_zone"), "_spans"
+        "store_id", F.coalesce(F.col("_zone"), F.lit(DEFAULT_ZONE)).alias("zone"), "spans"
     )
 
 
-def business_overlap(pieces: DataFrame, carry: list[str]) -> DataFrame:
-    """Seconds of each UTC piece ``[ps, pe)`` that fall in its store's opening hours.
-
-    Pieces must not cross a quarter-hour boundary of UTC, so each lies in one
-    local hour and day whatever the zone.  They carry the columns of
-    :func:`opening_calendar`, joined before time was cut into pieces, so that
-    pieces are never shuffled.  Returns store_id, the ``carry`` columns and
-    ``open_seconds``, without the pieces on weekdays when the store has no hours.
-    """
-    start_local = to_local(from_epoch_micros(F.col("ps")), F.col("_zone"))
-    local = pieces.select(
-        "store_id", *carry, "_spans",
-        weekday_monday0(start_local).alias("_day"),
-        (F.hour(start_local) * 3600 + F.minute(start_local) * 60 + F.second(start_local)
-         + (F.col("ps") % 1_000_000) / 1e6).alias("ls"),
-        ((F.col("pe") - F.col("ps")) / 1e6).alias("len_s"),
-    )
-    opened = local.withColumn("_spans", F.filter("_spans", lambda x: x["day"] == F.col("_day"))).where(F.size("_spans") > 0)
-
-    def shared(x: Column) -> Column:
-        return F.least(F.col("ls") + F.col("len_s"), x["close_s"]) - F.greatest(F.col("ls"), x["open_s"])
-
-    overlap = F.aggregate("_spans", F.lit(0.0), lambda total, x: total + F.greatest(F.lit(0.0), shared(x)))
-    return opened.select("store_id", *carry, overlap.alias("open_seconds"))
-
-
 def _window_array(windows: list[TimeWindow]):
     # Durations: a window's closing instant adds no length, so every window is [start, end).
     return F.array(*[
@@ -186,6 +190,21 @@ def _window_array(windows: list[TimeWindow]):
     ])
 
 
+def window_stretches(store_timezone: DataFrame, windows: list[TimeWindow]) -> DataFrame:
+    """The windows in parts ``[first, last)`` of constant offset from UTC, for each zone in use."""
+    start, end = min(w.start for w in windows), max(w.end for w in windows)
+    low, high = ((t - datetime(1970, 1, 1)) // timedelta(minutes=15) for t in (start, end))
+    zones = single_zones(store_timezone).select(F.col("_zone").alias("zone"))
+    default = store_timezone.sparkSession.range(1).select(F.lit(DEFAULT_ZONE).alias("zone"))
+    first, last = F.greatest("since", "_w.ws"), F.least("until", "_w.we")
+    return (
+        zone_offsets(zones.unionByName(default), low * QUARTER_MICROS, (high + 1) * QUARTER_MICROS)
+        .select("zone", "offset", "since", "until", F.explode(_window_array(windows)).alias("_w"))
+        .select("zone", "offset", F.col("_w.period").alias("period"), first.alias("first"), last.alias("last"))
+        .where(F.col("last") > F.col("first"))
+    )
+
+
 def report_coverage(
     store_status: DataFrame,
     menu_hours: DataFrame,
@@ -195,28 +214,17 @@ def report_coverage(
 ) -> DataFrame:
     """Per polled store and window: open business hours, hours the polls speak for, and their share.
 
-    Low coverage means the report's counts rest on few polls.  Open time is
-    the window cut into quarter hours and intersected with the opening hours;
-    covered time is that of :func:`interpolated_uptime`.
+    Low coverage means the report's counts rest on few polls.  Open time is a
+    difference of running totals per stretch of constant offset from UTC, so a
+    window costs the same whatever its length; covered time is that of
+    :func:`interpolated_uptime`.
     """
     windows = windows or fixed_windows()
     stores = store_status.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    quarters = F.explode(F.sequence(F.floor(F.col("_w.ws") / QUARTER_MICROS), F.floor((F.col("_w.we") - 1) / QUARTER_MICROS)))
-    pieces = (
-        spread(stores, "store_id", sized_by=store_status).join(opening_calendar(menu_hours, store_timezone), "store_id")
-        .select("store_id", "_zone", "_spans", F.explode(_window_array(windows)).alias("_w"))
-        .select("store_id", "_zone", "_spans", "_w", quarters.alias("_q"))
-        .select(
-            "store_id",
-            "_zone",
-            "_spans",
-            F.col("_w.period").alias("period"),
-            F.greatest(F.col("_w.ws"), F.col("_q") * QUARTER_MICROS).alias("ps"),
-            F.least(F.col("_w.we"), (F.col("_q") + 1) * QUARTER_MICROS).alias("pe"),
-        )
-    )
-    open_time = business_overlap(pieces, ["period"]).groupBy("store_id", "period").agg(
-        (F.sum("open_seconds") / 3600.0).alias("open_hours")
+    opening = stores.join(opening_calendar(menu_hours, store_timezone), "store_id")
+    opened = opened_by(F.col("last") + F.col("offset")) - opened_by(F.col("first") + F.col("offset"))
+    open_time = opening.join(F.broadcast(window_stretches(store_timezone, windows)), "zone").groupBy("store_id", "period").agg(
+        (F.sum(opened) / 1e6 / 3600.0).alias("open_hours")
     )
     covered = interpolated_uptime(store_status, menu_hours, store_timezone, windows, max_extend_minutes)
     scale = F.when(F.col("period") == "hour", F.lit(60.0)).otherwise(F.lit(1.0))
@@ -241,10 +249,10 @@ def interpolated_uptime(
 ) -> DataFrame:
     """Uptime and downtime durations within business hours per store and window.
 
-    Coverage is cut at quarter-hour boundaries of UTC; since every zone's
-    offset is a whole number of quarter hours, each piece lies within one
-    local hour and day, and its overlap with the merged opening intervals of
-    that weekday is exact.  Stores use their single valid zone, or the
+    Coverage is cut where a window ends or its zone's offset from UTC changes.
+    Open time in a part is a difference of two running totals, so it is exact
+    and costs the same whatever the part's length.  A store is listed when its
+    polls speak for a weekday with hours.  Stores use their single valid zone, or the
     default zone when they have none; stores with several or invalid zones
     are left out.  Columns: store_id, period, uptime, downtime and unit
     (hours for week and day, minutes for the hour, as in the report).
@@ -264,32 +272,30 @@ def interpolated_uptime(
     cov = cov.where((F.col("to_us") > lo_us) & (F.col("from_us") < hi_us)).withColumn("_part", part)
     calendar = opening_calendar(menu_hours, store_timezone).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(STORE_PARTS - 1))))
     cov = spread(cov, "store_id", "_part", sized_by=near).join(calendar, ["store_id", "_part"])
-    place = ["store_id", "_zone", "_spans", "down"]
-    q = F.explode(F.sequence(F.floor(F.col("from_us") / QUARTER_MICROS), F.floor((F.col("to_us") - 1) / QUARTER_MICROS)))
-    pieces = cov.where(F.col("to_us") > F.col("from_us")).select(*place, "from_us", "to_us", q.alias("_q"))
-    pieces = pieces.select(
-        *place,
-        F.greatest(F.col("from_us"), F.col("_q") * QUARTER_MICROS).alias("ps"),
-        F.least(F.col("to_us"), (F.col("_q") + 1) * QUARTER_MICROS).alias("pe"),
-    )
-    win = _window_array(windows)
-    clipped = pieces.select(*place, "ps", "pe", F.explode(win).alias("_w")).select(
-        *place, F.col("_w.period").alias("period"),
-        F.greatest("ps", F.col("_w.ws")).alias("ps"), F.least("pe", F.col("_w.we")).alias("pe"),
-    ).where(F.col("pe") > F.col("ps"))
-
-    opened = business_overlap(clipped, ["down", "period"])
-    overlap = F.col("open_seconds")
+    parts = cov.join(F.broadcast(window_stretches(store_timezone, windows)), "zone").select(
+        "store_id", "period", "down", "spans",
+        (F.greatest("from_us", "first") + F.col("offset")).alias("_from"),
+        (F.least("to_us", "last") + F.col("offset")).alias("_to"),
+    ).where(F.col("_to") > F.col("_from"))
+
+    def day(local: Column) -> Column:
+        # 1970-01-01 was a Thursday.
+        return F.floor((local + F.lit(3 * DAY)) / F.lit(DAY))
+
+    parts = parts.withColumn("_day", day(F.col("_from"))).withColumn("_more", day(F.col("_to") - 1) - F.col("_day"))
+    has_hours = F.exists("spans", lambda x: F.pmod(F.floor(x["s"] / F.lit(DAY)) - F.col("_day"), F.lit(7)) <= F.col("_more"))
+    overlap = opened_by(F.col("_to")) - opened_by(F.col("_from"))
+    opened = parts.where(has_hours).select("store_id", "period", "down", overlap.alias("open_us"))
     per = opened.groupBy("store_id", "period").agg(
-        F.sum(F.when(F.col("down") == 0, overlap).otherwise(0.0)).alias("_up_s"),
-        F.sum(F.when(F.col("down") == 1, overlap).otherwise(0.0)).alias("_down_s"),
+        F.sum(F.when(F.col("down") == 0, F.col("open_us")).otherwise(0)).alias("_up"),
+        F.sum(F.when(F.col("down") == 1, F.col("open_us")).otherwise(0)).alias("_down"),
     )
     scale = F.when(F.col("period") == "hour", F.lit(60.0)).otherwise(F.lit(1.0))
     return per.select(
         "store_id",
         "period",
-        (F.col("_up_s") / 3600.0 * scale).alias("uptime"),
-        (F.col("_down_s") / 3600.0 * scale).alias("downtime"),
+        (F.col("_up") / 1e6 / 3600.0 * scale).alias("uptime"),
+        (F.col("_down") / 1e6 / 3600.0 * scale).alias("downtime"),
         F.when(F.col("period") == "hour", F.lit("minutes")).otherwise(F.lit("hours")).alias("unit"),
     )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.instants import epoch_micros
 from storepulse.functions.zones import DEFAULT_ZONE, is_valid_zone, to_local
-from storepulse.plans.outages import DAY, WEEK, weekly_spans
+from storepulse.plans.models import DAY, WEEK
+from storepulse.plans.outages import weekly_spans
 from storepulse.plans.polls import effective_store_zones
 from storepulse.plans.uptime import ACTIVE, INACTIVE, distinct_polls
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
@@ -99,3 +100,20 @@ def test_report_coverage_by_hand_and_bounds(spark, sf001):
     real = M.report_coverage(*(read_table(spark, sf001, n) for n in ("store_status", "menu_hours", "store_timezone")))
     rows = real.collect()
     assert rows and all(0.0 <= r.coverage <= 1.0 + 1e-9 for r in rows)
+
+
+def test_open_time_of_months_is_exact_and_not_cut_into_quarter_hours(spark):
+    # Made-up store: open 22:00-02:30 from Saturdays, over both clock changes of a year.
+    ss = spark.createDataFrame([(1, "active", datetime(2023, 3, 12, 9, 0))], STORE_STATUS)
+    mh = spark.createDataFrame([(1, 5, "22:00:00", "02:30:00"), (1, 9, "00:00:00", "05:00:00")], MENU_HOURS)
+    tz = spark.createDataFrame([(1, "America/New_York")], STORE_TIMEZONE)
+    start, hours = datetime(2023, 3, 1, 0, 20), 24 * 270
+    w = [TimeWindow("week", start, start + timedelta(hours=hours), False)]
+    report = M.report_coverage(ss, mh, tz, windows=w)
+    (row,) = report.collect()
+    minutes = (start.replace(tzinfo=UTC) + timedelta(minutes=i) for i in range(60 * hours))
+    local = [t.astimezone(ZoneInfo("America/New_York")) for t in minutes]
+    is_open = [t.weekday() == 5 and t.hour >= 22 or t.weekday() == 6 and (t.hour, t.minute) < (2, 30) for t in local]
+    assert row.open_hours * 60 == sum(is_open)
+    # A store's time is not cut into a row for each quarter hour.
+    assert "sequence(" not in report._jdf.queryExecution().optimizedPlan().toString()
