@@ -272,7 +272,12 @@ def interpolated_uptime(
     cov = cov.where((F.col("to_us") > lo_us) & (F.col("from_us") < hi_us)).withColumn("_part", part)
     calendar = opening_calendar(menu_hours, store_timezone).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(STORE_PARTS - 1))))
     cov = spread(cov, "store_id", "_part", sized_by=near).join(calendar, ["store_id", "_part"])
-    parts = cov.join(F.broadcast(window_stretches(store_timezone, windows)), "zone").select(
+    stretches = window_stretches(store_timezone, windows).groupBy("zone").agg(
+        F.collect_list(F.struct("period", "offset", "first", "last")).alias("_stretches")
+    )
+    # Only the stretches that a poll speaks for become rows, and none of these is joined or shuffled again.
+    met = F.filter("_stretches", lambda x: (x["first"] < F.col("to_us")) & (F.col("from_us") < x["last"]))
+    parts = cov.join(F.broadcast(stretches), "zone").select("store_id", "down", "spans", "from_us", "to_us", F.inline(met)).select(
         "store_id", "period", "down", "spans",
         (F.greatest("from_us", "first") + F.col("offset")).alias("_from"),
         (F.least("to_us", "last") + F.col("offset")).alias("_to"),
